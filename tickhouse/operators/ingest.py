@@ -50,15 +50,24 @@ def tick_struct(value: Column | str = "value") -> Column:
     return F.from_json(text.cast("string"), TICK_PAYLOAD)
 
 
+def _parsed(messages: DataFrame, value: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` plus the four payload fields, from one parse per message.
+
+    The parse is the generator of an ``inline`` over a one-element array, so it runs once
+    per message (not once per field read), and filters on parsed fields stay above it
+    instead of being pushed down to where the messages are read. A message that does not
+    parse gives one row of nulls, never none.
+    """
+    clash = set(keep) & set(TICK_PAYLOAD.fieldNames())
+    if clash:
+        raise ValueError(f"columns {sorted(clash)} clash with the payload's field names")
+    return messages.select(*[F.col(c) for c in keep], F.inline(F.array(tick_struct(value))))
+
+
 def parse_ticks(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """The ``keep`` columns plus ``coin_id``, ``price``, ``epoch_s`` and ``volume_24h`` of each message."""
-    tick = tick_struct(value)
-    return messages.select(
-        *[F.col(c) for c in keep],
-        tick["coin_id"].alias("coin_id"),
-        tick["price"].alias("price"),
-        tick["timestamp"].alias("epoch_s"),
-        tick["volume_24h"].alias("volume_24h"),
+    return _parsed(messages, value, keep).select(
+        *keep, "coin_id", "price", F.col("timestamp").alias("epoch_s"), "volume_24h"
     )
 
 
@@ -68,13 +77,14 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     ``api_timestamp`` is the producer's clock truncated to microseconds, null when the field
     is missing, NaN or out of range. One row per Bronze row.
     """
-    parsed = parse_ticks(bronze, keep=("timestamp",))
+    staged = bronze.select("value", F.col("timestamp").alias("ingestion_timestamp"))
+    parsed = _parsed(staged, "value", ("ingestion_timestamp",))
     return parsed.select(
         "coin_id",
         "price",
         "volume_24h",
-        event_time("epoch_s").alias("api_timestamp"),
-        F.col("timestamp").alias("ingestion_timestamp"),
+        event_time("timestamp").alias("api_timestamp"),
+        "ingestion_timestamp",
     )
 
 
@@ -101,15 +111,16 @@ def judge_ticks(records: DataFrame) -> DataFrame:
     A message is valid when it parses as a JSON object with a coin id, an event time and
     a price that is a number other than NaN; ``volume_24h`` may be missing.
     """
-    tick = tick_struct("value")
-    judged = records.select(
+    staged = records.select("partition", "offset", F.col("value").cast("string").alias("value"))
+    parsed = _parsed(staged, "value", ("partition", "offset", "value"))
+    judged = parsed.select(
         "partition",
         "offset",
-        F.col("value").cast("string").alias("value"),
-        tick["coin_id"].alias("coin_id"),
-        tick["price"].alias("price"),
-        tick["volume_24h"].alias("volume_24h"),
-        event_time(tick["timestamp"]).alias("api_timestamp"),
+        "value",
+        "coin_id",
+        "price",
+        "volume_24h",
+        event_time("timestamp").alias("api_timestamp"),
     )
     valid = (
         F.col("coin_id").isNotNull()

@@ -11,6 +11,25 @@ from tickhouse.operators.series import DAY_S, with_neighbour
 FLAT_COLUMNS = ("window_start", "window_end", "coin_id", "avg_price", "min_price", "max_price")
 
 
+# Exact sums use each price's shortest decimal form at this precision.
+EXACT_PRICE = "decimal(38,18)"
+
+
+def mean_price(price: Column) -> Column:
+    """The mean of the non-null prices, independent of the order in which they are added.
+
+    The prices are summed exactly as decimals (each price's shortest decimal form), the
+    sum is rounded once to a double and divided by the count, so the result is the same
+    however the rows are partitioned, batched or merged. With a NaN or infinite price, or
+    one beyond the decimal's range, it is the plain double mean (NaN or infinite).
+    """
+    exact = price.try_cast(EXACT_PRICE)
+    exact_mean = F.try_divide(F.try_sum(exact).cast("double"), F.count(exact))
+    return F.when(
+        (F.count(exact) == F.count(price)) & exact_mean.isNotNull(), exact_mean
+    ).otherwise(F.avg(price))
+
+
 def window_metrics(
     silver: DataFrame, duration: str = "1 minute", time_col: str = "api_timestamp"
 ) -> DataFrame:
@@ -18,16 +37,18 @@ def window_metrics(
 
     Windows are ``[start, end)`` and aligned to the epoch; rows without event time are
     dropped and a null coin is a group of its own. Nulls are ignored, NaN ranks above
-    every number. The aggregation is partial before the shuffle, and the shuffle key is
-    (window, coin), so a coin with many ticks still spreads over many tasks.
+    every number (see :func:`mean_price` for the average). The aggregation is partial
+    before the shuffle, and the shuffle key is (window, coin), so a coin with many ticks
+    still spreads over many tasks.
     """
+    price = F.col("price")
     return (
         silver.where(F.col(time_col).isNotNull())
         .groupBy(F.window(time_col, duration).alias("window"), F.col("coin_id"))
         .agg(
-            F.avg("price").alias("avg_price"),
-            F.max("price").alias("max_price"),
-            F.min("price").alias("min_price"),
+            mean_price(price).alias("avg_price"),
+            F.max(price).alias("max_price"),
+            F.min(price).alias("min_price"),
         )
     )
 

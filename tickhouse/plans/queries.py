@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tickhouse.functions.coins import DEFAULT_WATCHLIST_ID, WORKER_THRESHOLD
 from tickhouse.operators import alerts, feed, ingest, metrics, serving, watchlists
 from tickhouse.sources import snapshots as snapshot_source
-from tickhouse.sources.tables import load_table
+from tickhouse.sources.tables import load_table, spread
 
 
 def tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "tick_records")
+    """The topic records, spread over the cluster for parsing."""
+    return spread(load_table(spark, data_dir, "tick_records"))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,8 +302,13 @@ silver_fields AS (
 # Gold with epoch-second bounds: one-minute windows per coin.
 GOLD_FLAT_SQL = f"""{SILVER_FIELDS_SQL},
 gold_us AS (
-  SELECT ws_us, coin_id, avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
-  FROM (SELECT *, ts_us - (((ts_us % 60000000) + 60000000) % 60000000) AS ws_us
+  SELECT ws_us, coin_id,
+    CASE WHEN count(exact) = count(price) AND count(exact) > 0
+         THEN CAST(CAST(sum(exact) AS VARCHAR) AS DOUBLE) / count(exact)
+         ELSE avg(price) END AS avg_price,
+    min(price) AS min_price, max(price) AS max_price
+  FROM (SELECT *, ts_us - (((ts_us % 60000000) + 60000000) % 60000000) AS ws_us,
+               TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,18)) AS exact
         FROM silver_fields WHERE ts_us IS NOT NULL)
   GROUP BY ws_us, coin_id
 ),

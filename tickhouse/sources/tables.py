@@ -39,6 +39,20 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+
+    A table written as one large row group is read by one task; per-row work after the
+    scan (such as parsing JSON) would then run on one core. Round-robin repartitioning
+    spreads it, and Catalyst prunes the shuffle to the columns read later. A scan that
+    already has enough partitions, as a large table does, is returned unchanged.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, path: str, fmt: TableFormat = PARQUET) -> DataFrame:
     """The committed snapshot of a table, read while writers continue."""
     return spark.read.format(fmt.name).load(path)
