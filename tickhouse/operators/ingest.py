@@ -153,7 +153,7 @@ def write_split_ticks(judged: DataFrame, path: str) -> DataFrame:
     """
     judged.write.mode("errorifexists").partitionBy("valid").parquet(path)
     spark = judged.sparkSession
-    back = spark.read.parquet(path)
+    back = spark.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
     return back.select(*judged.columns)
 
 

@@ -276,7 +276,7 @@ def _ts(us: str) -> str:
 
 
 # Parsed messages: the four tick fields of each message, typed as the schema says.
-PARSED_MESSAGES_SQL = f"""
+PARSED_MESSAGES_CTE = f"""
 parsed_messages AS (
   SELECT "partition", "offset", v,
     CASE WHEN json_type(j, '$.coin_id') = 'VARCHAR' THEN json_extract_string(j, '$.coin_id') END AS coin_id,
@@ -291,7 +291,7 @@ parsed_messages AS (
 )"""
 
 # Silver fields with the event time in microseconds (truncated), null when not a time.
-SILVER_FIELDS_SQL = f"""{PARSED_MESSAGES_SQL},
+SILVER_FIELDS_CTE = f"""{PARSED_MESSAGES_CTE},
 silver_fields AS (
   SELECT "partition", "offset", v, coin_id, price, volume_24h, epoch_s,
     CASE WHEN epoch_s IS NULL OR isnan(epoch_s) OR isinf(epoch_s) OR abs(epoch_s) > 9.2e12 THEN NULL
@@ -300,7 +300,7 @@ silver_fields AS (
 )"""
 
 # Gold with epoch-second bounds: one-minute windows per coin.
-GOLD_FLAT_SQL = f"""{SILVER_FIELDS_SQL},
+GOLD_CTE = f"""{SILVER_FIELDS_CTE},
 gold_us AS (
   SELECT ws_us, coin_id,
     CASE WHEN count(exact) = count(price) AND count(exact) > 0
@@ -351,39 +351,39 @@ FROM (
 )"""
 
 
-PARSE_TICKS_SQL = f"""WITH {PARSED_MESSAGES_SQL}
+PARSE_TICKS_SQL = f"""WITH {PARSED_MESSAGES_CTE}
 SELECT "partition", "offset", coin_id, price, epoch_s, volume_24h FROM parsed_messages"""
 
-WINDOW_METRICS_SQL = f"""WITH {GOLD_FLAT_SQL}
+WINDOW_METRICS_SQL = f"""WITH {GOLD_CTE}
 SELECT struct_pack(start := {_ts('ws_us')}, "end" := {_ts('ws_us + 60000000')}) AS "window",
        coin_id, avg_price, max_price, min_price
 FROM gold_us"""
 
-FLATTEN_WINDOWS_SQL = f"""WITH {GOLD_FLAT_SQL}
+FLATTEN_WINDOWS_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM gold_flat"""
 
-WITH_VOLATILITY_SQL = f"""WITH {GOLD_FLAT_SQL}
+WITH_VOLATILITY_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM gold_vol"""
 
-VOLATILITY_BY_MIN_SQL = f"""WITH {GOLD_FLAT_SQL}
+VOLATILITY_BY_MIN_SQL = f"""WITH {GOLD_CTE}
 SELECT *, CASE WHEN min_price = 0 THEN NULL
                ELSE {_round2('((max_price - min_price) / min_price) * 100')} END AS volatility
 FROM gold_flat"""
 
-WITH_PRICE_CHANGE_SQL = f"""WITH {GOLD_FLAT_SQL}
+WITH_PRICE_CHANGE_SQL = f"""WITH {GOLD_CTE}
 SELECT window_start, window_end, coin_id, avg_price, min_price, max_price,
        avg_price - prev AS price_change,
        CASE WHEN prev = 0 THEN NULL ELSE ((avg_price - prev) / prev) * 100 END AS price_change_pct,
        volatility
 FROM (SELECT *, lag(avg_price) OVER (PARTITION BY coin_id ORDER BY window_start) AS prev FROM gold_vol)"""
 
-LATEST_METRICS_SQL = f"""WITH {GOLD_FLAT_SQL}
+LATEST_METRICS_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM latest"""
 
-FRESH_ONLY_SQL = f"""WITH {GOLD_FLAT_SQL}
+FRESH_ONLY_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM latest WHERE (SELECT max(window_end) FROM gold_flat) - window_end <= 300"""
 
-VOLATILE_ONLY_SQL = f"""WITH {GOLD_FLAT_SQL}
+VOLATILE_ONLY_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM gold_vol WHERE NOT isnan(volatility) AND abs(volatility) > 1.0"""
 
 
@@ -407,19 +407,19 @@ def _message_sql(coin: str = "coin_id") -> str:
     )
 
 
-ALERT_MESSAGES_SQL = f"""WITH {GOLD_FLAT_SQL}
+ALERT_MESSAGES_SQL = f"""WITH {GOLD_CTE}
 SELECT coin_id, window_start, volatility, content, CAST(json_object('content', content) AS VARCHAR) AS payload
 FROM (SELECT *, {_message_sql()} AS content FROM gold_vol
       WHERE coin_id IS NOT NULL AND NOT isnan(volatility) AND abs(volatility) > 0.02)"""
 
-ALERT_BACKTEST_SQL = f"""WITH {GOLD_FLAT_SQL}
+ALERT_BACKTEST_SQL = f"""WITH {GOLD_CTE}
 SELECT window_start, window_end, coin_id, avg_price, min_price, max_price, volatility,
        {_message_sql()} AS content
 FROM watched WHERE NOT isnan(volatility) AND abs(volatility) > 0.02"""
 
 # Brute force: every poll instant of the span, each coin's newest visible window found by an
 # as-of join, then the freshness and threshold tests.
-ALERT_POLL_HISTORY_SQL = f"""WITH {GOLD_FLAT_SQL},
+ALERT_POLL_HISTORY_SQL = f"""WITH {GOLD_CTE},
 visible AS (SELECT *, window_end + 30 AS visible_at FROM watched),
 instants AS (
   SELECT CAST(p AS DOUBLE) AS poll_at FROM (
@@ -437,7 +437,7 @@ current AS (
 SELECT coin_id, poll_at, window_start, volatility FROM current
 WHERE poll_at - window_end <= 300 AND NOT isnan(volatility) AND abs(volatility) > 0.02"""
 
-WATCHLIST_STATUS_SQL = f"""WITH {GOLD_FLAT_SQL},
+WATCHLIST_STATUS_SQL = f"""WITH {GOLD_CTE},
 pairs AS (SELECT DISTINCT watchlist_id, coin_id FROM watchlists
           WHERE watchlist_id IS NOT NULL AND coin_id IS NOT NULL),
 judged AS (
@@ -454,16 +454,16 @@ SELECT watchlist_id, coin_id,
   window_end, lag_s, volatility
 FROM judged"""
 
-RECENT_METRICS_SQL = f"""WITH {GOLD_FLAT_SQL}
+RECENT_METRICS_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM recent"""
 
-METRICS_ENDPOINT_SQL = f"""WITH {GOLD_FLAT_SQL}
+METRICS_ENDPOINT_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM gold_flat WHERE coin_id = 'bitcoin' ORDER BY window_start DESC LIMIT 10"""
 
-CANDLES_SQL = f"""WITH {GOLD_FLAT_SQL}
+CANDLES_SQL = f"""WITH {GOLD_CTE}
 {_candles_sql('recent')}"""
 
-CANDLES_FULL_HISTORY_SQL = f"""WITH {GOLD_FLAT_SQL}
+CANDLES_FULL_HISTORY_SQL = f"""WITH {GOLD_CTE}
 {_candles_sql('(SELECT * FROM gold_flat WHERE coin_id IS NOT NULL)')}"""
 
 
@@ -477,7 +477,7 @@ def _usd_sql(x: str, places_expr: str, comma: bool) -> str:
     )
 
 
-CANDLE_CHART_SERIES_SQL = f"""WITH {GOLD_FLAT_SQL},
+CANDLE_CHART_SERIES_SQL = f"""WITH {GOLD_CTE},
 candle AS ({_candles_sql('recent')}),
 placed AS (
   SELECT *, CASE WHEN coin_id IN ('dogecoin', 'cardano', 'ripple', 'tron', 'polkadot', 'avalanche-2',
@@ -493,27 +493,27 @@ SELECT coin_id, time, open, high, low, close,
   {_usd_sql('close', 'places', True)} AS close_label
 FROM placed"""
 
-GOLD_REPORT_SQL = f"""WITH {GOLD_FLAT_SQL}
+GOLD_REPORT_SQL = f"""WITH {GOLD_CTE}
 SELECT {_ts('ws_us')} AS window_start, {_ts('ws_us + 60000000')} AS window_end,
        coin_id, avg_price, min_price, max_price
 FROM gold_us ORDER BY ws_us ASC, coin_id ASC NULLS FIRST LIMIT 20"""
 
-WITH_COIN_INFO_SQL = f"""WITH {GOLD_FLAT_SQL}
+WITH_COIN_INFO_SQL = f"""WITH {GOLD_CTE}
 SELECT l.*, c.name, c.symbol, c.icon,
   CASE WHEN l.coin_id IN ('dogecoin', 'cardano', 'ripple', 'tron', 'polkadot', 'avalanche-2',
                           'chainlink') THEN 4 ELSE 2 END AS decimals
 FROM latest l LEFT JOIN coins c ON l.coin_id = c.coin_id"""
 
-FILTER_COINS_SQL = f"""WITH {GOLD_FLAT_SQL}
+FILTER_COINS_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM gold_flat WHERE coin_id IN (SELECT coin_id FROM watchlists WHERE watchlist_id = 1)"""
 
-WATCHLIST_RECENT_METRICS_SQL = f"""WITH {GOLD_FLAT_SQL},
+WATCHLIST_RECENT_METRICS_SQL = f"""WITH {GOLD_CTE},
 pairs AS (SELECT DISTINCT watchlist_id, coin_id FROM watchlists
           WHERE watchlist_id IS NOT NULL AND coin_id IS NOT NULL)
 SELECT p.watchlist_id, r.coin_id, r.rank, r.window_start, r.window_end, r.avg_price, r.min_price, r.max_price
 FROM pairs p JOIN recent r ON p.coin_id = r.coin_id"""
 
-WITH_CALENDAR_SQL = f"""WITH {SILVER_FIELDS_SQL},
+WITH_CALENDAR_SQL = f"""WITH {SILVER_FIELDS_CTE},
 silver AS (SELECT coin_id, price, volume_24h,
                   CASE WHEN ts_us IS NOT NULL THEN make_timestamp(ts_us) END AS t FROM silver_fields)
 SELECT coin_id, price, volume_24h, timezone('UTC', t) AS api_timestamp,
@@ -521,7 +521,7 @@ SELECT coin_id, price, volume_24h, timezone('UTC', t) AS api_timestamp,
        CAST(day(t) AS INTEGER) AS day, CAST(hour(t) AS INTEGER) AS hour
 FROM silver"""
 
-SPLIT_VALID_TICKS_SQL = f"""WITH {SILVER_FIELDS_SQL}
+SPLIT_VALID_TICKS_SQL = f"""WITH {SILVER_FIELDS_CTE}
 SELECT "partition", "offset", v AS value,
   coalesce(coin_id IS NOT NULL AND ts_us IS NOT NULL AND price IS NOT NULL AND NOT isnan(price), false) AS valid,
   coin_id, price, volume_24h,
@@ -529,7 +529,7 @@ SELECT "partition", "offset", v AS value,
 FROM silver_fields"""
 
 # Ticks of successful responses: one copy of each response, one row per array element.
-SNAPSHOT_TICKS_SQL = f"""
+SNAPSHOT_TICKS_CTE = f"""
 responses AS (
   SELECT snapshot_id, fetched_at, CAST(body AS JSON) AS b FROM (
     SELECT *, row_number() OVER (PARTITION BY snapshot_id) AS copy FROM snapshots
@@ -550,10 +550,10 @@ snapshot_ticks AS (
   FROM elements
 )"""
 
-SNAPSHOT_TO_TICKS_SQL = f"""WITH {SNAPSHOT_TICKS_SQL}
+SNAPSHOT_TO_TICKS_SQL = f"""WITH {SNAPSHOT_TICKS_CTE}
 SELECT snapshot_id, fetched_at, coin_id, price, volume_24h, timestamp FROM snapshot_ticks"""
 
-SNAPSHOT_EXTRA_FIELDS_SQL = f"""WITH {SNAPSHOT_TICKS_SQL}
+SNAPSHOT_EXTRA_FIELDS_SQL = f"""WITH {SNAPSHOT_TICKS_CTE}
 SELECT * FROM snapshot_ticks"""
 
 RECENT_ALERTS_SQL = """

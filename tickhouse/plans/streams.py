@@ -25,7 +25,7 @@ from tickhouse.streaming.medallion import (
     silver_transform,
 )
 from tickhouse.streaming.snapshots import snapshot_publisher
-from tickhouse.plans.queries import GOLD_FLAT_SQL, _ts
+from tickhouse.plans.queries import GOLD_CTE, _ts
 
 
 def tick_topic(data_dir: str) -> Topic:
@@ -109,13 +109,13 @@ def snapshot_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Gold of the streams: window metrics whose end has passed the watermark, the greatest event
 # time (cut to milliseconds) less 30 seconds.
-CLOSED_GOLD_SQL = f"""{GOLD_FLAT_SQL},
+CLOSED_GOLD_CTE = f"""{GOLD_CTE},
 closed_us AS (
   SELECT * FROM gold_us
   WHERE ws_us + 60000000 <= (SELECT (max(ts_us) // 1000) * 1000 FROM silver_fields) - 30000000
 )"""
 
-GOLD_AGGREGATE_STREAM_SQL = f"""WITH {CLOSED_GOLD_SQL}
+GOLD_AGGREGATE_STREAM_SQL = f"""WITH {CLOSED_GOLD_CTE}
 SELECT struct_pack(start := {_ts('ws_us')}, "end" := {_ts('ws_us + 60000000')}) AS "window",
        coin_id, avg_price, max_price, min_price
 FROM closed_us"""
