@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickhouse.functions.coins import DEFAULT_WATCHLIST_ID, WORKER_THRESHOLD
 from tickhouse.operators import alerts, feed, ingest, metrics, serving, watchlists
 from tickhouse.sources import snapshots as snapshot_source
+from tickhouse.session import join_path, run_dir
 from tickhouse.sources.tables import load_table, spread
 
 
@@ -61,8 +62,13 @@ def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message judged valid or rejected, with its raw text."""
-    return ingest.judge_ticks(tick_records(spark, data_dir))
+    """Every message judged valid or rejected, with its raw text.
+
+    The judged messages are written once to a new table whose ``valid=true`` part holds
+    the valid ticks and whose ``valid=false`` part is the quarantine; returns the table.
+    """
+    path = join_path(run_dir(spark, "split_valid_ticks"), "ticks")
+    return ingest.write_split_ticks(ingest.judge_ticks(tick_records(spark, data_dir)), path)
 
 
 def with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
