@@ -10,6 +10,7 @@ from tickhouse.session import join_path
 from tickhouse.sources.tables import read_table
 from tickhouse.sources.topic import Topic
 from tickhouse.streaming.alerts import alert_monitor, monitor_decisions
+from tickhouse.streaming.snapshots import snapshot_publisher
 from tickhouse.streaming.medallion import (
     BACKFILL,
     MedallionLayout,
@@ -158,3 +159,26 @@ def test_monitor_judges_each_window_once_across_restarts(spark, scratch):
     decided = sorted((r.coin_id, r.window_start - T0) for r in monitor_decisions(spark, work).collect())
     assert decided == [("bitcoin", 0.0), ("tron", 0.0)]
     assert spark.read.parquet(log).count() == 2
+
+
+def _snapshot_table(rows):
+    return pa.table({
+        "snapshot_id": pa.array([r[0] for r in rows], pa.int64()),
+        "fetched_at": pa.array([dt.datetime.fromtimestamp(T0 + r[0], tz=UTC) for r in rows], pa.timestamp("us", tz="UTC")),
+        "http_status": pa.array([r[1] for r in rows], pa.int32()),
+        "body": pa.array([r[2] for r in rows], pa.string()),
+    })
+
+
+def test_snapshot_copies_in_later_batches_are_published_once(spark, scratch):
+    body = '[{"id":"bitcoin","current_price":100,"total_volume":1},{"id":"tron","current_price":0.1}]'
+    batches = [[(1, 200, body)], [(2, 200, "[]"), (1, 200, body)], [(3, 503, "<html>"), (4, 200, body), (1, 200, body)]]
+    landed = join_path(scratch, "landed")
+    _write_batches(landed, batches, _snapshot_table)
+    topic = Topic(kind="files", path=join_path(scratch, "topic"))
+    for _ in range(2):
+        q = snapshot_publisher(spark, landed, topic, join_path(scratch, "ck"), trigger=BACKFILL, max_files_per_trigger=1)
+        q.awaitTermination()
+        assert q.exception() is None
+    back = ingest.parse_ticks(read_table(spark, topic.path)).collect()
+    assert sorted((r.epoch_s - T0, r.coin_id) for r in back) == [(1, "bitcoin"), (1, "tron"), (4, "bitcoin"), (4, "tron")]

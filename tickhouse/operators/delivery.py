@@ -2,9 +2,9 @@
 
 Delivery runs on the executors: ``mapInPandas`` hands each task a batch of alerts and calls
 ``send`` once per alert. Each alert carries a deterministic id of (coin, window), passed to
-``send`` as an idempotency key. Receipts are written as a table before anything reads them,
-so the sends are never repeated by re-evaluating a plan; a delivery whose receipts table is
-already complete is not sent again. A task retried by Spark may call ``send`` twice for an
+``send`` as an idempotency key. Receipts are committed as a table before anything reads them,
+so the sends are never repeated by re-evaluating a plan; a delivery whose receipts are
+already committed is not sent again (see :mod:`tickhouse.sources.commits`). A task retried by Spark may call ``send`` twice for an
 alert, but the committed table still holds one receipt per id.
 
 ``send(alert) -> status`` receives a dict with ``_id``, ``coin_id``, ``window_start`` and
@@ -27,6 +27,7 @@ from tickhouse.functions.schemas import ALERT_LOG, RECEIPT
 from tickhouse.operators.alerts import AsOf, alert_messages, watchlist_status
 from tickhouse.operators.serving import latest_metrics
 from tickhouse.session import join_path
+from tickhouse.sources.commits import write_once
 
 log = logging.getLogger(__name__)
 
@@ -77,16 +78,10 @@ def deliver_alerts(messages: DataFrame, send: Send, receipts_path: str) -> DataF
     complete receipts table is already there, the alerts were delivered before and that
     table is returned without sending again.
     """
-    spark = messages.sparkSession
-    done = read_if_exists(spark, receipts_path)
-    if done is not None:
-        return done
     if "_id" not in messages.columns:
         messages = messages.withColumn("_id", alert_id())
     alerts = messages.select("_id", "coin_id", F.col("window_start").cast("double"), "payload")
-    receipts = alerts.mapInPandas(_sender(send), RECEIPT)
-    receipts.write.mode("errorifexists").parquet(receipts_path)
-    return spark.read.parquet(receipts_path)
+    return write_once(alerts.mapInPandas(_sender(send), RECEIPT), receipts_path)
 
 
 def start_alert_log(existing: DataFrame, log_path: str) -> DataFrame:
@@ -156,7 +151,6 @@ def alert_worker_cycle(
     delivered ones are appended to the log. A failed send or log write never stops the
     pass. Returns one row per coin: status, volatility, content, status_code, logged.
     """
-    spark = metrics.sparkSession
     latest = latest_metrics(metrics)
     listed = watchlists.where(F.col("watchlist_id") == F.lit(watchlist_id))
     status = watchlist_status(latest, listed, as_of, threshold, max_lag_s).drop("watchlist_id")
@@ -165,14 +159,10 @@ def alert_worker_cycle(
         "coin_id",
         "left",
     )
-    decisions_path = join_path(work_path, "decisions")
-    decided = read_if_exists(spark, decisions_path)
-    if decided is None:
-        alerts = alert_messages(judged.where(F.col("status") == "alert"))
-        out = judged.join(alerts.select("coin_id", "content", "payload"), "coin_id", "left")
-        out = out.withColumn("_id", F.when(F.col("status") == "alert", alert_id()))
-        out.write.parquet(decisions_path)
-        decided = spark.read.parquet(decisions_path)
+    alerts = alert_messages(judged.where(F.col("status") == "alert"))
+    out = judged.join(alerts.select("coin_id", "content", "payload"), "coin_id", "left")
+    out = out.withColumn("_id", F.when(F.col("status") == "alert", alert_id()))
+    decided = write_once(out, join_path(work_path, "decisions"))
     fired = decided.where(F.col("status") == "alert")
     receipts = deliver_alerts(fired, send, join_path(work_path, "receipts"))
     _, ok = append_alert_log(fired, receipts, log_path)

@@ -47,10 +47,14 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     spreads it, and Catalyst prunes the shuffle to the columns read later. A scan that
     already has enough partitions, as a large table does, is returned unchanged.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    try:
+        target = partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def read_table(spark: SparkSession, path: str, fmt: TableFormat = PARQUET) -> DataFrame:

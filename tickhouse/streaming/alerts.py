@@ -3,31 +3,31 @@
 The monitor reads the Gold table as a stream, so every window reaches it exactly once in
 one micro-batch. Each micro-batch's decisions are committed under the batch id before any
 alert is sent; a batch re-run after a failure or restart reuses them and its receipts,
-so no window is judged or delivered twice.
+so no window is judged or delivered twice. A decision or receipt table counts only once
+its write has committed, so an attempt lost part-way is simply redone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickhouse.functions.coins import MAX_LAG_S, WORKER_THRESHOLD
 from tickhouse.functions.schemas import GOLD
 from tickhouse.operators.alerts import AsOf, alert_messages, fresh_only, volatile_only
-from tickhouse.operators.delivery import (
-    Send,
-    alert_id,
-    append_alert_log,
-    deliver_alerts,
-    read_if_exists,
-)
+from tickhouse.operators.delivery import Send, alert_id, append_alert_log, deliver_alerts
 from tickhouse.operators.metrics import FLAT_COLUMNS, flatten_windows, with_volatility
 from tickhouse.session import join_path
+from tickhouse.sources.commits import committed_steps, write_once
 from tickhouse.sources.tables import PARQUET, TableFormat, read_table_stream
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 DECISION_COLUMNS = FLAT_COLUMNS + ("volatility", "content", "payload", "_id")
+DECISION_SCHEMA = (
+    "window_start double, window_end double, coin_id string, avg_price double, "
+    "min_price double, max_price double, volatility double, content string, payload string, "
+    "_id string"
+)
 
 
 def judge_batch(
@@ -62,11 +62,10 @@ def alert_monitor(
     flat = flatten_windows(gold).join(watched.select("coin_id").distinct(), "coin_id", "left_semi")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decisions_path = join_path(work_path, "decisions", f"batch={batch_id}")
-        decided = read_if_exists(spark, decisions_path)
-        if decided is None:
-            judge_batch(batch, as_of, threshold, max_lag_s).write.parquet(decisions_path)
-            decided = spark.read.parquet(decisions_path)
+        decided = write_once(
+            judge_batch(batch, as_of, threshold, max_lag_s),
+            join_path(work_path, "decisions", f"batch={batch_id}"),
+        )
         receipts = deliver_alerts(
             decided, send, join_path(work_path, "receipts", f"batch={batch_id}")
         )
@@ -82,10 +81,8 @@ def alert_monitor(
 
 
 def monitor_decisions(spark: SparkSession, work_path: str) -> DataFrame:
-    """Every alert the monitor has judged so far, across its micro-batches."""
-    decided = read_if_exists(spark, join_path(work_path, "decisions"))
-    if decided is None:
-        return spark.createDataFrame([], "window_start double").select(
-            *[F.lit(None).alias(c) for c in DECISION_COLUMNS]
-        ).limit(0)
-    return decided.select(*DECISION_COLUMNS)
+    """Every alert the monitor has judged so far: the committed decisions of each micro-batch."""
+    steps = committed_steps(spark, join_path(work_path, "decisions"))
+    if not steps:
+        return spark.createDataFrame([], DECISION_SCHEMA)
+    return spark.read.parquet(*steps).select(*DECISION_COLUMNS)
