@@ -182,3 +182,19 @@ def test_snapshot_copies_in_later_batches_are_published_once(spark, scratch):
         assert q.exception() is None
     back = ingest.parse_ticks(read_table(spark, topic.path)).collect()
     assert sorted((r.epoch_s - T0, r.coin_id) for r in back) == [(1, "bitcoin"), (1, "tron"), (4, "bitcoin"), (4, "tron")]
+
+
+def test_live_mode_runs_the_three_queries_until_stopped(spark, scratch):
+    topic_dir = join_path(scratch, "topic")
+    _write_batches(topic_dir, [_messages(0, 60)], _topic_table)
+    layout = MedallionLayout(join_path(scratch, "run"), state_partitions=4)
+    queries = run_medallion(spark, Topic(kind="files", path=topic_dir), layout, "live", {"processingTime": "1 second"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        assert all(q.isActive for q in queries)
+        assert read_table(spark, layout.table("bronze")).count() == 60
+    finally:
+        for q in queries:
+            q.stop()
+    assert read_table(spark, layout.table("silver")).count() == 60

@@ -7,8 +7,9 @@ readers of a table's root see only committed files.
 
 Gold holds window state only until the watermark (the greatest event time of earlier
 micro-batches minus the delay) passes the window's end; then the window is appended once.
-The number of state partitions is fixed by ``spark.sql.shuffle.partitions`` when a Gold
-checkpoint is first created; set it to suit the number of coins before the first run.
+The number of state partitions is fixed when a Gold checkpoint is first created; set
+``MedallionLayout.state_partitions`` to suit the number of coins and windows held open (and
+use the RocksDB state store for large state) before the first run.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ class MedallionLayout:
     duration: str = "1 minute"
     delay: str = "30 seconds"
     max_per_trigger: int | None = None
+    state_partitions: int | None = None
     names: dict[str, str] = field(
         default_factory=lambda: {"bronze": "bronze", "silver": "silver", "gold": "gold"}
     )
@@ -68,6 +70,9 @@ def gold_frame(
     return window_metrics(silver.withWatermark("api_timestamp", delay), duration)
 
 
+window_metrics_stream = gold_frame
+
+
 def bronze_ingest(
     spark: SparkSession, topic: Topic, layout: MedallionLayout, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -99,9 +104,19 @@ def gold_aggregate(
         spark, silver_path or layout.table("silver"), SILVER, layout.fmt, layout.max_per_trigger
     )
     frame = gold_frame(silver, layout.duration, layout.delay)
-    return append_table_stream(
-        frame, layout.table("gold"), layout.checkpoint("gold"), layout.fmt, trigger, "gold"
-    )
+    if layout.state_partitions is None:
+        return append_table_stream(
+            frame, layout.table("gold"), layout.checkpoint("gold"), layout.fmt, trigger, "gold"
+        )
+    # The state partition count is read when the query starts and kept in its checkpoint.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(layout.state_partitions))
+    try:
+        return append_table_stream(
+            frame, layout.table("gold"), layout.checkpoint("gold"), layout.fmt, trigger, "gold"
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def dedupe_silver(
