@@ -15,7 +15,7 @@ from tickhouse.functions.coins import DEFAULT_WATCHLIST_ID, WORKER_THRESHOLD
 from tickhouse.operators import alerts, feed, ingest, metrics, serving, watchlists
 from tickhouse.sources import snapshots as snapshot_source
 from tickhouse.session import join_path, run_dir
-from tickhouse.sources.tables import load_table, spread
+from tickhouse.sources.tables import load_table, spread, stored_bytes, table_path
 
 
 def tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,34 @@ def gold_flat(spark: SparkSession, data_dir: str, duration: str = "1 minute") ->
     return metrics.flatten_windows(gold(spark, data_dir, duration))
 
 
+# Above this many stored bytes of topic records, Gold read in several branches is stored once.
+STORE_GOLD_ABOVE = 1 << 30
+
+
+def stored_gold_flat(spark: SparkSession, data_dir: str, duration: str = "1 minute") -> DataFrame:
+    """Flat Gold written once to the shared folder and read back.
+
+    Jobs that read Gold in more than one branch of their plan (a look-back joined to its
+    per-bucket summary, a scalar evaluation time next to the newest windows) would otherwise
+    parse and aggregate the topic once per branch. The stored table also gives each branch
+    column pruning and pushed filters.
+    """
+    path = join_path(run_dir(spark, "gold"), "flat")
+    gold_flat(spark, data_dir, duration).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def shared_gold_flat(spark: SparkSession, data_dir: str, duration: str = "1 minute") -> DataFrame:
+    """Flat Gold for a job that reads it in several branches.
+
+    A large topic is parsed once and Gold stored (:func:`stored_gold_flat`); for a small one,
+    writing and re-reading Gold costs more than deriving it again in each branch.
+    """
+    if stored_bytes(spark, table_path(data_dir, "tick_records")) >= STORE_GOLD_ABOVE:
+        return stored_gold_flat(spark, data_dir, duration)
+    return gold_flat(spark, data_dir, duration)
+
+
 # Ingestion -------------------------------------------------------------------------------
 
 
@@ -113,7 +141,7 @@ def volatility_by_min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with the change from each coin's previous window, and volatility."""
-    return metrics.with_price_change(gold_flat(spark, data_dir))
+    return metrics.with_price_change(shared_gold_flat(spark, data_dir))
 
 
 # Serving ---------------------------------------------------------------------------------
@@ -141,7 +169,7 @@ def candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candles_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles over every window of every coin."""
-    return serving.candles_full_history(gold_flat(spark, data_dir))
+    return serving.candles_full_history(shared_gold_flat(spark, data_dir))
 
 
 def candle_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +216,7 @@ def watchlist_recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest windows that ended at most 300 s before the newest window end in Gold."""
-    flat = gold_flat(spark, data_dir)
+    flat = shared_gold_flat(spark, data_dir)
     return alerts.fresh_only(serving.latest_metrics(flat), alerts.greatest_window_end(flat))
 
 
@@ -214,13 +242,13 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts a worker polling every minute would have fired over stored Gold."""
     return alerts.alert_poll_history(
-        gold_flat(spark, data_dir), load_table(spark, data_dir, "watchlists")
+        shared_gold_flat(spark, data_dir), load_table(spark, data_dir, "watchlists")
     )
 
 
 def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watchlist's coins judged at the newest window end in Gold."""
-    flat = gold_flat(spark, data_dir)
+    flat = shared_gold_flat(spark, data_dir)
     return alerts.watchlist_status(
         serving.latest_metrics(flat),
         load_table(spark, data_dir, "watchlists"),

@@ -39,6 +39,14 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes a table occupies in storage (file listing only; no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a scan over the cluster when it yields fewer partitions than there are cores.
 
