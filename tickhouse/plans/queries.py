@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.functions.coins import DEFAULT_WATCHLIST_ID, WORKER_THRESHOLD
-from tickhouse.operators import alerts, feed, ingest, metrics, serving, watchlists
+from tickhouse.operators import alerts, arrivals, feed, ingest, metrics, serving, watchlists
 from tickhouse.sources import snapshots as snapshot_source
 from tickhouse.session import join_path, run_dir
 from tickhouse.sources.tables import load_table, spread, stored_bytes, table_path
@@ -274,6 +274,19 @@ def alert_feed_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.alert_feed_recent(load_table(spark, data_dir, "alert_log"))
 
 
+# Arrivals --------------------------------------------------------------------------------
+
+
+def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and day: ticks that reached the broker after their window had closed."""
+    return arrivals.late_tick_report(tick_records(spark, data_dir))
+
+
+def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and day: messages repeated by producer retries, and the gap between copies."""
+    return arrivals.duplicate_message_report(tick_records(spark, data_dir))
+
+
 # Expected results in DuckDB SQL ----------------------------------------------------------
 #
 # Each constant states, over the same tables registered as views under their own names,
@@ -621,3 +634,31 @@ FROM {source}"""
 ALERT_FEED_SQL = _feed_sql("alert_log")
 
 ALERT_FEED_RECENT_SQL = _feed_sql(f"({RECENT_ALERTS_SQL})", "position,")
+
+
+# Ticks with a usable coin and event time, with the broker time and the message's digest.
+ARRIVALS_CTE = f"""{SILVER_FIELDS_CTE},
+arrivals AS (
+  SELECT s.coin_id, s.epoch_s, s.ts_us, epoch_us(m.timestamp) AS broker_us, sha256(m.value) AS digest,
+         CAST(floor(s.ts_us / 86400000000) AS INTEGER) AS day_number
+  FROM silver_fields s JOIN tick_records m ON s."partition" = m."partition" AND s."offset" = m."offset"
+  WHERE s.coin_id IS NOT NULL AND s.ts_us IS NOT NULL
+)"""
+
+LATE_TICK_REPORT_SQL = f"""WITH {ARRIVALS_CTE}
+SELECT coin_id, CAST(DATE '1970-01-01' + day_number AS DATE) AS day, count(*) AS ticks,
+       count(*) FILTER (WHERE broker_us > (floor(ts_us / 60000000) + 1) * 60000000 + 30000000) AS late_ticks,
+       (count(*) FILTER (WHERE broker_us > (floor(ts_us / 60000000) + 1) * 60000000 + 30000000)) / count(*)
+         AS late_share,
+       max(broker_us - ts_us) / 1e6 AS max_lag_s
+FROM arrivals GROUP BY coin_id, day_number"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = f"""WITH {ARRIVALS_CTE},
+copies AS (
+  SELECT digest, coin_id, epoch_s, any_value(day_number) AS day_number, count(*) AS copies,
+         (max(broker_us) - min(broker_us)) / 1e6 AS gap
+  FROM arrivals GROUP BY digest, coin_id, epoch_s
+)
+SELECT coin_id, CAST(DATE '1970-01-01' + day_number AS DATE) AS day, count(*) AS messages,
+       sum(copies - 1) AS extra_copies, max(CASE WHEN copies > 1 THEN gap END) AS max_copy_gap_s
+FROM copies GROUP BY coin_id, day_number"""
