@@ -318,7 +318,7 @@ def _fixed(x: str, places: int) -> str:
     return f"printf('%.{places}f', {x})"
 
 
-def _ts(us: str) -> str:
+def utc_timestamp_sql(us: str) -> str:
     return f"timezone('UTC', make_timestamp({us}))"
 
 
@@ -402,7 +402,7 @@ PARSE_TICKS_SQL = f"""WITH {PARSED_MESSAGES_CTE}
 SELECT "partition", "offset", coin_id, price, epoch_s, volume_24h FROM parsed_messages"""
 
 WINDOW_METRICS_SQL = f"""WITH {GOLD_CTE}
-SELECT struct_pack(start := {_ts('ws_us')}, "end" := {_ts('ws_us + 60000000')}) AS "window",
+SELECT struct_pack(start := {utc_timestamp_sql('ws_us')}, "end" := {utc_timestamp_sql('ws_us + 60000000')}) AS "window",
        coin_id, avg_price, max_price, min_price
 FROM gold_us"""
 
@@ -434,7 +434,7 @@ VOLATILE_ONLY_SQL = f"""WITH {GOLD_CTE}
 SELECT * FROM gold_vol WHERE NOT isnan(volatility) AND abs(volatility) > 1.0"""
 
 
-def _message_sql(coin: str = "coin_id") -> str:
+def message_sql(coin: str = "coin_id") -> str:
     small = (
         f"lower({coin}) IN ('dogecoin', 'cardano', 'ripple', 'tron', 'polkadot', "
         "'avalanche-2', 'chainlink')"
@@ -456,12 +456,12 @@ def _message_sql(coin: str = "coin_id") -> str:
 
 ALERT_MESSAGES_SQL = f"""WITH {GOLD_CTE}
 SELECT coin_id, window_start, volatility, content, CAST(json_object('content', content) AS VARCHAR) AS payload
-FROM (SELECT *, {_message_sql()} AS content FROM gold_vol
+FROM (SELECT *, {message_sql()} AS content FROM gold_vol
       WHERE coin_id IS NOT NULL AND NOT isnan(volatility) AND abs(volatility) > 0.02)"""
 
 ALERT_BACKTEST_SQL = f"""WITH {GOLD_CTE}
 SELECT window_start, window_end, coin_id, avg_price, min_price, max_price, volatility,
-       {_message_sql()} AS content
+       {message_sql()} AS content
 FROM watched WHERE NOT isnan(volatility) AND abs(volatility) > 0.02"""
 
 # Brute force: every poll instant of the span, each coin's newest visible window found by an
@@ -541,7 +541,7 @@ SELECT coin_id, time, open, high, low, close,
 FROM placed"""
 
 GOLD_REPORT_SQL = f"""WITH {GOLD_CTE}
-SELECT {_ts('ws_us')} AS window_start, {_ts('ws_us + 60000000')} AS window_end,
+SELECT {utc_timestamp_sql('ws_us')} AS window_start, {utc_timestamp_sql('ws_us + 60000000')} AS window_end,
        coin_id, avg_price, min_price, max_price
 FROM gold_us ORDER BY ws_us ASC, coin_id ASC NULLS FIRST LIMIT 20"""
 
@@ -572,7 +572,7 @@ SPLIT_VALID_TICKS_SQL = f"""WITH {SILVER_FIELDS_CTE}
 SELECT "partition", "offset", v AS value,
   coalesce(coin_id IS NOT NULL AND ts_us IS NOT NULL AND price IS NOT NULL AND NOT isnan(price), false) AS valid,
   coin_id, price, volume_24h,
-  CASE WHEN ts_us IS NOT NULL THEN {_ts('ts_us')} END AS api_timestamp
+  CASE WHEN ts_us IS NOT NULL THEN {utc_timestamp_sql('ts_us')} END AS api_timestamp
 FROM silver_fields"""
 
 # Ticks of successful responses: one copy of each response, one row per array element.

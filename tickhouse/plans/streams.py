@@ -25,7 +25,7 @@ from tickhouse.streaming.medallion import (
     silver_transform,
 )
 from tickhouse.streaming.snapshots import snapshot_publisher
-from tickhouse.plans.queries import GOLD_CTE, _ts
+from tickhouse.plans.queries import GOLD_CTE, utc_timestamp_sql
 
 
 def tick_topic(data_dir: str) -> Topic:
@@ -33,7 +33,8 @@ def tick_topic(data_dir: str) -> Topic:
     return Topic(kind="files", path=data_dir, glob="tick_records.parquet")
 
 
-def _finish(query) -> None:
+def finish(query) -> None:
+    """Wait for a query to stop and raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -42,19 +43,20 @@ def _finish(query) -> None:
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic streamed into a new Bronze table; returns the table."""
     layout = MedallionLayout(run_dir(spark, "bronze_ingest"))
-    _finish(bronze_ingest(spark, tick_topic(data_dir), layout, BACKFILL))
+    finish(bronze_ingest(spark, tick_topic(data_dir), layout, BACKFILL))
     return read_table(spark, layout.table("bronze"))
 
 
 def silver_transform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze streamed into a new Silver table; returns the table."""
     layout = MedallionLayout(run_dir(spark, "silver_transform"))
-    _finish(bronze_ingest(spark, tick_topic(data_dir), layout, BACKFILL))
-    _finish(silver_transform(spark, layout, BACKFILL))
+    finish(bronze_ingest(spark, tick_topic(data_dir), layout, BACKFILL))
+    finish(silver_transform(spark, layout, BACKFILL))
     return read_table(spark, layout.table("silver"))
 
 
-def _silver_table(spark: SparkSession, data_dir: str, layout: MedallionLayout) -> str:
+def write_silver_table(spark: SparkSession, data_dir: str, layout: MedallionLayout) -> str:
+    """Write Silver of the topic records as the layout's Silver table, for streams to read."""
     path = layout.table("silver")
     silver_from_records(load_table(spark, data_dir, "tick_records")).write.parquet(path)
     return path
@@ -63,8 +65,8 @@ def _silver_table(spark: SparkSession, data_dir: str, layout: MedallionLayout) -
 def gold_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table streamed into a new Gold table of closed windows; returns the table."""
     layout = MedallionLayout(run_dir(spark, "gold_aggregate"))
-    _silver_table(spark, data_dir, layout)
-    _finish(gold_aggregate(spark, layout, BACKFILL))
+    write_silver_table(spark, data_dir, layout)
+    finish(gold_aggregate(spark, layout, BACKFILL))
     return read_table(spark, layout.table("gold"))
 
 
@@ -81,9 +83,9 @@ def dedupe_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver streamed without repeated ticks under a 30-second watermark; returns the table."""
     root = run_dir(spark, "dedupe_ticks")
     layout = MedallionLayout(root)
-    _silver_table(spark, data_dir, layout)
+    write_silver_table(spark, data_dir, layout)
     out = join_path(root, "tables", "silver_dedupe")
-    _finish(dedupe_silver(spark, layout, out, join_path(root, "checkpoints", "silver_dedupe"), trigger=BACKFILL))
+    finish(dedupe_silver(spark, layout, out, join_path(root, "checkpoints", "silver_dedupe"), trigger=BACKFILL))
     return read_table(spark, out)
 
 
@@ -98,7 +100,7 @@ def snapshot_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses streamed into tick messages on a new folder-backed topic."""
     root = run_dir(spark, "snapshot_ticks")
     topic = Topic(kind="files", path=join_path(root, "topic"))
-    _finish(
+    finish(
         snapshot_publisher(
             spark, data_dir, topic, join_path(root, "checkpoint"), glob="snapshots.parquet",
             trigger=BACKFILL,
@@ -116,7 +118,7 @@ closed_us AS (
 )"""
 
 GOLD_AGGREGATE_STREAM_SQL = f"""WITH {CLOSED_GOLD_CTE}
-SELECT struct_pack(start := {_ts('ws_us')}, "end" := {_ts('ws_us + 60000000')}) AS "window",
+SELECT struct_pack(start := {utc_timestamp_sql('ws_us')}, "end" := {utc_timestamp_sql('ws_us + 60000000')}) AS "window",
        coin_id, avg_price, max_price, min_price
 FROM closed_us"""
 

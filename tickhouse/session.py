@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,13 +69,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     """Join path parts with ``/`` for local paths and URIs alike."""
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path; remote stores need none."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)

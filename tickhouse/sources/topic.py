@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickhouse.functions.schemas import TOPIC_MESSAGE, TOPIC_RECORD
+from tickhouse.functions.schemas import TOPIC_RECORD
 
 
 @dataclass(frozen=True)
@@ -73,12 +74,13 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def _file_schema(spark: SparkSession, topic: Topic):
+    """The folder's schema; the broker layout while the folder is still empty."""
     try:
         reader = spark.read.format("parquet")
         if topic.glob:
             reader = reader.option("pathGlobFilter", topic.glob)
         return reader.load(topic.path).schema
-    except Exception:
+    except AnalysisException:
         return TOPIC_RECORD
 
 
@@ -150,5 +152,3 @@ def publish_stream(
         writer = writer.trigger(**trigger)
     return writer.start()
 
-
-MESSAGE_SCHEMA = TOPIC_MESSAGE
