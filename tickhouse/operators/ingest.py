@@ -1,8 +1,8 @@
 """Topic messages to Bronze, Bronze to Silver, and the optional Silver variants.
 
 Silver never filters: a message that does not parse becomes a row of nulls, so Silver has
-exactly as many rows as Bronze. The JSON text is parsed once per message; Catalyst prunes
-the parse to the fields a query reads.
+exactly as many rows as Bronze. The JSON text is parsed once per message, into the four
+payload fields.
 """
 
 from __future__ import annotations

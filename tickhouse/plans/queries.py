@@ -2,8 +2,8 @@
 
 ``data_dir`` holds one Parquet table per name (``tick_records``, ``snapshots``, ``alert_log``,
 ``coins``, ``watchlists``). Every job reads whole tables; Gold is derived from the raw topic
-records in the same plan (records -> Bronze -> Silver -> Gold), so Catalyst prunes each job
-to the JSON fields and columns it needs.
+records in the same plan (records -> Bronze -> Silver -> Gold), so each job reads only the
+columns it needs and parses each message once.
 """
 
 from __future__ import annotations
