@@ -19,8 +19,9 @@ from tickhouse.sources.tables import load_table, spread, stored_bytes, table_pat
 
 
 def tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic records, spread over the cluster for parsing."""
-    return spread(load_table(spark, data_dir, "tick_records"))
+    """The topic records; a small table is spread over the cores for parsing."""
+    path = table_path(data_dir, "tick_records")
+    return spread(spark.read.parquet(path), stored=stored_bytes(spark, path))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,14 +47,23 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+# Inputs up to this many stored bytes may be spread over the cores before parsing.
+SPREAD_AT_MOST = 1 << 30
 
-    A table written as one large row group is read by one task; per-row work after the
-    scan (such as parsing JSON) would then run on one core. Round-robin repartitioning
-    spreads it, and Catalyst prunes the shuffle to the columns read later. A scan that
-    already has enough partitions, as a large table does, is returned unchanged.
+
+def spread(
+    df: DataFrame, partitions: int | None = None, stored: int | None = None
+) -> DataFrame:
+    """Spread a small scan over the cores when it yields fewer partitions than there are cores.
+
+    A table written as one large row group is read by one task, and per-row work after the
+    scan (parsing JSON) would run on one core. Round-robin repartitioning spreads it;
+    Catalyst prunes the shuffle to the columns read later. Only inputs of at most
+    ``SPREAD_AT_MOST`` stored bytes are spread: for a large input the shuffle would cost
+    more than the parse it parallelises, and its many files already give parallelism.
     """
+    if stored is not None and stored > SPREAD_AT_MOST:
+        return df
     spark = df.sparkSession
     try:
         target = partitions or spark.sparkContext.defaultParallelism
