@@ -35,9 +35,9 @@ def test_latest_metrics_aggregate_partially_before_the_shuffle(spark, data_root)
 
 
 def test_small_scans_are_spread_and_large_ones_kept(spark, data_root):
-    from tickhouse.sources.tables import SPREAD_AT_MOST, spread
+    from tickhouse.sources.tables import SPREAD_AT_MOST, scan_bytes, spread
 
     raw = spark.read.parquet(f"{data_root}/sf0.01/tick_records.parquet")
     assert raw.rdd.getNumPartitions() == 1
-    assert spread(raw, stored=1000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(raw, stored=scan_bytes(raw)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(raw, stored=SPREAD_AT_MOST + 1).rdd.getNumPartitions() == 1

@@ -149,7 +149,9 @@ def alert_worker_cycle(
     Each coin's newest window is judged (``no_data``, ``stale``, ``quiet`` or ``alert``),
     the decisions are committed to ``work_path``, alerts are messaged and delivered, and
     delivered ones are appended to the log. A failed send or log write never stops the
-    pass. Returns one row per coin: status, volatility, content, status_code, logged.
+    pass. ``work_path`` names one pass: running it again with the same folder reuses the
+    committed decisions and receipts instead of judging and sending again. Returns one row
+    per coin: status, volatility, content, status_code, logged.
     """
     latest = latest_metrics(metrics)
     listed = watchlists.where(F.col("watchlist_id") == F.lit(watchlist_id))

@@ -15,13 +15,13 @@ from tickhouse.functions.coins import DEFAULT_WATCHLIST_ID, WORKER_THRESHOLD
 from tickhouse.operators import alerts, arrivals, feed, ingest, metrics, serving, watchlists
 from tickhouse.sources import snapshots as snapshot_source
 from tickhouse.session import join_path, run_dir
-from tickhouse.sources.tables import load_table, spread, stored_bytes, table_path
+from tickhouse.sources.tables import load_table, scan_bytes, spread
 
 
 def tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic records; a small table is spread over the cores for parsing."""
-    path = table_path(data_dir, "tick_records")
-    return spread(spark.read.parquet(path), stored=stored_bytes(spark, path))
+    records = load_table(spark, data_dir, "tick_records")
+    return spread(records, stored=scan_bytes(records))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def shared_gold_flat(spark: SparkSession, data_dir: str, duration: str = "1 minu
     A large topic is parsed once and Gold stored (:func:`stored_gold_flat`); for a small one,
     writing and re-reading Gold costs more than deriving it again in each branch.
     """
-    if stored_bytes(spark, table_path(data_dir, "tick_records")) >= STORE_GOLD_ABOVE:
+    size = scan_bytes(load_table(spark, data_dir, "tick_records"))
+    if size is not None and size >= STORE_GOLD_ABOVE:
         return stored_gold_flat(spark, data_dir, duration)
     return gold_flat(spark, data_dir, duration)
 

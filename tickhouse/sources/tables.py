@@ -39,12 +39,15 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes a table occupies in storage (file listing only; no data is read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+def scan_bytes(df: DataFrame) -> int | None:
+    """The size Spark's planner estimates for a table scan, from the file listing it made.
+
+    No second listing and no data read; None when the estimate is unavailable.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 # Inputs up to this many stored bytes may be spread over the cores before parsing.
