@@ -198,3 +198,20 @@ def test_live_mode_runs_the_three_queries_until_stopped(spark, scratch):
         for q in queries:
             q.stop()
     assert read_table(spark, layout.table("silver")).count() == 60
+
+
+def test_gold_restarted_from_its_checkpoint_equals_one_run(spark, scratch):
+    layout = MedallionLayout(scratch, max_per_trigger=1)
+    silver_dir = layout.table("silver")
+    _write_batches(silver_dir, F5[:3], _silver_table)
+    q = gold_aggregate(spark, layout, BACKFILL)
+    q.awaitTermination()
+    assert q.exception() is None
+    for i, rows in enumerate(F5[3:], start=3):
+        path = os.path.join(silver_dir, f"part-{i:04d}.parquet")
+        pq.write_table(_silver_table(rows), path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    q = gold_aggregate(spark, layout, BACKFILL)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert _gold(spark, layout) == {0: (98.0, 92.0, 102.0), 60: (106.0, 104.0, 108.0)}
