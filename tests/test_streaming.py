@@ -215,3 +215,25 @@ def test_gold_restarted_from_its_checkpoint_equals_one_run(spark, scratch):
     q.awaitTermination()
     assert q.exception() is None
     assert _gold(spark, layout) == {0: (98.0, 92.0, 102.0), 60: (106.0, 104.0, 108.0)}
+
+
+def test_day_partitioned_layout_gives_the_same_gold_and_prunes(spark, scratch):
+    topic_dir = join_path(scratch, "topic")
+    msgs = _messages(0, 300) + ["not json"]
+    _write_batches(topic_dir, [msgs[:150], msgs[150:]], _topic_table)
+    topic = Topic(kind="files", path=topic_dir)
+    plain = MedallionLayout(join_path(scratch, "plain"))
+    daily = MedallionLayout(join_path(scratch, "daily"), partition_by_day=True)
+    for layout in (plain, daily):
+        assert all(q.exception() is None for q in run_medallion(spark, topic, layout, "backfill"))
+    cols = ["window", "coin_id", "avg_price", "max_price", "min_price"]
+
+    def rows(df):
+        return sorted(map(repr, df.select(*cols).collect()))
+
+    gold_daily = read_table(spark, daily.table("gold"))
+    assert rows(read_table(spark, plain.table("gold"))) == rows(gold_daily)
+    assert "window_date" in gold_daily.columns
+    assert read_table(spark, daily.table("silver")).count() == len(msgs)
+    pruned = gold_daily.where(F.col("window_date") == F.lit(dt.date(2024, 1, 1)))
+    assert "PartitionFilters: [isnotnull(window_date" in pruned._jdf.queryExecution().executedPlan().toString()

@@ -110,14 +110,17 @@ def append_table_stream(
     fmt: TableFormat = PARQUET,
     trigger: dict | None = None,
     query_name: str | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
-    """Append a stream to an unpartitioned table; restarts resume from ``checkpoint``."""
+    """Append a stream to a table (unpartitioned unless ``partition_by``); restarts resume from ``checkpoint``."""
     writer = (
         df.writeStream.format(fmt.name)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", path)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:

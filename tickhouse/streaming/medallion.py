@@ -1,7 +1,8 @@
 """Topic -> Bronze -> Silver -> Gold as three checkpointed streaming queries.
 
-Each query reads the previous table as a stream, appends to its own unpartitioned table and
-keeps its own checkpoint, so any one of them can be stopped and restarted alone without
+Each query reads the previous table as a stream, appends to its own table (unpartitioned, or
+by UTC day with ``partition_by_day`` so that time-bounded reads prune) and keeps its own
+checkpoint, so any one of them can be stopped and restarted alone without
 losing or repeating rows. The Parquet sink commits each micro-batch through its log, and
 readers of a table's root see only committed files.
 
@@ -16,9 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickhouse.functions.expressions import utc_day_number
 from tickhouse.functions.schemas import BRONZE, SILVER
 from tickhouse.operators.ingest import dedupe_ticks, to_bronze, to_silver
 from tickhouse.operators.metrics import window_metrics
@@ -39,6 +43,7 @@ class MedallionLayout:
     delay: str = "30 seconds"
     max_per_trigger: int | None = None
     state_partitions: int | None = None
+    partition_by_day: bool = False
     names: dict[str, str] = field(
         default_factory=lambda: {"bronze": "bronze", "silver": "silver", "gold": "gold"}
     )
@@ -49,6 +54,31 @@ class MedallionLayout:
     def checkpoint(self, layer: str) -> str:
         return join_path(self.root, "checkpoints", self.names[layer])
 
+    def day_column(self, layer: str) -> tuple[str, ...]:
+        """The table's day partition column, when the layout partitions by day."""
+        return (DAY_COLUMNS[layer],) if self.partition_by_day else ()
+
+    def schema(self, layer: str) -> T.StructType:
+        """The table's schema as stored, with its day column when partitioned."""
+        base = {"bronze": BRONZE, "silver": SILVER}[layer]
+        if not self.partition_by_day:
+            return base
+        return T.StructType(base.fields + [T.StructField(DAY_COLUMNS[layer], T.DateType())])
+
+
+# With a day-partitioned layout: the UTC day of ingestion, of the event and of the window start.
+DAY_COLUMNS = {"bronze": "ingest_date", "silver": "event_date", "gold": "window_date"}
+
+
+def _utc_date(ts: Column) -> Column:
+    return F.date_from_unix_date(utc_day_number(ts))
+
+
+def _with_day(frame: DataFrame, layout: MedallionLayout, layer: str, ts: Column) -> DataFrame:
+    if not layout.partition_by_day:
+        return frame
+    return frame.withColumn(DAY_COLUMNS[layer], _utc_date(ts))
+
 
 def bronze_frame(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream of Bronze rows (ingestion time is each micro-batch's time)."""
@@ -77,9 +107,10 @@ def bronze_ingest(
     spark: SparkSession, topic: Topic, layout: MedallionLayout, trigger: dict | None = None
 ) -> StreamingQuery:
     """Stream the topic from its earliest offsets into the Bronze table."""
-    frame = bronze_frame(spark, topic, layout.max_per_trigger)
+    frame = _with_day(bronze_frame(spark, topic, layout.max_per_trigger), layout, "bronze", F.col("timestamp"))
     return append_table_stream(
-        frame, layout.table("bronze"), layout.checkpoint("bronze"), layout.fmt, trigger, "bronze"
+        frame, layout.table("bronze"), layout.checkpoint("bronze"), layout.fmt, trigger, "bronze",
+        layout.day_column("bronze"),
     )
 
 
@@ -87,9 +118,13 @@ def silver_transform(
     spark: SparkSession, layout: MedallionLayout, trigger: dict | None = None
 ) -> StreamingQuery:
     """Stream Bronze into the Silver table."""
-    frame = silver_frame(spark, layout.table("bronze"), layout.fmt, layout.max_per_trigger)
+    bronze = read_table_stream(
+        spark, layout.table("bronze"), layout.schema("bronze"), layout.fmt, layout.max_per_trigger
+    )
+    frame = _with_day(to_silver(bronze), layout, "silver", F.col("api_timestamp"))
     return append_table_stream(
-        frame, layout.table("silver"), layout.checkpoint("silver"), layout.fmt, trigger, "silver"
+        frame, layout.table("silver"), layout.checkpoint("silver"), layout.fmt, trigger, "silver",
+        layout.day_column("silver"),
     )
 
 
@@ -100,21 +135,27 @@ def gold_aggregate(
     silver_path: str | None = None,
 ) -> StreamingQuery:
     """Stream Silver into the Gold table, one row per closed (window, coin)."""
+    schema = layout.schema("silver") if silver_path is None else SILVER
     silver = read_table_stream(
-        spark, silver_path or layout.table("silver"), SILVER, layout.fmt, layout.max_per_trigger
+        spark, silver_path or layout.table("silver"), schema, layout.fmt, layout.max_per_trigger
     )
-    frame = gold_frame(silver, layout.duration, layout.delay)
-    if layout.state_partitions is None:
+    frame = _with_day(
+        gold_frame(silver, layout.duration, layout.delay), layout, "gold", F.col("window.start")
+    )
+
+    def start() -> StreamingQuery:
         return append_table_stream(
-            frame, layout.table("gold"), layout.checkpoint("gold"), layout.fmt, trigger, "gold"
+            frame, layout.table("gold"), layout.checkpoint("gold"), layout.fmt, trigger, "gold",
+            layout.day_column("gold"),
         )
+
+    if layout.state_partitions is None:
+        return start()
     # The state partition count is read when the query starts and kept in its checkpoint.
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(layout.state_partitions))
     try:
-        return append_table_stream(
-            frame, layout.table("gold"), layout.checkpoint("gold"), layout.fmt, trigger, "gold"
-        )
+        return start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
@@ -132,7 +173,9 @@ def dedupe_silver(
     The event time is part of the key, so state is dropped once the watermark passes it;
     ticks older than the watermark are dropped as well.
     """
-    silver = read_table_stream(spark, layout.table("silver"), SILVER, layout.fmt, layout.max_per_trigger)
+    silver = read_table_stream(
+        spark, layout.table("silver"), layout.schema("silver"), layout.fmt, layout.max_per_trigger
+    ).select(*SILVER.fieldNames())
     frame = dedupe_ticks(silver.withWatermark("api_timestamp", delay))
     return append_table_stream(frame, out_path, checkpoint, layout.fmt, trigger, "silver_dedupe")
 
