@@ -23,7 +23,7 @@ def test_late_ticks_are_those_after_their_window_closed(spark):
         (tick("a", 30), 90.5),    # late by half a second
         (tick("a", 70), 4000),    # very late
         (tick("b", 5), 6),
-        ("not json", 7),
+        ("not json", 7),  # made-up broken message
         ('{"coin_id": "c", "price": 1}', 8),
     ]
     got = {r.coin_id: r for r in arrivals.late_tick_report(_records(spark, rows)).collect()}

@@ -6,6 +6,7 @@ from tests.util import T0, at
 
 
 def test_snapshot_bodies_become_one_tick_per_coin(spark):
+    # made-up responses, including an error object and a truncated body
     rows = [
         (1, at(0), 200, '[{"id":"bitcoin","current_price":100,"total_volume":5000,"name":"x"},'
                         '{"id":"tron","current_price":0.1,"total_volume":null}]'),
@@ -37,6 +38,7 @@ def test_snapshot_extra_fields_follow_the_same_typing(spark):
     assert (row.market_cap, row.price_change_percentage_24h) == (3.0, None)
 
 
+# Made-up messages, deliberately malformed after the first five.
 BRONZE_VALUES = [
     '{"timestamp":1704067200.25,"coin_id":"bitcoin","price":100,"volume_24h":5}',
     '{"timestamp":1704067259.9999995,"coin_id":"tron","price":null,"extra":1}',

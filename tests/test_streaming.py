@@ -115,7 +115,7 @@ def test_bronze_resumes_without_loss_or_duplicates(spark, scratch):
 
 def test_medallion_backfill_equals_batch_gold_on_closed_windows(spark, scratch):
     topic_dir = join_path(scratch, "topic")
-    msgs = _messages(0, 200) + ["not json", ""]
+    msgs = _messages(0, 200) + ["not json", ""]  # made-up broken messages
     _write_batches(topic_dir, [msgs[:80], msgs[80:]], _topic_table)
     layout = MedallionLayout(join_path(scratch, "run"))
     queries = run_medallion(spark, Topic(kind="files", path=topic_dir), layout, "backfill")
@@ -171,6 +171,7 @@ def _snapshot_table(rows):
 
 
 def test_snapshot_copies_in_later_batches_are_published_once(spark, scratch):
+    # made-up responses: one stored three times, an empty one and a server error
     body = '[{"id":"bitcoin","current_price":100,"total_volume":1},{"id":"tron","current_price":0.1}]'
     batches = [[(1, 200, body)], [(2, 200, "[]"), (1, 200, body)], [(3, 503, "<html>"), (4, 200, body), (1, 200, body)]]
     landed = join_path(scratch, "landed")
@@ -219,7 +220,7 @@ def test_gold_restarted_from_its_checkpoint_equals_one_run(spark, scratch):
 
 def test_day_partitioned_layout_gives_the_same_gold_and_prunes(spark, scratch):
     topic_dir = join_path(scratch, "topic")
-    msgs = _messages(0, 300) + ["not json"]
+    msgs = _messages(0, 300) + ["not json"]  # a made-up broken message
     _write_batches(topic_dir, [msgs[:150], msgs[150:]], _topic_table)
     topic = Topic(kind="files", path=topic_dir)
     plain = MedallionLayout(join_path(scratch, "plain"))
