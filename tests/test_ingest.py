@@ -129,3 +129,13 @@ def test_parse_keeps_nan_and_unicode(spark):
     row = ingest.parse_ticks(records).first()
     assert row.coin_id == " Solanaé "
     assert row.price != row.price and row.epoch_s == 1.5
+
+
+def test_only_json_text_is_a_coin_id(spark):
+    # made-up messages with ids of other JSON types
+    values = ['{"coin_id": 5}', '{"coin_id": true}', '{"coin_id": {"a": 1}}', '{"coin_id": "5"}', '{"coin_id": null}']
+    records = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    assert [r.coin_id for r in ingest.parse_ticks(records).collect()] == [None, None, None, "5", None]
+    body = '[{"id": 7, "current_price": 1}, {"id": "x", "current_price": 2}]'
+    snaps = spark.createDataFrame([(1, at(0), 200, body)], "snapshot_id bigint, fetched_at timestamp, http_status int, body string")
+    assert sorted(map(repr, (r.coin_id for r in snapshot_to_ticks(snaps).collect()))) == ["'x'", "None"]

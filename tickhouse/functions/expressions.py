@@ -100,6 +100,12 @@ def shortest_text(c: ColumnLike) -> Column:
     )
 
 
+def json_text(v: ColumnLike) -> Column:
+    """A parsed JSON value (variant) as text when it is a JSON string; null for any other type."""
+    v = _col(v)
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+
+
 def capitalize(c: ColumnLike) -> Column:
     """Python's ``str.capitalize``: first character upper-cased, the rest lower-cased."""
     c = _col(c)

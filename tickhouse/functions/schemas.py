@@ -15,6 +15,16 @@ TICK_PAYLOAD = T.StructType(
     ]
 )
 
+# The payload as parsed: coin_id is read as a variant so that only JSON text is kept as the id.
+TICK_PAYLOAD_PARSED = T.StructType(
+    [
+        T.StructField("timestamp", T.DoubleType()),
+        T.StructField("coin_id", T.VariantType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("volume_24h", T.DoubleType()),
+    ]
+)
+
 # A topic message as a broker source delivers it.
 TOPIC_RECORD = T.StructType(
     [
@@ -75,6 +85,11 @@ SNAPSHOT_COIN = T.StructType(
     ]
 )
 
+# Snapshot elements as parsed: the id is read as a variant so that only JSON text is kept.
+SNAPSHOT_COIN_PARSED = T.StructType(
+    [T.StructField("id", T.VariantType())] + SNAPSHOT_COIN.fields[1:]
+)
+
 SNAPSHOT_COIN_WIDE = T.StructType(
     SNAPSHOT_COIN.fields
     + [
@@ -83,6 +98,10 @@ SNAPSHOT_COIN_WIDE = T.StructType(
     ]
 )
 
+SNAPSHOT_COIN_WIDE_PARSED = T.StructType(
+    [T.StructField("id", T.VariantType())] + SNAPSHOT_COIN_WIDE.fields[1:]
+)
+
 # A landed response of the market-data poller.
 SNAPSHOT = T.StructType(
     [

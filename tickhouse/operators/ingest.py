@@ -12,8 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.functions.expressions import event_time, utc_day_number, utc_hour
-from tickhouse.functions.schemas import TICK_PAYLOAD
+from tickhouse.functions.expressions import event_time, json_text, utc_day_number, utc_hour
+from tickhouse.functions.schemas import TICK_PAYLOAD, TICK_PAYLOAD_PARSED
 
 SILVER_COLUMNS = ("coin_id", "price", "volume_24h", "api_timestamp", "ingestion_timestamp")
 
@@ -40,14 +40,14 @@ def to_bronze(records: DataFrame, ingested_at: _dt.datetime | Column | None = No
 
 
 def tick_struct(value: Column | str = "value") -> Column:
-    """The tick payload parsed from JSON text in permissive mode.
+    """The tick payload parsed from JSON text in permissive mode, ``coin_id`` as a variant.
 
     A field of the wrong type (a quoted number, text for a number) is null while the other
     fields keep their values; malformed text, an empty text or a top-level array gives
     null in every field. Integers widen to doubles and a bare ``NaN`` stays NaN.
     """
     text = F.col(value) if isinstance(value, str) else value
-    return F.from_json(text.cast("string"), TICK_PAYLOAD)
+    return F.from_json(text.cast("string"), TICK_PAYLOAD_PARSED)
 
 
 def _parsed(messages: DataFrame, value: str, keep: tuple[str, ...]) -> DataFrame:
@@ -56,12 +56,16 @@ def _parsed(messages: DataFrame, value: str, keep: tuple[str, ...]) -> DataFrame
     The parse is the generator of an ``inline`` over a one-element array, so it runs once
     per message (not once per field read), and filters on parsed fields stay above it
     instead of being pushed down to where the messages are read. A message that does not
-    parse gives one row of nulls, never none.
+    parse gives one row of nulls, never none. ``coin_id`` keeps only JSON text (case,
+    spaces and Unicode as sent); a number or other type there gives null.
     """
     clash = set(keep) & set(TICK_PAYLOAD.fieldNames())
     if clash:
         raise ValueError(f"columns {sorted(clash)} clash with the payload's field names")
-    return messages.select(*[F.col(c) for c in keep], F.inline(F.array(tick_struct(value))))
+    parsed = messages.select(*[F.col(c) for c in keep], F.inline(F.array(tick_struct(value))))
+    return parsed.select(
+        *keep, "timestamp", json_text("coin_id").alias("coin_id"), "price", "volume_24h"
+    )
 
 
 def parse_ticks(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickhouse.functions.expressions import epoch_seconds
-from tickhouse.functions.schemas import SNAPSHOT_COIN, SNAPSHOT_COIN_WIDE
+from tickhouse.functions.expressions import epoch_seconds, json_text
+from tickhouse.functions.schemas import SNAPSHOT_COIN_PARSED, SNAPSHOT_COIN_WIDE_PARSED
 
 TICK_COLUMNS = ("snapshot_id", "fetched_at", "coin_id", "price", "volume_24h", "timestamp")
 EXTRA_FIELDS = ("market_cap", "price_change_percentage_24h")
@@ -19,11 +19,11 @@ def snapshot_to_ticks(snapshots: DataFrame, extra_fields: bool = False) -> DataF
     Only status 200 with a body that is a well-formed JSON array gives rows; a failed
     request, an error object, an empty array or a truncated body gives none. A field of
     the wrong type (a quoted number) is null in that tick only. Copies of one response
-    (equal ``snapshot_id``) count once. The body is parsed and exploded where it is read,
+    (equal ``snapshot_id``) count once. The coin id is kept only when it is JSON text. The body is parsed and exploded where it is read,
     and copies are removed afterwards on the small tick rows, so the large bodies are
     never shuffled. ``extra_fields`` adds market cap and 24-hour price change.
     """
-    element = SNAPSHOT_COIN_WIDE if extra_fields else SNAPSHOT_COIN
+    element = SNAPSHOT_COIN_WIDE_PARSED if extra_fields else SNAPSHOT_COIN_PARSED
     is_array = F.col("body").rlike(r"^\s*\[")
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull() & is_array
     coins = F.from_json(F.col("body"), T.ArrayType(element))
@@ -35,7 +35,7 @@ def snapshot_to_ticks(snapshots: DataFrame, extra_fields: bool = False) -> DataF
     return unique.select(
         "snapshot_id",
         "fetched_at",
-        F.col("coin.id").alias("coin_id"),
+        json_text(F.col("coin.id")).alias("coin_id"),
         F.col("coin.current_price").alias("price"),
         F.col("coin.total_volume").alias("volume_24h"),
         epoch_seconds("fetched_at").alias("timestamp"),
@@ -51,12 +51,12 @@ def snapshot_to_ticks_stream(snapshots: DataFrame) -> DataFrame:
     is_array = F.col("body").rlike(r"^\s*\[")
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull() & is_array
     first = snapshots.where(ok).dropDuplicates(["snapshot_id"])
-    coins = F.from_json(F.col("body"), T.ArrayType(SNAPSHOT_COIN))
+    coins = F.from_json(F.col("body"), T.ArrayType(SNAPSHOT_COIN_PARSED))
     exploded = first.select("snapshot_id", "fetched_at", F.explode(coins).alias("coin"))
     return exploded.select(
         "snapshot_id",
         "fetched_at",
-        F.col("coin.id").alias("coin_id"),
+        json_text(F.col("coin.id")).alias("coin_id"),
         F.col("coin.current_price").alias("price"),
         F.col("coin.total_volume").alias("volume_24h"),
         epoch_seconds("fetched_at").alias("timestamp"),
