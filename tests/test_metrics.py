@@ -109,10 +109,11 @@ def test_price_change_crosses_gaps_and_nulls(spark):
 def test_text_and_rounding_at_every_first_tie(spark):
     from tickhouse.functions.expressions import fixed_text
 
-    for places in range(0, 9):
+    for places in range(0, 12):
         tie = float(f"5e-{places + 1}")
         values = [tie, -tie, 3 * tie, 0.125, 2.675, 1.005, 43210.505]
         df = spark.createDataFrame([(v,) for v in values], "x double")
         rows = df.select("x", fixed_text("x", places).alias("t"), round_exact("x", places).alias("r")).collect()
         assert [r.t for r in rows] == [f"{v:.{places}f}" for v in values]
         assert [r.r for r in rows] == [round(v, places) for v in values]
+

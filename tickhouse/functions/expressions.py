@@ -20,15 +20,17 @@ def _is_infinite(c: Column) -> Column:
     return (c == F.lit(float("inf"))) | (c == F.lit(float("-inf")))
 
 
-def _first_tie(places: int) -> float:
-    """``5 * 10**-(places + 1)``: the one tie ``format_number`` can round the wrong way.
-
-    When every kept digit is zero (0.0005 at 3 places, 0.00005 at 4), the formatter can round
-    this tie to even although the stored double lies above it. Python's own text for this
-    value and its negative is used instead; all other ties and values tested at 2 and 4
-    places format as Python does.
+def _first_tie(places: int) -> float | None:
+    """``5e-(places + 1)`` when its stored double lies above the tie, else None.
+
+    When every kept digit is zero (0.0005 at 3 places, 0.00005 at 4), ``format_number``
+    rounds this tie to even (zero) although the double lies above it, as Python's rounding
+    shows; Python's own text for the value and its negative is used instead. Where the
+    double lies below the tie both give zero and no special case is needed. All other ties
+    and values tested at 2 and 4 places format as Python does.
     """
-    return float(f"5e-{places + 1}")
+    tie = float(f"5e-{places + 1}")
+    return tie if round(tie, places) != 0 else None
 
 
 def fixed_text(c: ColumnLike, places: int, thousands: bool = False) -> Column:
@@ -42,28 +44,30 @@ def fixed_text(c: ColumnLike, places: int, thousands: bool = False) -> Column:
     text = F.format_number(c, places)
     if not thousands:
         text = F.regexp_replace(text, ",", "")
-    tie = _first_tie(places)
-    return (
+    out = (
         F.when(F.isnan(c), F.lit("nan"))
         .when(c == F.lit(float("inf")), F.lit("inf"))
         .when(c == F.lit(float("-inf")), F.lit("-inf"))
-        .when(c == F.lit(tie), F.lit(f"{tie:.{places}f}"))
-        .when(c == F.lit(-tie), F.lit(f"{-tie:.{places}f}"))
-        .otherwise(text)
     )
+    tie = _first_tie(places)
+    if tie is not None:
+        out = out.when(c == F.lit(tie), F.lit(f"{tie:.{places}f}")).when(
+            c == F.lit(-tie), F.lit(f"{-tie:.{places}f}")
+        )
+    return out.otherwise(text)
 
 
 def round_exact(c: ColumnLike, places: int) -> Column:
     """Python's ``round(x, places)``: the exact binary value rounded half-even, as a double."""
     c = _col(c)
     rounded = F.regexp_replace(F.format_number(c, places), ",", "").try_cast("double")
+    out = F.when(F.isnan(c) | _is_infinite(c), c)
     tie = _first_tie(places)
-    return (
-        F.when(F.isnan(c) | _is_infinite(c), c)
-        .when(c == F.lit(tie), F.lit(round(tie, places)))
-        .when(c == F.lit(-tie), F.lit(round(-tie, places)))
-        .otherwise(rounded)
-    )
+    if tie is not None:
+        out = out.when(c == F.lit(tie), F.lit(round(tie, places))).when(
+            c == F.lit(-tie), F.lit(round(-tie, places))
+        )
+    return out.otherwise(rounded)
 
 
 def usd_text(c: ColumnLike, places: int, thousands: bool = False) -> Column:

@@ -90,11 +90,19 @@ def volatility(avg: Column, low: Column, high: Column, base: str = "avg") -> Col
 
 
 def with_volatility(metrics: DataFrame, base: str = "avg") -> DataFrame:
-    """Flat Gold rows with ``volatility`` added (see :func:`volatility`)."""
-    return metrics.withColumn(
-        "volatility",
-        volatility(F.col("avg_price"), F.col("min_price"), F.col("max_price"), base),
-    )
+    """Flat Gold rows with ``volatility`` added (see :func:`volatility`).
+
+    The unrounded ratio is projected first, so the rounding reads it instead of
+    recomputing it in each of its branches.
+    """
+    avg, low, high = F.col("avg_price"), F.col("min_price"), F.col("max_price")
+    divisor = avg if base == "avg" else low
+    if base not in ("avg", "min"):
+        raise ValueError("base must be 'avg' or 'min'")
+    staged = metrics.withColumn("__ratio", F.try_divide(high - low, divisor) * F.lit(100.0))
+    rounded = round_exact(F.col("__ratio"), 2)
+    vol = F.when(avg == 0, F.lit(0.0)).otherwise(rounded) if base == "avg" else rounded
+    return staged.withColumn("volatility", vol).drop("__ratio")
 
 
 def with_price_change(metrics: DataFrame, bucket_s: float = DAY_S) -> DataFrame:
