@@ -52,12 +52,19 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            configured = None
     if configured:
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="tickhouse-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    try:
+        spark.sparkContext.setCheckpointDir(local)
+        spark.conf.set("spark.checkpoint.dir", local)
+    except Exception:
+        # The folder is still used by this session's jobs; only the setting is not recorded.
+        pass
     return local
 
 
