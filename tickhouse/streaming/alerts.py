@@ -86,3 +86,6 @@ def monitor_decisions(spark: SparkSession, work_path: str) -> DataFrame:
     if not steps:
         return spark.createDataFrame([], DECISION_SCHEMA)
     return spark.read.parquet(*steps).select(*DECISION_COLUMNS)
+
+
+alert_stream = alert_monitor
