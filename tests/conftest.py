@@ -8,14 +8,13 @@ from tickhouse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    shared = tempfile.mkdtemp(prefix="tickhouse-tests-")
+    """A local session; jobs use the session's spark.checkpoint.dir, or a fresh folder if unset."""
     session = build_session(
         "local[4]",
         "tickhouse-tests",
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": shared,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
