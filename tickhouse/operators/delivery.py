@@ -100,17 +100,23 @@ def append_alert_log(
     """Append the delivered alerts not yet logged, stamped with the current UTC time.
 
     Only receipts with status 204 count; an id already in the log is skipped, so running
-    the same batch again adds nothing. A failed write is reported and returns False
+    the same batch again adds nothing. The log is read only within the delivered windows'
+    range, so the cost of an append follows the batch, not the size of the log. A failed write is reported and returns False
     instead of raising. Returns the whole log read back and whether the write succeeded.
     """
     spark = alerts.sparkSession
     if "_id" not in alerts.columns:
         alerts = alerts.withColumn("_id", alert_id())
-    delivered = receipts.where(F.col("delivered")).select("_id")
-    fresh = alerts.join(delivered, "_id", "left_semi")
+    delivered = receipts.where(F.col("delivered")).select("_id", "window_start")
+    fresh = alerts.join(delivered.select("_id"), "_id", "left_semi")
     logged = read_if_exists(spark, log_path)
     if logged is not None:
-        fresh = fresh.join(logged.select("_id"), "_id", "left_anti")
+        # An id is fixed by (coin, window), so only log rows of the delivered windows can
+        # match; the range is pushed into the log scan, which then skips older files.
+        lo, hi = delivered.agg(F.min("window_start"), F.max("window_start")).first()
+        if lo is not None:
+            window = F.col("window_start").between(F.lit(lo), F.lit(hi))
+            fresh = fresh.join(logged.where(window).select("_id"), "_id", "left_anti")
     rows = fresh.select(
         "_id",
         "coin_id",
