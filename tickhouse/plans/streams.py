@@ -25,7 +25,7 @@ from tickhouse.streaming.medallion import (
     silver_transform,
 )
 from tickhouse.streaming.snapshots import snapshot_publisher
-from tickhouse.plans.queries import GOLD_CTE, utc_timestamp_sql
+from tickhouse.plans.queries import GOLD_CTE, tick_records, utc_timestamp_sql
 
 
 def tick_topic(data_dir: str) -> Topic:
@@ -58,7 +58,7 @@ def silver_transform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_silver_table(spark: SparkSession, data_dir: str, layout: MedallionLayout) -> str:
     """Write Silver of the topic records as the layout's Silver table, for streams to read."""
     path = layout.table("silver")
-    silver_from_records(load_table(spark, data_dir, "tick_records")).write.parquet(path)
+    silver_from_records(tick_records(spark, data_dir)).write.parquet(path)
     return path
 
 
