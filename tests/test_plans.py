@@ -41,3 +41,21 @@ def test_small_scans_are_spread_and_large_ones_kept(spark, data_root):
     assert raw.rdd.getNumPartitions() == 1
     assert spread(raw, stored=scan_bytes(raw)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(raw, stored=SPREAD_AT_MOST + 1).rdd.getNumPartitions() == 1
+
+
+def _batch_jobs():
+    import inspect
+
+    helpers = {"tick_records", "silver", "gold", "gold_flat", "stored_gold_flat", "shared_gold_flat"}
+    return sorted(
+        name for name, f in inspect.getmembers(queries, inspect.isfunction)
+        if f.__module__ == queries.__name__ and not name.startswith("_") and name not in helpers
+        and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
+    )
+
+
+def test_no_job_plans_a_cross_join_or_python(spark, data_root):
+    banned = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
+    for name in _batch_jobs():
+        text = plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+        assert not [b for b in banned if b in text], name
