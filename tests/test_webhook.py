@@ -42,3 +42,27 @@ def test_http_errors_return_their_status_and_network_errors_raise():
     assert webhook_sender("https://hooks.example.invalid/x", opener=refusing)(ALERT) == 429
     with pytest.raises(urllib.error.URLError):
         webhook_sender("https://hooks.example.invalid/x", opener=unreachable)(ALERT)
+
+
+def test_the_sender_runs_on_executors_through_delivery(spark, scratch):
+    from tickhouse.operators.delivery import deliver_alerts
+
+    def opener(request, timeout):
+        class Response:
+            status = 204 if b"bitcoin" in request.data else 503
+
+            def __enter__(self):
+                return self
+
+            def __exit__(self, *exc):
+                return False
+
+        return Response()
+
+    # made-up alerts and endpoint; nothing leaves the process
+    alerts = spark.createDataFrame(
+        [("bitcoin", 0.0, '{"content": "bitcoin up"}'), ("tron", 60.0, '{"content": "tron up"}')],
+        "coin_id string, window_start double, payload string",
+    )
+    receipts = deliver_alerts(alerts, webhook_sender("https://hooks.example.invalid/x", opener=opener), scratch + "/r")
+    assert {r.coin_id: (r.status, r.delivered) for r in receipts.collect()} == {"bitcoin": (204, True), "tron": (503, False)}
