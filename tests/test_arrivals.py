@@ -39,3 +39,18 @@ def test_duplicate_report_counts_extra_copies_and_their_gap(spark):
     got = {r.coin_id: r for r in arrivals.duplicate_message_report(_records(spark, rows)).collect()}
     assert (got["a"].messages, got["a"].extra_copies, got["a"].max_copy_gap_s) == (3, 51, 7.0)
     assert (got["b"].messages, got["b"].extra_copies, got["b"].max_copy_gap_s) == (1, 0, None)
+
+
+def test_gold_coverage_counts_windows_and_the_longest_gap(spark):
+    from tests.util import gold_rows
+
+    day = 86400
+    rows = [("a", s, s + 60, 1.0, 1.0, 1.0) for s in (0, 60, 600)]
+    rows += [("a", day + 120, day + 180, 1.0, 1.0, 1.0), ("b", 0, 60, 1.0, 1.0, 1.0), (None, 0, 60, 1.0, 1.0, 1.0)]
+    got = {(r.coin_id, r.day): r for r in arrivals.gold_coverage(gold_rows(spark, rows)).collect()}
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert set(got) == {("a", first), ("a", second), ("b", first)}
+    assert (got[("a", first)].windows, got[("a", first)].max_gap_s) == (3, 480.0)
+    assert got[("a", second)].max_gap_s == day + 120 - 660
+    assert got[("a", first)].covered_share == 3 / 1440
+    assert got[("b", first)].max_gap_s is None

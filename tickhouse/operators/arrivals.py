@@ -1,7 +1,7 @@
-"""How ticks arrive: late arrivals the watermark drops, and messages repeated by producer retries.
+"""How ticks arrive: late arrivals the watermark drops, messages repeated by producer retries,
+and how much of each day a coin's Gold windows cover.
 
-Both reports are one pass over the topic records, aggregated per coin and UTC day of the
-event time, with partial aggregation before the shuffle.
+The reports aggregate per coin and UTC day, with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions.expressions import utc_day_number
 from tickhouse.operators.ingest import parse_ticks
+from tickhouse.operators.series import with_neighbour
 
 REPORT_KEYS = ("coin_id", "day")
 
@@ -90,3 +91,26 @@ def duplicate_message_report(records: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).alias("extra_copies"),
         F.max(F.when(F.col("copies") > 1, gap)).alias("max_copy_gap_s"),
     )
+
+
+def gold_coverage(metrics: DataFrame, window_s: int = 60) -> DataFrame:
+    """Per coin and UTC day of the window start: windows with data, their share, longest gap.
+
+    ``gap_s`` of a window is the time since the end of the coin's previous window (across
+    days; none for the coin's first window); ``max_gap_s`` is the longest gap ending that
+    day. A quiet coin has short gaps spread over the day, a stalled feed one long gap.
+    """
+    flat = metrics.where(F.col("coin_id").isNotNull())
+    series = with_neighbour(flat, "coin_id", "window_start", {"prev_end": "window_end"}, "previous")
+    gap = F.col("window_start") - F.col("prev_end")
+    day = F.date_from_unix_date(F.floor(F.col("window_start") / 86400).cast("int")).alias("day")
+    report = series.groupBy("coin_id", day).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.max(gap).alias("max_gap_s"),
+    )
+    return report.select(
+        *REPORT_KEYS,
+        "windows",
+        (F.col("windows") / F.lit(86400 // window_s)).alias("covered_share"),
+        "max_gap_s",
+    )

@@ -289,6 +289,11 @@ def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.duplicate_message_report(tick_records(spark, data_dir))
 
 
+def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and day: one-minute windows with data, their share of the day, longest gap."""
+    return arrivals.gold_coverage(shared_gold_flat(spark, data_dir))
+
+
 # Expected results in DuckDB SQL ----------------------------------------------------------
 #
 # Each constant states, over the same tables registered as views under their own names,
@@ -664,3 +669,13 @@ copies AS (
 SELECT coin_id, CAST(DATE '1970-01-01' + day_number AS DATE) AS day, count(*) AS messages,
        sum(copies - 1) AS extra_copies, max(CASE WHEN copies > 1 THEN gap END) AS max_copy_gap_s
 FROM copies GROUP BY coin_id, day_number"""
+
+GOLD_COVERAGE_SQL = f"""WITH {GOLD_CTE},
+gaps AS (
+  SELECT coin_id, window_start,
+         window_start - lag(window_end) OVER (PARTITION BY coin_id ORDER BY window_start) AS gap
+  FROM gold_flat WHERE coin_id IS NOT NULL
+)
+SELECT coin_id, CAST(DATE '1970-01-01' + CAST(floor(window_start / 86400) AS INTEGER) AS DATE) AS day,
+       count(*) AS windows, count(*) / 1440 AS covered_share, max(gap) AS max_gap_s
+FROM gaps GROUP BY coin_id, floor(window_start / 86400)"""
