@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import html, mixing, passages, pieces, quality, secrets, suffixes, topk
+from tickhouse.llm import html, mixing, neardup, ngrams, passages, pieces, quality, secrets, suffixes, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,14 @@ def without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size and digest after strings of 100 bytes or more seen earlier are removed."""
     cut = suffixes.remove_earlier(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bigram score against the counts of all documents."""
+    return ngrams.score(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's near-duplicate group on two-word shingles, and whether it stays."""
+    groups = neardup.near_duplicates(_table(spark, data_dir, "documents"), size=2)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
