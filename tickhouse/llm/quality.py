@@ -111,5 +111,10 @@ def quality_report(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that break no rule, with their columns unchanged."""
-    return quality_report(docs, text).where("kept").select("row.*")
+    """The documents that break no rule, with their columns unchanged.
+
+    The verdict passes through ``inline``, which a filter is not pushed below. Otherwise Spark would
+    write out the measures anew in the filter for each of their uses.
+    """
+    judged = quality_report(docs, text).select(F.inline(F.array(F.struct("row", "kept"))))
+    return judged.where("kept").select("row.*")
