@@ -76,10 +76,10 @@ def anchored_runs(codes: np.ndarray, rows: np.ndarray, size: int, gram: int) ->
 
     A window's anchor is the gram of ``gram`` codes in it with the lowest hash, the leftmost if
     several are equal. Equal windows have equal anchors at the same place, so only runs with equal anchors can share
-    a window. Returns for each run its row, first window, number of windows, anchor hash and the
-    hash of all codes it spans. ``rows`` holds the rows' first codes and the number of codes.
+    a window. Returns for each run its row, first window, number of windows, how far its anchor lies
+    behind its start, the anchor's hash and the hash of all codes it spans. ``rows`` holds the rows' first codes and the number of codes.
     """
-    none = tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    none = tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     if len(codes) < size:
         return none
     at = np.arange(len(codes) - gram + 1)
@@ -99,5 +99,5 @@ def anchored_runs(codes: np.ndarray, rows: np.ndarray, size: int, gram: int) ->
         return none
     stops = np.append(np.flatnonzero(change), len(low))
     ends = np.minimum(stops[np.searchsorted(stops, starts, "right")], rows[owner[starts] + 1] - size + 1)
-    anchors = grams[(low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-    return owner[starts], starts, ends - starts, anchors, range_hash(codes, starts, ends + size - 1)
+    anchor = (low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return owner[starts], starts, ends - starts, anchor - starts, grams[anchor], range_hash(codes, starts, ends + size - 1)

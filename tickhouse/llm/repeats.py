@@ -1,8 +1,9 @@
 """Find text windows that occur more than once, without sending every window through a shuffle.
 
 Documents are cut into runs of windows that share an anchor. Runs meet by anchor. Where all runs
-of an anchor are the same text, one comparison settles all their windows. Only where runs of one
-anchor differ, at the ends of copied passages, are windows compared one by one.
+of an anchor are the same text, one comparison settles all their windows. Where they differ, as
+at the ends of copied passages, they are cut into short runs, which meet by the text that all
+their windows share. The few that still differ are compared window by window.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tickhouse.llm import packed
 
-PLACE = "struct<doc_id:long,start:long,n:long>"
+ENTRY = "anchor long, run long, count long, doc_id long, start long, shape long"
+LISTED = "array<struct<start:long,shape:long,count:long,open:boolean>>"
+SHORT_RUN = 8
+LEAD = 32  # a run's shape holds its number of windows and, above this bit, how far its anchor lies behind its start
 
 
 class Units(NamedTuple):
@@ -36,18 +40,18 @@ class Units(NamedTuple):
         return packed.range_hash(codes, starts, ends), rows
 
 
-Entries = tuple[np.ndarray, ...]  # anchor, run, count, doc_id, start, n
+Entries = tuple[np.ndarray, ...]  # anchor, run, count, doc_id, start, shape
 
 
 def combine(entries: Entries) -> Entries:
     """One entry for each anchor and run, sorted by them: how many there are, and the first place."""
-    anchor, run, count, doc, start, n = entries
+    anchor, run, count, doc, start, shape = entries
     order = np.lexsort((start, doc, run, anchor))
-    anchor, run, count, doc, start, n = (x[order] for x in entries)
+    anchor, run, count, doc, start, shape = (x[order] for x in entries)
     new = np.ones(len(anchor), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1])
     first = np.flatnonzero(new)
-    return (*(x[first] for x in (anchor, run)), np.add.reduceat(count, first) if len(first) else count, *(x[first] for x in (doc, start, n)))
+    return (*(x[first] for x in (anchor, run)), np.add.reduceat(count, first) if len(first) else count, *(x[first] for x in (doc, start, shape)))
 
 
 class OneByOne:
@@ -60,40 +64,51 @@ class OneByOne:
         return iter(())
 
 
-def _entry_batches(units: Units, index: Callable) -> Callable:
-    names = ["anchor", "run", "count", "doc_id", "start", "n"]
+def _batch(entries: Entries) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(x.view(np.int64)) for x in entries], names=[c.split()[0] for c in ENTRY.split(", ")])
 
-    def out(entries: Entries) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(x.view(np.int64)) for x in entries], names=names)
 
+def _runs(units: Units, index: Callable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = index()
         for batch in batches:
             for part, data, offsets in packed.slices(batch, "t"):
                 codes, rows = units.codes(data, offsets)
-                row, start, n, anchor, text = packed.anchored_runs(codes, rows, units.size, units.gram)
+                row, start, n, lead, anchor, text = packed.anchored_runs(codes, rows, units.size, units.gram)
                 doc = np.asarray(part.column("doc_id"))[row] if len(row) else np.zeros(0, np.int64)
-                yield from map(out, kept.add((anchor, text, np.ones(len(row), np.int64), doc, start - rows[row], n)))
-        yield from map(out, kept.rest())
+                shape = n + (lead << LEAD)
+                yield from map(_batch, kept.add((anchor, text, np.ones(len(row), np.int64), doc, start - rows[row], shape)))
+        yield from map(_batch, kept.rest())
 
     return run
 
 
-def _window_batches(units: Units) -> Callable:
-    """Hashes of the windows in the runs listed for each document."""
+def _short_runs(units: Units, width: int) -> Callable:
+    """The open runs of each document cut into runs of at most ``width`` windows.
+
+    Cuts lie at fixed distances from the anchor, so that equal windows fall into runs with an
+    equal core, the text that all windows of a full run share.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in packed.slices(batch.filter(batch.column("open").is_valid()), "t"):
+            for part, data, offsets in packed.slices(batch.filter(batch.column("t").is_valid()), "t"):
                 codes, rows = units.codes(data, offsets)
-                runs = part.column("open")
-                row = np.repeat(np.arange(part.num_rows), np.asarray(runs.value_lengths()))
-                start, n, count = (np.asarray(runs.flatten().field(i)) for i in range(3))
-                each = np.repeat(np.arange(len(n)), n)
-                at = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-                first = at + rows[row[each]]
-                hashes = packed.range_hash(codes, first, first + units.size).view(np.int64)
-                yield pa.record_batch({"hash": hashes, "count": count[each], "doc_id": np.asarray(part.column("doc_id"))[row[each]], "start": at})
+                runs = part.column("runs")
+                start, shape, count, open_ = (np.asarray(runs.flatten().field(i).to_numpy(zero_copy_only=False)) for i in range(4))
+                row = np.repeat(np.arange(part.num_rows), np.asarray(runs.value_lengths()))[open_]
+                start, shape, count = start[open_] + rows[row], shape[open_], count[open_]
+                last, anchor = start + (shape & ((1 << LEAD) - 1)) - 1, start + (shape >> LEAD)
+                low = (anchor - last) // width
+                number = (anchor - start) // width - low + 1
+                of = np.repeat(np.arange(len(start)), number)
+                group = low[of] + np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number)
+                core = anchor[of] - group * width
+                first, final = np.maximum(start[of], core - width + 1), np.minimum(last[of], core)
+                keys = packed.range_hash(codes, core, core - width + 1 + units.size)
+                texts = packed.range_hash(codes, first, final + units.size)
+                doc = np.asarray(part.column("doc_id"))[row[of]]
+                yield _batch(combine((keys, texts, count[of], doc, first - rows[row[of]], final - first + 1 + ((core - first) << LEAD))))
 
     return run
 
@@ -114,6 +129,7 @@ def _cut_batches(units: Units) -> Callable:
                     if kept[i].is_valid and len(kept[i].values):
                         steps = np.zeros(len(windows) + 1, np.int64)
                         at, n = (np.asarray(kept[i].values.field(k)) for k in range(2))
+                        n = n & ((1 << LEAD) - 1)
                         np.add.at(steps, at, 1)
                         np.add.at(steps, at + n, -1)
                         windows = np.cumsum(steps)[:-1] == 0
@@ -142,23 +158,24 @@ def remove_repeats(docs: DataFrame, units: Units, stays: Column, index: Callable
     A null text counts as empty. Document ids are expected to be unique.
     """
     rows = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t"))
-    entries = rows.mapInArrow(_entry_batches(units, index), "anchor long, run long, count long, doc_id long, start long, n long")
-    first = F.min(F.struct("doc_id", "start", "n")).alias("first")
-    runs = entries.repartition("anchor").groupBy("anchor", "run").agg(F.sum("count").alias("count"), first)
-    runs = runs.withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-    listed = runs.where((F.col("kinds") > 1) | stays).select("first.*", "count", (F.col("kinds") > 1).alias("open"))
-    of_doc = listed.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("open"), F.struct("start", "n", "count"))).alias("open"),
-        F.collect_list(F.when(~F.col("open"), F.struct("start", "n"))).alias("closed"),
-    )
-    both = rows.join(of_doc, "doc_id", "left")
-    asked = both.select("doc_id", F.when(F.size("open") > 0, F.col("t")).alias("t"), F.when(F.size("open") > 0, F.col("open")).alias("open"))
-    windows = asked.mapInArrow(_window_batches(units), "hash long, count long, doc_id long, start long")
-    single = windows.groupBy("hash").agg(F.sum("count").alias("count"), F.min(F.struct("doc_id", "start")).alias("first")).where(stays)
-    single = single.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", F.lit(1).cast("long").alias("n"))).alias("single"))
-    kept = F.concat(F.coalesce("closed", F.array()), F.coalesce("single", F.array())).cast("array<struct<start:long,n:long>>")
-    return (
-        both.join(single, "doc_id", "left")
-        .select("doc_id", "t", kept.alias("kept"))
-        .mapInArrow(_cut_batches(units), "doc_id long, n_units long, n_removed long, n_spans long, kept binary")
+
+    def settled(entries: DataFrame) -> DataFrame:
+        """For each document, its runs that stay, and its open ones, whose anchor has other runs too."""
+        first = F.min(F.struct("doc_id", "start", "shape")).alias("first")
+        runs = entries.repartition("anchor").groupBy("anchor", "run").agg(F.sum("count").alias("count"), first)
+        runs = runs.withColumn("open", F.count(F.lit(1)).over(Window.partitionBy("anchor")) > 1).where(F.col("open") | stays)
+        one = F.struct("first.start", "first.shape", "count", "open")
+        return runs.groupBy("first.doc_id").agg(F.collect_list(one).cast(LISTED).alias("runs"))
+
+    levels = [settled(rows.mapInArrow(_runs(units, index), ENTRY))]
+    for width in (SHORT_RUN, 1):
+        undecided = rows.join(levels[-1], "doc_id", "left")
+        undecided = undecided.withColumn("t", F.when(F.exists("runs", lambda r: r["open"]), F.col("t")))
+        levels.append(settled(undecided.mapInArrow(_short_runs(units, width), ENTRY)))
+    kept = rows
+    for i, level in enumerate(levels):
+        kept = kept.join(level.withColumnRenamed("runs", f"runs{i}"), "doc_id", "left")
+    found = F.concat(*[F.coalesce(f"runs{i}", F.array().cast(LISTED)) for i in range(len(levels))])
+    return kept.select("doc_id", "t", F.filter(found, lambda r: ~r["open"]).alias("kept")).mapInArrow(
+        _cut_batches(units), "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
     )
