@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE = 4 << 20  # bytes of text hashed at a time, whole documents; a longer one is a slice of its own
+SLICE = 1 << 20  # bytes of text hashed at a time, whole documents; a longer one is a slice of its own
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)

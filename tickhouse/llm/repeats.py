@@ -18,10 +18,21 @@ from pyspark.sql import functions as F
 
 from tickhouse.llm import packed
 
-ENTRY = "anchor long, run long, count long, doc_id long, start long, shape long"
-LISTED = "array<struct<start:long,shape:long,count:long,open:boolean>>"
+ENTRY = "anchor long, run long, count long, doc_id long, place long"
+# ``count`` is 0 for a run whose windows are settled and stay.
+LISTED = "array<struct<place:long,count:long>>"
 SHORT_RUN = 8
-LEAD = 32  # a run's shape holds its number of windows and, above this bit, how far its anchor lies behind its start
+BITS = 10  # windows are shorter than 1,024 units, and so are runs and the way from their start to the anchor
+
+
+def pack(start: np.ndarray, lead: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A run's first window, the distance from there to its anchor and its number of windows in one number."""
+    return (start << 2 * BITS) | (lead << BITS) | n
+
+
+def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    low = (1 << BITS) - 1
+    return place >> 2 * BITS, (place >> BITS) & low, place & low
 
 
 class Units(NamedTuple):
@@ -40,18 +51,17 @@ class Units(NamedTuple):
         return packed.range_hash(codes, starts, ends), rows
 
 
-Entries = tuple[np.ndarray, ...]  # anchor, run, count, doc_id, start, shape
+Entries = tuple[np.ndarray, ...]  # anchor, run, count, doc_id, place
 
 
 def combine(entries: Entries) -> Entries:
     """One entry for each anchor and run, sorted by them: how many there are, and the first place."""
-    anchor, run, count, doc, start, shape = entries
-    order = np.lexsort((start, doc, run, anchor))
-    anchor, run, count, doc, start, shape = (x[order] for x in entries)
+    order = np.lexsort((entries[4], entries[3], entries[1], entries[0]))
+    anchor, run, count, doc, place = (x[order] for x in entries)
     new = np.ones(len(anchor), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1])
     first = np.flatnonzero(new)
-    return (*(x[first] for x in (anchor, run)), np.add.reduceat(count, first) if len(first) else count, *(x[first] for x in (doc, start, shape)))
+    return (*(x[first] for x in (anchor, run)), np.add.reduceat(count, first) if len(first) else count, *(x[first] for x in (doc, place)))
 
 
 class OneByOne:
@@ -76,8 +86,8 @@ def _runs(units: Units, index: Callable) -> Callable:
                 codes, rows = units.codes(data, offsets)
                 row, start, n, lead, anchor, text = packed.anchored_runs(codes, rows, units.size, units.gram)
                 doc = np.asarray(part.column("doc_id"))[row] if len(row) else np.zeros(0, np.int64)
-                shape = n + (lead << LEAD)
-                yield from map(_batch, kept.add((anchor, text, np.ones(len(row), np.int64), doc, start - rows[row], shape)))
+                place = pack(start - rows[row], lead, n)
+                yield from map(_batch, kept.add((anchor, text, np.ones(len(row), np.int64), doc, place)))
         yield from map(_batch, kept.rest())
 
     return run
@@ -95,10 +105,11 @@ def _short_runs(units: Units, width: int) -> Callable:
             for part, data, offsets in packed.slices(batch.filter(batch.column("t").is_valid()), "t"):
                 codes, rows = units.codes(data, offsets)
                 runs = part.column("runs")
-                start, shape, count, open_ = (np.asarray(runs.flatten().field(i).to_numpy(zero_copy_only=False)) for i in range(4))
-                row = np.repeat(np.arange(part.num_rows), np.asarray(runs.value_lengths()))[open_]
-                start, shape, count = start[open_] + rows[row], shape[open_], count[open_]
-                last, anchor = start + (shape & ((1 << LEAD) - 1)) - 1, start + (shape >> LEAD)
+                place, count = (np.asarray(runs.flatten().field(i)) for i in range(2))
+                row = np.repeat(np.arange(part.num_rows), np.asarray(runs.value_lengths()))[count > 0]
+                start, lead, n = unpack(place[count > 0])
+                start, count = start + rows[row], count[count > 0]
+                last, anchor = start + n - 1, start + lead
                 low = (anchor - last) // width
                 number = (anchor - start) // width - low + 1
                 of = np.repeat(np.arange(len(start)), number)
@@ -108,7 +119,7 @@ def _short_runs(units: Units, width: int) -> Callable:
                 keys = packed.range_hash(codes, core, core - width + 1 + units.size)
                 texts = packed.range_hash(codes, first, final + units.size)
                 doc = np.asarray(part.column("doc_id"))[row[of]]
-                yield _batch(combine((keys, texts, count[of], doc, first - rows[row[of]], final - first + 1 + ((core - first) << LEAD))))
+                yield _batch(combine((keys, texts, count[of], doc, pack(first - rows[row[of]], core - first, final - first + 1))))
 
     return run
 
@@ -128,8 +139,7 @@ def _cut_batches(units: Units) -> Callable:
                     windows = np.ones(max(0, size - units.size + 1), bool)
                     if kept[i].is_valid and len(kept[i].values):
                         steps = np.zeros(len(windows) + 1, np.int64)
-                        at, n = (np.asarray(kept[i].values.field(k)) for k in range(2))
-                        n = n & ((1 << LEAD) - 1)
+                        at, _, n = unpack(np.asarray(kept[i].values.field(0)))
                         np.add.at(steps, at, 1)
                         np.add.at(steps, at + n, -1)
                         windows = np.cumsum(steps)[:-1] == 0
@@ -161,21 +171,21 @@ def remove_repeats(docs: DataFrame, units: Units, stays: Column, index: Callable
 
     def settled(entries: DataFrame) -> DataFrame:
         """For each document, its runs that stay, and its open ones, whose anchor has other runs too."""
-        first = F.min(F.struct("doc_id", "start", "shape")).alias("first")
+        first = F.min(F.struct("doc_id", "place")).alias("first")
         runs = entries.repartition("anchor").groupBy("anchor", "run").agg(F.sum("count").alias("count"), first)
         runs = runs.withColumn("open", F.count(F.lit(1)).over(Window.partitionBy("anchor")) > 1).where(F.col("open") | stays)
-        one = F.struct("first.start", "first.shape", "count", "open")
+        one = F.struct("first.place", F.when(F.col("open"), F.col("count")).otherwise(0).alias("count"))
         return runs.groupBy("first.doc_id").agg(F.collect_list(one).cast(LISTED).alias("runs"))
 
     levels = [settled(rows.mapInArrow(_runs(units, index), ENTRY))]
     for width in (SHORT_RUN, 1):
         undecided = rows.join(levels[-1], "doc_id", "left")
-        undecided = undecided.withColumn("t", F.when(F.exists("runs", lambda r: r["open"]), F.col("t")))
+        undecided = undecided.withColumn("t", F.when(F.exists("runs", lambda r: r["count"] > 0), F.col("t")))
         levels.append(settled(undecided.mapInArrow(_short_runs(units, width), ENTRY)))
     kept = rows
     for i, level in enumerate(levels):
         kept = kept.join(level.withColumnRenamed("runs", f"runs{i}"), "doc_id", "left")
     found = F.concat(*[F.coalesce(f"runs{i}", F.array().cast(LISTED)) for i in range(len(levels))])
-    return kept.select("doc_id", "t", F.filter(found, lambda r: ~r["open"]).alias("kept")).mapInArrow(
+    return kept.select("doc_id", "t", F.filter(found, lambda r: r["count"] == 0).alias("kept")).mapInArrow(
         _cut_batches(units), "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
     )
