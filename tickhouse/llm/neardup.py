@@ -5,8 +5,8 @@ sketch: the number of ones in the exclusive or of two sketches estimates how ali
 shared bands whose sketches look alike are confirmed on the full shingle sets.
 
 A band shared by n documents is not expanded into all pairs. First every document is paired
-with its neighbours in the band. Linked groups are joined, and only documents left outside the
-band's largest group are then paired with everything else in it.
+with its neighbours in the band. Documents left outside the band's largest group are paired with
+its best-linked members, and only those still outside with everything else in it.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ BANDS = 28
 ROWS = 4
 SKETCH = 4  # 64-bit words in an odd sketch
 NEIGHBOURS = 3
+HUBS = 6
 # Sketches that differ in more bits belong to sets below the wanted similarity: of the 112 values
-# about 22 differ at 0.8, which sets some 41 bits; chance moves that by less than 25.
-MOST_BITS = 70
+# about 22 differ at 0.8, which sets some 41 bits; chance seldom moves that by more than 25.
+MOST_BITS = 66
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,6 +157,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b")
 
 
+def _outside_pairs(members: DataFrame, labels: DataFrame, links: DataFrame, most: int | None) -> DataFrame:
+    """Pairs of documents outside a band's largest group with the band's other groups.
+
+    With ``most``, only that many documents of a band with the most links are offered as partners.
+    A pair that shares several bands is made in the first of them.
+    """
+    degree = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("degree"))
+    named = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    groups = named.groupBy("band", "key", "label").count()
+    main = groups.groupBy("band", "key").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
+    split = named.join(main.where("labels > 1"), ["band", "key"])
+    outside = split.where("label != main").select("band", "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "sketch", "keys")])
+    once = F.lit(True)
+    if most:
+        order = Window.partitionBy("band", "key").orderBy(F.desc_nulls_last("degree"), "doc_id")
+        split = split.join(degree, "doc_id", "left").withColumn("n", F.row_number().over(order)).where(F.col("n") <= most)
+    else:
+        earlier: Column = F.exists(F.slice(F.zip_with("keys", "x_keys", lambda x, y: x == y), F.lit(1), F.col("band")), lambda same: same)
+        once = ((F.col("label") == F.col("main")) | (F.col("label") < F.col("x_label"))) & ~earlier
+    bits = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("x_sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    pairs = split.join(outside, ["band", "key"]).where((F.col("label") != F.col("x_label")) & (bits <= MOST_BITS) & once)
+    pairs = pairs.select(F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b"))
+    return pairs.distinct() if most else pairs
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id): every document's group of near duplicates.
 
@@ -186,18 +212,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     links = store(_confirmed(first, sets, percent))
     labels = components(links, store)
 
-    named = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    groups = named.groupBy("band", "key", "label").count()
-    main = groups.groupBy("band", "key").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
-    split = named.join(main.where("labels > 1"), ["band", "key"])
-    outside = split.where("label != main").select("band", "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "sketch", "keys")])
-    bits = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("x_sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
-    earlier: Column = F.exists(F.slice(F.zip_with("keys", "x_keys", lambda x, y: x == y), F.lit(1), F.col("band")), lambda same: same)
-    rest = split.join(outside, ["band", "key"]).where(
-        (F.col("label") != F.col("x_label")) & ((F.col("label") == F.col("main")) | (F.col("label") < F.col("x_label"))) & (bits <= MOST_BITS) & ~earlier
-    )
-    rest = rest.select(F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b"))
-    labels = components(links.union(_confirmed(rest, sets, percent)), store)
+    for most in (HUBS, None):
+        rest = _confirmed(_outside_pairs(members, labels, links, most), sets, percent)
+        links = store(links.union(rest))
+        labels = components(links, store)
 
     groups = heads.select(*same, "head").join(labels.withColumnRenamed("doc_id", "head"), "head", "left")
     groups = groups.select(*same, F.coalesce("label", "head").alias("component_id"))

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 CHUNK = 65536
-CACHE = 400_000
+CACHE = 300_000
+SOME = 500  # rows turned into Python objects at a time
 
 
 class Encoder:
@@ -41,10 +42,11 @@ class Encoder:
         self.processor = SentencePieceProcessor(model_proto=model)
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (1, 4)}
         self.longest = max(map(len, self.ids))
-        self.bytes = [
+        written = [
             bytes([int(p.piece[3:5], 16)]) if p.type == 6 else b"" if p.type == 3 else p.piece.replace(SPACE, " ").encode()
             for p in proto.pieces
         ]
+        self.bytes = pa.array(written, pa.large_binary())
         # A control character keeps the prefix that the processor adds apart from the unit.
         self.before = len(self.processor.encode("\0"))
         self.cache: dict[str, bytes] = {}
@@ -67,9 +69,14 @@ class Encoder:
             self.cache[u] = np.asarray(ids[self.before :], np.int32).tobytes()
         return b"".join(map(self.cache.__getitem__, units))
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids: one lookup of all their bytes, cut at the lists' ends."""
+        ends = np.r_[0, np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))]
+        joined = self.bytes.take(ids.flatten())
+        places = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset :][ends].tolist()
+        data = memoryview(joined.buffers()[2] or b"")
+        texts = (str(data[a:b], "utf-8", "replace") for a, b in zip(places, places[1:]))
+        return pa.array([t[1:] if t.startswith(" ") else t for t in texts], pa.string())
 
     def stay(self, a: str, b: str) -> bool:
         """Whether two neighbouring pieces are left as they are when encoded together."""
@@ -159,7 +166,7 @@ def _run(one: Callable, keys: list[str], names: list[str], kinds: list[pa.DataTy
     """A batch function that keeps ``keys`` and adds the columns that ``one`` makes of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SOME) for b in batches for i in range(0, b.num_rows, SOME)):
             made = [one(row) for row in batch.to_pylist()]
             yield pa.record_batch(
                 [batch.column(k) for k in keys] + [pa.array([m[i] for m in made], t) for i, t in enumerate(kinds)], names=keys + names
@@ -227,7 +234,10 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", chunk: int = CHUNK
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, ids, text): the text that the ids stand for. Null ids give the empty text."""
-    one = lambda r: (encoder(model).decode(r["ids"] or []),)
-    return encoded.select("doc_id", "ids").mapInArrow(
-        _run(one, ["doc_id", "ids"], ["text"], [pa.string()]), "doc_id long, ids array<int>, text string"
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, SOME) for b in batches for i in range(0, b.num_rows, SOME)):
+            texts = encoder(model).decode(batch.column("ids"))
+            yield pa.record_batch([*batch.columns, texts], names=["doc_id", "ids", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
