@@ -18,6 +18,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickhouse-shared-"))
     yield session
     session.stop()
 

@@ -34,19 +34,10 @@ def test_latest_metrics_aggregate_partially_before_the_shuffle(spark, data_root)
     assert "HashAggregate" in text
 
 
-def test_small_scans_are_spread_and_large_ones_kept(spark, data_root):
-    from tickhouse.sources.tables import SPREAD_AT_MOST, scan_bytes, spread
-
-    raw = spark.read.parquet(f"{data_root}/sf0.01/tick_records.parquet")
-    assert raw.rdd.getNumPartitions() == 1
-    assert spread(raw, stored=scan_bytes(raw)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(raw, stored=SPREAD_AT_MOST + 1).rdd.getNumPartitions() == 1
-
-
 def _batch_jobs():
     import inspect
 
-    helpers = {"tick_records", "silver", "gold", "gold_flat", "stored_gold_flat", "shared_gold_flat"}
+    helpers = {"tick_records", "silver", "gold", "gold_flat", "stored_gold", "stored_gold_flat"}
     return sorted(
         name for name, f in inspect.getmembers(queries, inspect.isfunction)
         if f.__module__ == queries.__name__ and not name.startswith("_") and name not in helpers

@@ -55,11 +55,3 @@ def test_published_messages_parse_back_to_the_ticks(spark, data_root):
     back = parse_ticks(messages).select("epoch_s", "coin_id", "price", "volume_24h")
     want = ticks.select("timestamp", "coin_id", "price", "volume_24h")
     assert sorted(map(repr, back.collect())) == sorted(map(repr, want.toDF(*back.columns).collect()))
-
-
-@pytest.mark.parametrize("name", ["WITH_PRICE_CHANGE_SQL", "CANDLES_FULL_HISTORY_SQL", "WATCHLIST_STATUS_SQL"])
-def test_jobs_agree_when_gold_is_stored_once(spark, tables, name, monkeypatch):
-    monkeypatch.setattr(queries, "STORE_GOLD_ABOVE", 0)
-    folder, con = tables
-    job = getattr(queries, name[:-4].lower())
-    assert diff(spark_rows(job(spark, folder)), duck_rows(con, getattr(queries, name))) == ""

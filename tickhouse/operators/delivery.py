@@ -53,6 +53,10 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Tasks that send alerts at the same time.
+SEND_TASKS = 8
+
+
 def _sender(send: Send) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -70,18 +74,21 @@ def _sender(send: Send) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFr
     return deliver
 
 
-def deliver_alerts(messages: DataFrame, send: Send, receipts_path: str) -> DataFrame:
+def deliver_alerts(
+    messages: DataFrame, send: Send, receipts_path: str, tasks: int = SEND_TASKS
+) -> DataFrame:
     """Send each alert's payload and return its receipt (``_id``, coin, window, status, delivered).
 
     ``messages`` needs ``coin_id``, ``window_start`` and ``payload``; an ``_id`` is added
     when missing. The receipts are committed to ``receipts_path`` first and read back; if a
     complete receipts table is already there, the alerts were delivered before and that
-    table is returned without sending again.
+    table is returned without sending again. Alerts are dealt by id to ``tasks`` tasks, so a
+    slow receiver holds up only a part of them.
     """
     if "_id" not in messages.columns:
         messages = messages.withColumn("_id", alert_id())
     alerts = messages.select("_id", "coin_id", F.col("window_start").cast("double"), "payload")
-    return write_once(alerts.mapInPandas(_sender(send), RECEIPT), receipts_path)
+    return write_once(alerts.repartition(tasks, "_id").mapInPandas(_sender(send), RECEIPT), receipts_path)
 
 
 def start_alert_log(existing: DataFrame, log_path: str) -> DataFrame:
@@ -99,24 +106,18 @@ def append_alert_log(
 ) -> tuple[DataFrame, bool]:
     """Append the delivered alerts not yet logged, stamped with the current UTC time.
 
-    Only receipts with status 204 count; an id already in the log is skipped, so running
-    the same batch again adds nothing. The log is read only within the delivered windows'
-    range, so the cost of an append follows the batch, not the size of the log. A failed write is reported and returns False
-    instead of raising. Returns the whole log read back and whether the write succeeded.
+    Only receipts with status 204 count; an id already anywhere in the log is skipped, so
+    running the same batch again adds nothing. Of the log, only the id column is read. A
+    failed write is reported and returns False instead of raising. Returns the whole log read back and whether the write succeeded.
     """
     spark = alerts.sparkSession
     if "_id" not in alerts.columns:
         alerts = alerts.withColumn("_id", alert_id())
-    delivered = receipts.where(F.col("delivered")).select("_id", "window_start")
-    fresh = alerts.join(delivered.select("_id"), "_id", "left_semi")
+    delivered = receipts.where(F.col("delivered")).select("_id")
+    fresh = alerts.join(delivered, "_id", "left_semi")
     logged = read_if_exists(spark, log_path)
     if logged is not None:
-        # An id is fixed by (coin, window), so only log rows of the delivered windows can
-        # match; the range is pushed into the log scan, which then skips older files.
-        lo, hi = delivered.agg(F.min("window_start"), F.max("window_start")).first()
-        if lo is not None:
-            window = F.col("window_start").between(F.lit(lo), F.lit(hi))
-            fresh = fresh.join(logged.where(window).select("_id"), "_id", "left_anti")
+        fresh = fresh.join(logged.select("_id"), "_id", "left_anti")
     rows = fresh.select(
         "_id",
         "coin_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickhouse.functions.expressions import clock_text, shortest_text, upper_first, usd_text
+from tickhouse.functions.expressions import clock_text, fixed_text, shortest_text, upper_first
 
 LOG_COLUMNS = ("_id", "coin_id", "avg_price", "min_price", "max_price", "volatility", "timestamp")
 FEED_COLUMNS = ("_id", "coin_label", "vol_label", "time_label", "avg_label", "max_label")
@@ -25,12 +25,13 @@ def recent_alerts(alert_log: DataFrame, n: int = 20) -> DataFrame:
 def alert_feed(alerts: DataFrame, tz: str = "America/Sao_Paulo") -> DataFrame:
     """Feed rows: coin label, ``1.98% Vol``, local ``HH:mm:ss`` and ``$`` prices.
 
-    Prices use 4 decimals when the average is below 1, else 2, without separators.
+    Prices use 4 decimals when the average is below 1, else 2, without separators; the sign of a negative price follows the ``$``.
     """
     places = F.when(F.col("avg_price") < 1, F.lit(4)).otherwise(F.lit(2))
 
     def price(c: str):
-        return F.when(places == 4, usd_text(F.col(c), 4)).otherwise(usd_text(F.col(c), 2))
+        text = F.when(places == 4, fixed_text(c, 4)).otherwise(fixed_text(c, 2))
+        return F.concat(F.lit("$"), text)
 
     vol = F.col("volatility")
     extra = [c for c in alerts.columns if c == "position"]

@@ -21,13 +21,17 @@ def mean_price(price: Column) -> Column:
     The prices are summed exactly as decimals (each price's shortest decimal form), the
     sum is rounded once to a double and divided by the count, so the result is the same
     however the rows are partitioned, batched or merged. With a NaN or infinite price, or
-    one beyond the decimal's range, it is the plain double mean (NaN or infinite).
+    one with digits that the decimal would lose, it is the plain double mean. Rounding never
+    takes the mean below the lowest price or above the highest.
     """
-    exact = price.try_cast(EXACT_PRICE)
+    decimal = price.try_cast(EXACT_PRICE)
+    exact = F.when(decimal.cast("double") == price, decimal)
     exact_mean = F.try_divide(F.try_sum(exact).cast("double"), F.count(exact))
-    return F.when(
+    mean = F.when(
         (F.count(exact) == F.count(price)) & exact_mean.isNotNull(), exact_mean
     ).otherwise(F.avg(price))
+    inside = F.greatest(F.least(mean, F.max(price)), F.min(price))
+    return F.when(F.isnan(mean), mean).otherwise(inside)
 
 
 def window_metrics(

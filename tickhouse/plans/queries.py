@@ -2,8 +2,8 @@
 
 ``data_dir`` holds one Parquet table per name (``tick_records``, ``snapshots``, ``alert_log``,
 ``coins``, ``watchlists``). Every job reads whole tables; Gold is derived from the raw topic
-records in the same plan (records -> Bronze -> Silver -> Gold), so each job reads only the
-columns it needs and parses each message once.
+records (records -> Bronze -> Silver -> Gold), in the same plan or, for serving jobs, through a
+stored table.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ from tickhouse.functions.coins import DEFAULT_WATCHLIST_ID, WORKER_THRESHOLD
 from tickhouse.operators import alerts, arrivals, feed, ingest, metrics, serving, watchlists
 from tickhouse.sources import snapshots as snapshot_source
 from tickhouse.session import join_path, run_dir
-from tickhouse.sources.tables import load_table, scan_bytes, spread
+from tickhouse.sources.tables import load_table, read_table
 
 
 def tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic records; a small table is spread over the cores for parsing."""
-    records = load_table(spark, data_dir, "tick_records")
-    return spread(records, stored=scan_bytes(records))
+    """The topic records."""
+    return load_table(spark, data_dir, "tick_records")
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,33 +38,20 @@ def gold_flat(spark: SparkSession, data_dir: str, duration: str = "1 minute") ->
     return metrics.flatten_windows(gold(spark, data_dir, duration))
 
 
-# Above this many stored bytes of topic records, Gold read in several branches is stored once.
-STORE_GOLD_ABOVE = 1 << 30
+def stored_gold(spark: SparkSession, data_dir: str, duration: str = "1 minute") -> DataFrame:
+    """Gold written once to the shared folder, then read as a table.
 
-
-def stored_gold_flat(spark: SparkSession, data_dir: str, duration: str = "1 minute") -> DataFrame:
-    """Flat Gold written once to the shared folder and read back.
-
-    Jobs that read Gold in more than one branch of their plan (a look-back joined to its
-    per-bucket summary, a scalar evaluation time next to the newest windows) would otherwise
-    parse and aggregate the topic once per branch. The stored table also gives each branch
-    column pruning and pushed filters.
+    Jobs that serve requests, or read Gold in more than one branch of their plan, work from the table, with column
+    pruning and pushed filters, and the topic is parsed once.
     """
-    path = join_path(run_dir(spark, "gold"), "flat")
-    gold_flat(spark, data_dir, duration).write.parquet(path)
-    return spark.read.parquet(path)
+    path = join_path(run_dir(spark, "gold"), "windows")
+    gold(spark, data_dir, duration).write.parquet(path)
+    return read_table(spark, path)
 
 
-def shared_gold_flat(spark: SparkSession, data_dir: str, duration: str = "1 minute") -> DataFrame:
-    """Flat Gold for a job that reads it in several branches.
-
-    A large topic is parsed once and Gold stored (:func:`stored_gold_flat`); for a small one,
-    writing and re-reading Gold costs more than deriving it again in each branch.
-    """
-    size = scan_bytes(load_table(spark, data_dir, "tick_records"))
-    if size is not None and size >= STORE_GOLD_ABOVE:
-        return stored_gold_flat(spark, data_dir, duration)
-    return gold_flat(spark, data_dir, duration)
+def stored_gold_flat(spark: SparkSession, data_dir: str, duration: str = "1 minute") -> DataFrame:
+    """The stored Gold table with epoch-second bounds."""
+    return metrics.flatten_windows(stored_gold(spark, data_dir, duration))
 
 
 # Ingestion -------------------------------------------------------------------------------
@@ -143,7 +129,7 @@ def volatility_by_min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with the change from each coin's previous window, and volatility."""
-    return metrics.with_price_change(shared_gold_flat(spark, data_dir))
+    return metrics.with_price_change(stored_gold_flat(spark, data_dir))
 
 
 # Serving ---------------------------------------------------------------------------------
@@ -156,12 +142,12 @@ def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest windows of each coin."""
-    return serving.recent_metrics(gold_flat(spark, data_dir))
+    return serving.recent_metrics(stored_gold_flat(spark, data_dir))
 
 
 def metrics_endpoint(spark: SparkSession, data_dir: str, coin_id: str = "bitcoin") -> DataFrame:
     """The ten newest windows of one coin, newest first."""
-    return serving.metrics_endpoint(gold_flat(spark, data_dir), coin_id)
+    return serving.metrics_endpoint(stored_gold_flat(spark, data_dir), coin_id)
 
 
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,22 +157,24 @@ def candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candles_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles over every window of every coin."""
-    return serving.candles_full_history(shared_gold_flat(spark, data_dir))
+    return serving.candles_full_history(stored_gold_flat(spark, data_dir))
 
 
 def candle_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: the ten newest candles of each coin, in the viewer's zone, with labels."""
-    return serving.candle_chart_series(serving.candles(gold_flat(spark, data_dir)))
+    return serving.candle_chart_series(serving.candles(stored_gold_flat(spark, data_dir)))
 
 
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 Gold rows by window start and coin."""
-    return serving.gold_report(gold(spark, data_dir))
+    return serving.gold_report(stored_gold(spark, data_dir))
 
 
 def silver_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty Silver rows in a repeatable order."""
-    return serving.silver_sample(silver(spark, data_dir))
+    """Twenty rows of a written Silver table, in a repeatable order."""
+    path = join_path(run_dir(spark, "silver"), "ticks")
+    silver(spark, data_dir).write.parquet(path)
+    return serving.silver_sample(read_table(spark, path))
 
 
 # Watchlists and coins --------------------------------------------------------------------
@@ -209,7 +197,7 @@ def filter_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every watchlist, the ten newest windows of each coin it lists."""
     return watchlists.watchlist_recent_metrics(
-        serving.recent_metrics(gold_flat(spark, data_dir)), load_table(spark, data_dir, "watchlists")
+        serving.recent_metrics(stored_gold_flat(spark, data_dir)), load_table(spark, data_dir, "watchlists")
     )
 
 
@@ -218,7 +206,7 @@ def watchlist_recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest windows that ended at most 300 s before the newest window end in Gold."""
-    flat = shared_gold_flat(spark, data_dir)
+    flat = stored_gold_flat(spark, data_dir)
     return alerts.fresh_only(serving.latest_metrics(flat), alerts.greatest_window_end(flat))
 
 
@@ -244,13 +232,13 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts a worker polling every minute would have fired over stored Gold."""
     return alerts.alert_poll_history(
-        shared_gold_flat(spark, data_dir), load_table(spark, data_dir, "watchlists")
+        stored_gold_flat(spark, data_dir), load_table(spark, data_dir, "watchlists")
     )
 
 
 def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watchlist's coins judged at the newest window end in Gold."""
-    flat = shared_gold_flat(spark, data_dir)
+    flat = stored_gold_flat(spark, data_dir)
     return alerts.watchlist_status(
         serving.latest_metrics(flat),
         load_table(spark, data_dir, "watchlists"),
@@ -291,7 +279,7 @@ def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coin and day: one-minute windows with data, their share of the day, longest gap."""
-    return arrivals.gold_coverage(shared_gold_flat(spark, data_dir))
+    return arrivals.gold_coverage(stored_gold_flat(spark, data_dir))
 
 
 # Expected results in DuckDB SQL ----------------------------------------------------------
@@ -358,7 +346,7 @@ GOLD_CTE = f"""{SILVER_FIELDS_CTE},
 gold_us AS (
   SELECT ws_us, coin_id,
     CASE WHEN count(exact) = count(price) AND count(exact) > 0
-         THEN CAST(CAST(sum(exact) AS VARCHAR) AS DOUBLE) / count(exact)
+         THEN greatest(least(CAST(CAST(sum(exact) AS VARCHAR) AS DOUBLE) / count(exact), max(price)), min(price))
          ELSE avg(price) END AS avg_price,
     min(price) AS min_price, max(price) AS max_price
   FROM (SELECT *, ts_us - (((ts_us % 60000000) + 60000000) % 60000000) AS ws_us,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,27 +44,14 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the context's checkpoint folder.
 
-    On a cluster this setting names storage every executor can reach. Where it is unset,
-    as on a single machine or in tests, a fresh local folder is made and registered.
+    It names storage that every executor can reach. Where neither is set, a ``ValueError`` says so.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        try:
-            configured = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            configured = None
-    if configured:
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tickhouse-")
-    try:
-        spark.sparkContext.setCheckpointDir(local)
-        spark.conf.set("spark.checkpoint.dir", local)
-    except Exception:
-        # The folder is still used by this session's jobs; only the setting is not recorded.
-        pass
-    return local
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return configured.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

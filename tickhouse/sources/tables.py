@@ -39,44 +39,6 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def scan_bytes(df: DataFrame) -> int | None:
-    """The size Spark's planner estimates for a table scan, from the file listing it made.
-
-    No second listing and no data read; None when the estimate is unavailable.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-# Inputs up to this many stored bytes may be spread over the cores before parsing.
-SPREAD_AT_MOST = 1 << 30
-
-
-def spread(
-    df: DataFrame, partitions: int | None = None, stored: int | None = None
-) -> DataFrame:
-    """Spread a small scan over the cores when it yields fewer partitions than there are cores.
-
-    A table written as one large row group is read by one task, and per-row work after the
-    scan (parsing JSON) would run on one core. Round-robin repartitioning spreads it;
-    Catalyst prunes the shuffle to the columns read later. Only inputs of at most
-    ``SPREAD_AT_MOST`` stored bytes are spread: for a large input the shuffle would cost
-    more than the parse it parallelises, and its many files already give parallelism.
-    """
-    if stored is not None and stored > SPREAD_AT_MOST:
-        return df
-    spark = df.sparkSession
-    try:
-        target = partitions or spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df if current >= target else df.repartition(target)
-
-
 def read_table(spark: SparkSession, path: str, fmt: TableFormat = PARQUET) -> DataFrame:
     """The committed snapshot of a table, read while writers continue."""
     return spark.read.format(fmt.name).load(path)
