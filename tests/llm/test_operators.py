@@ -58,7 +58,7 @@ def test_quality_counts_match_a_plain_count(docs, texts):
 def test_secrets_are_found_and_masked(spark):
     # Made-up credentials for this test.
     token = "q7Zr2xLw9Kp4Vt8Ny3Bd6Hs1"
-    rows = [(1, f'say é token = "abcdef" and {token}.'), (2, None), (3, "password: abc"), (4, "an ordinary sentence about antidisestablishmentarianism")]
+    rows = [(1, f'say é token = "abcdef" and {token}.'), (2, None), (3, "password: abc"), (4, "an ordinary name: weather_and_the_sea_about_the_weather")]
     docs = spark.createDataFrame([*rows, *((i, "ordinary words about the weather and the sea " * 20) for i in range(5, 60))], "doc_id long, text string")
     model = secrets.train(secrets.labelled_samples(docs))
     found = {r.row.doc_id: [(secrets.KINDS[s.kind], s.value) for s in r.spans] for r in secrets.find_secrets(docs, model).collect()}
