@@ -175,3 +175,12 @@ def test_main_text_leaves_page_furniture_out():
 ])
 def test_empty_tables_give_empty_results(docs, run):
     assert run(docs.limit(0)).count() == 0
+
+
+def test_whole_set_sketches_never_differ_in_more_bits_than_the_sets():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 400, n)).astype(np.uint64) for n in (1, 5, 90, 300, 300)]
+    sketches = neardup.parities(np.concatenate(sets), np.r_[0, np.cumsum([len(s) for s in sets])])
+    for x, a in zip(sets, sketches):
+        for y, b in zip(sets, sketches):
+            assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))

@@ -4,6 +4,9 @@ A document's MinHash values give its band keys. Folded into a bitmap by parity t
 sketch: the number of ones in the exclusive or of two sketches estimates how alike the sets are. Pairs from
 shared bands whose sketches look alike are confirmed on the full shingle sets.
 
+A second odd sketch covers the whole set. Two such sketches never differ in more bits than the sets do in
+shingles, so it rules out pairs below the wanted similarity with certainty, most of all between short texts.
+
 A band shared by n documents is not expanded into all pairs. First every document is paired
 with its neighbours in the band. Documents left outside the band's largest group are paired with
 its best-linked members, and only those still outside with everything else in it.
@@ -23,7 +26,8 @@ from tickhouse.session import run_dir
 
 BANDS = 28
 ROWS = 4
-SKETCH = 4  # 64-bit words in an odd sketch
+SKETCH = 4  # 64-bit words in the odd sketch of a document's MinHash values
+PARITY = 8  # 64-bit words in the odd sketch of its whole set
 NEIGHBOURS = 3
 HUBS = 6
 # Sketches that differ in more bits belong to sets below the wanted similarity: of the 112 values
@@ -68,6 +72,15 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return keys.T, sketch.T
 
 
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Odd sketch of every whole set; the sets must not be empty."""
+    spread = packed.mix(hashes)
+    bit, word = np.uint64(1) << (spread & np.uint64(63)), (spread >> np.uint64(6)) % np.uint64(PARITY)
+    if len(bounds) < 2:
+        return np.zeros((0, PARITY), np.uint64)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), bounds[:-1]) for w in range(PARITY)]).T
+
+
 def _sign(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longs = lambda x: pa.array(list(np.ascontiguousarray(x).view(np.int64)), pa.list_(pa.int64()))
@@ -76,12 +89,14 @@ def _sign(size: int):
                 hashes, bounds = shingle_sets(data, offsets, size)
                 count = np.diff(bounds)
                 full = np.flatnonzero(count)
-                keys, sketch = (np.zeros((len(count), n), np.uint64) for n in (BANDS, SKETCH))
-                keys[full], sketch[full] = signatures(hashes, np.r_[bounds[full], len(hashes)])
+                keys, sketch, parity = (np.zeros((len(count), n), np.uint64) for n in (BANDS, SKETCH, PARITY))
+                filled = np.r_[bounds[full], len(hashes)]
+                keys[full], sketch[full] = signatures(hashes, filled)
+                parity[full] = parities(hashes, filled)
                 sums = [np.diff(np.r_[np.uint64(0), np.cumsum(h)][bounds]).view(np.int64) for h in (hashes, packed.mix(hashes))]
                 yield pa.record_batch(
-                    [part.column("doc_id"), pa.array(count, pa.int64()), *map(pa.array, sums), longs(keys), longs(sketch)],
-                    names=["doc_id", "n_shingles", "a", "b", "keys", "sketch"],
+                    [part.column("doc_id"), pa.array(count, pa.int64()), *map(pa.array, sums), *map(longs, (keys, sketch, parity))],
+                    names=["doc_id", "n_shingles", "a", "b", "keys", "sketch", "parity"],
                 )
 
     return run
@@ -157,7 +172,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b")
 
 
-def _outside_pairs(members: DataFrame, labels: DataFrame, links: DataFrame, most: int | None) -> DataFrame:
+def _bits_apart(column: str, other: str, words: int) -> Column:
+    """How many bits differ between two sketches."""
+    return sum((F.bit_count(F.get(column, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(words)), F.lit(0))
+
+
+def _outside_pairs(members: DataFrame, labels: DataFrame, links: DataFrame, percent: int, most: int | None) -> DataFrame:
     """Pairs of documents outside a band's largest group with the band's other groups.
 
     With ``most``, only that many documents of a band with the most links are offered as partners.
@@ -168,7 +188,7 @@ def _outside_pairs(members: DataFrame, labels: DataFrame, links: DataFrame, most
     groups = named.groupBy("band", "key", "label").count()
     main = groups.groupBy("band", "key").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
     split = named.join(main.where("labels > 1"), ["band", "key"])
-    outside = split.where("label != main").select("band", "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "sketch", "keys")])
+    outside = split.where("label != main").select("band", "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "n_shingles", "sketch", "parity", "keys")])
     once = F.lit(True)
     if most:
         order = Window.partitionBy("band", "key").orderBy(F.desc_nulls_last("degree"), "doc_id")
@@ -176,8 +196,10 @@ def _outside_pairs(members: DataFrame, labels: DataFrame, links: DataFrame, most
     else:
         earlier: Column = F.exists(F.slice(F.zip_with("keys", "x_keys", lambda x, y: x == y), F.lit(1), F.col("band")), lambda same: same)
         once = ((F.col("label") == F.col("main")) | (F.col("label") < F.col("x_label"))) & ~earlier
-    bits = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("x_sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
-    pairs = split.join(outside, ["band", "key"]).where((F.col("label") != F.col("x_label")) & (bits <= MOST_BITS) & once)
+    alike = _bits_apart("sketch", "x_sketch", SKETCH) <= MOST_BITS
+    # Sets that share p % of their union differ in at most (100 - p) / (100 + p) of their added sizes.
+    possible = (100 + percent) * _bits_apart("parity", "x_parity", PARITY) <= (100 - percent) * (F.col("n_shingles") + F.col("x_n_shingles"))
+    pairs = split.join(outside, ["band", "key"]).where((F.col("label") != F.col("x_label")) & alike & possible & once)
     pairs = pairs.select(F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b"))
     return pairs.distinct() if most else pairs
 
@@ -191,11 +213,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     """
     store = _Store(docs)
     rows = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t"))
-    kinds = "doc_id long, n_shingles long, a long, b long, keys array<long>, sketch array<long>"
+    kinds = "doc_id long, n_shingles long, a long, b long, keys array<long>, sketch array<long>, parity array<long>"
     signed = store(rows.mapInArrow(_sign(size), kinds))
     full = signed.where("n_shingles > 0")
     same = ["n_shingles", "a", "b"]
-    heads = full.groupBy(same).agg(F.min("doc_id").alias("head"), F.min_by(F.struct("keys", "sketch"), "doc_id").alias("s"))
+    heads = full.groupBy(same).agg(F.min("doc_id").alias("head"), F.min_by(F.struct("n_shingles", "keys", "sketch", "parity"), "doc_id").alias("s"))
     banded = heads.select(F.col("head").alias("doc_id"), F.posexplode("s.keys").alias("band", "key"))
     shared = banded.groupBy("band", "key").count().where("count > 1").drop("count")
     members = banded.join(shared, ["band", "key"])
@@ -213,7 +235,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     labels = components(links, store)
 
     for most in (HUBS, None):
-        rest = _confirmed(_outside_pairs(members, labels, links, most), sets, percent)
+        rest = _confirmed(_outside_pairs(members, labels, links, percent, most), sets, percent)
         links = store(links.union(rest))
         labels = components(links, store)
 
