@@ -1,5 +1,6 @@
 import datetime as dt
 
+from tickhouse.functions.schemas import SILVER
 from tickhouse.operators import ingest
 from tickhouse.sources.snapshots import snapshot_to_ticks
 from tests.util import T0, at
@@ -106,9 +107,12 @@ def test_split_valid_ticks_partitions_the_input(spark, scratch):
     valid, rejected = ingest.split_valid_ticks(records)
     assert valid.count() + rejected.count() == len(BRONZE_VALUES)
     assert [r.offset for r in valid.collect()] == [0]
-    back = ingest.write_split_ticks(judged, scratch + "/split")
-    assert back.where("valid").count() == 1 and back.where("not valid").count() == 7
-    assert {r.value for r in back.where("not valid").collect()} == set(BRONZE_VALUES[1:])
+    back = ingest.write_split_ticks(records, scratch + "/split")
+    assert sorted(back.collect()) == sorted(judged.collect())
+    silver = spark.read.parquet(scratch + "/split/silver")
+    assert silver.schema == SILVER and [r.coin_id for r in silver.collect()] == ["bitcoin"]
+    rejects = spark.read.parquet(scratch + "/split/quarantine")
+    assert {(r.offset, r.value) for r in rejects.collect()} == set(enumerate(BRONZE_VALUES)) - {(0, BRONZE_VALUES[0])}
 
 
 def test_calendar_fields_are_utc(spark):
@@ -131,11 +135,35 @@ def test_parse_keeps_nan_and_unicode(spark):
     assert row.price != row.price and row.epoch_s == 1.5
 
 
-def test_only_json_text_is_a_coin_id(spark):
+def test_other_json_values_as_coin_id_become_text_but_are_not_valid(spark):
     # made-up messages with ids of other JSON types
-    values = ['{"coin_id": 5}', '{"coin_id": true}', '{"coin_id": {"a": 1}}', '{"coin_id": "5"}', '{"coin_id": null}']
-    records = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
-    assert [r.coin_id for r in ingest.parse_ticks(records).collect()] == [None, None, None, "5", None]
-    body = '[{"id": 7, "current_price": 1}, {"id": "x", "current_price": 2}]'
-    snaps = spark.createDataFrame([(1, at(0), 200, body)], "snapshot_id bigint, fetched_at timestamp, http_status int, body string")
-    assert sorted(map(repr, (r.coin_id for r in snapshot_to_ticks(snaps).collect()))) == ["'x'", "None"]
+    ids = ["5", "true", '{"a":1}', '"5"', "null", '"true"']
+    rows = [(0, i, f'{{"coin_id":{v},"price":1,"timestamp":1}}'.encode()) for i, v in enumerate(ids)]
+    judged = ingest.judge_ticks(spark.createDataFrame(rows, "partition int, offset bigint, value binary")).collect()
+    assert [r.coin_id for r in judged] == ["5", "true", '{"a":1}', "5", None, "true"]
+    assert [r.valid for r in judged] == [False, False, False, True, False, True]
+
+
+def test_text_that_is_not_one_json_object_gives_nulls(spark):
+    # made-up messages, deliberately malformed
+    good = '{"timestamp":1,"coin_id":"a","price":2}'
+    bad = [good + " junk", good + good, good + "," + good, good + "}", good + "]", good.replace('"', "'"), f"[{good}]", "5", "null", good[:-3]]
+    records = spark.createDataFrame([(v.encode(),) for v in [good, f" {good} ", *bad]], "value binary")
+    rows = [tuple(r) for r in ingest.parse_ticks(records).collect()]
+    assert rows == [("a", 2.0, 1.0, None)] * 2 + [(None,) * 4] * len(bad)
+
+
+def test_quoted_nan_and_infinity_are_text(spark):
+    # made-up messages
+    values = ['{"price":"NaN","volume_24h":NaN}', '{"price":"Infinity","timestamp":"-Infinity"}', '{"price":Infinity}']
+    rows = ingest.parse_ticks(spark.createDataFrame([(v.encode(),) for v in values], "value binary")).collect()
+    assert [r.price for r in rows] == [None, None, float("inf")]
+    assert rows[0].volume_24h != rows[0].volume_24h and rows[1].epoch_s is None
+
+
+def test_one_bad_element_leaves_the_rest_of_a_response(spark):
+    # made-up responses
+    bodies = ['[{"id":"x","current_price":2},5,{"id":7,"current_price":true}]', '[{"id":"y"}] junk', "[{'id':'y'}]", '[{"id":"y"}],[1]']
+    rows = [(i, at(0), 200, b) for i, b in enumerate(bodies)]
+    snaps = spark.createDataFrame(rows, "snapshot_id bigint, fetched_at timestamp, http_status int, body string")
+    assert [(r.snapshot_id, r.coin_id, r.price) for r in snapshot_to_ticks(snaps).collect()] == [(0, "x", 2.0), (0, None, None), (0, None, None)]

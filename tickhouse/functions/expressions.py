@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+# Reader options that keep to the JSON standard's double quotes.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -110,6 +113,18 @@ def json_text(v: ColumnLike) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
+def json_number(v: ColumnLike) -> Column:
+    """A parsed JSON value (variant) as a double when it is a JSON number; null for any other type."""
+    v = _col(v)
+    return F.when(~F.schema_of_variant(v).isin("STRING", "BOOLEAN"), F.try_variant_get(v, "$", "double"))
+
+
+def is_json_string(text: ColumnLike, field: str) -> Column:
+    """Whether ``field`` of a JSON object's text is a string. Parses the text: use it behind a rarer condition."""
+    value = F.from_json(_col(text), f"`{field}` variant")[field]
+    return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
+
+
 def capitalize(c: ColumnLike) -> Column:
     """Python's ``str.capitalize``: first character upper-cased, the rest lower-cased."""
     c = _col(c)

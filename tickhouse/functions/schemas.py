@@ -15,15 +15,8 @@ TICK_PAYLOAD = T.StructType(
     ]
 )
 
-# The payload as parsed: coin_id is read as a variant so that only JSON text is kept as the id.
-TICK_PAYLOAD_PARSED = T.StructType(
-    [
-        T.StructField("timestamp", T.DoubleType()),
-        T.StructField("coin_id", T.VariantType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("volume_24h", T.DoubleType()),
-    ]
-)
+# The payload as parsed, beside the marker that ends a whole message.
+TICK_PAYLOAD_FRAMED = T.StructType(TICK_PAYLOAD.fields + [T.StructField("_end", T.BooleanType())])
 
 # A topic message as a broker source delivers it.
 TOPIC_RECORD = T.StructType(
@@ -38,11 +31,6 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
-# The key and value columns a message sink accepts.
-TOPIC_MESSAGE = T.StructType(
-    [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]
-)
-
 BRONZE = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -76,32 +64,6 @@ GOLD = T.StructType(
     ]
 )
 
-# One element of a market-data response body.
-SNAPSHOT_COIN = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("current_price", T.DoubleType()),
-        T.StructField("total_volume", T.DoubleType()),
-    ]
-)
-
-# Snapshot elements as parsed: the id is read as a variant so that only JSON text is kept.
-SNAPSHOT_COIN_PARSED = T.StructType(
-    [T.StructField("id", T.VariantType())] + SNAPSHOT_COIN.fields[1:]
-)
-
-SNAPSHOT_COIN_WIDE = T.StructType(
-    SNAPSHOT_COIN.fields
-    + [
-        T.StructField("market_cap", T.DoubleType()),
-        T.StructField("price_change_percentage_24h", T.DoubleType()),
-    ]
-)
-
-SNAPSHOT_COIN_WIDE_PARSED = T.StructType(
-    [T.StructField("id", T.VariantType())] + SNAPSHOT_COIN_WIDE.fields[1:]
-)
-
 # A landed response of the market-data poller.
 SNAPSHOT = T.StructType(
     [

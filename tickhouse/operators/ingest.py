@@ -11,9 +11,13 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickhouse.functions.expressions import event_time, json_text, utc_day_number, utc_hour
-from tickhouse.functions.schemas import TICK_PAYLOAD, TICK_PAYLOAD_PARSED
+from tickhouse.functions.expressions import STRICT_JSON, event_time, is_json_string, utc_day_number, utc_hour
+from tickhouse.functions.schemas import TICK_PAYLOAD, TICK_PAYLOAD_FRAMED
+
+# How the text of a JSON value other than a string can begin.
+NOT_A_STRING = r"^([-0-9\[{]|(true|false|NaN|\+?Infinity)$)"
 
 SILVER_COLUMNS = ("coin_id", "price", "volume_24h", "api_timestamp", "ingestion_timestamp")
 
@@ -39,37 +43,46 @@ def to_bronze(records: DataFrame, ingested_at: _dt.datetime | Column | None = No
     )
 
 
-def tick_struct(value: Column | str = "value") -> Column:
-    """The tick payload parsed from JSON text in permissive mode, ``coin_id`` as a variant.
-
-    A field of the wrong type (a quoted number, text for a number) is null while the other
-    fields keep their values; malformed text, an empty text or a top-level array gives
-    null in every field. Integers widen to doubles and a bare ``NaN`` stays NaN.
-    """
-    text = F.col(value) if isinstance(value, str) else value
-    return F.from_json(text.cast("string"), TICK_PAYLOAD_PARSED)
-
-
 def _parsed(messages: DataFrame, value: str, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` plus the four payload fields, from one parse per message.
 
+    Spark's JSON reader stops at the end of the first value, so text behind it would go unseen. The
+    message is therefore read as the first element of an array that a marker closes, and counts only
+    when the array holds exactly these two.
+
     The parse is the generator of an ``inline`` over a one-element array, so it runs once
     per message (not once per field read), and filters on parsed fields stay above it
     instead of being pushed down to where the messages are read. A message that does not
-    parse gives one row of nulls, never none. ``coin_id`` keeps only JSON text (case,
-    spaces and Unicode as sent); a number or other type there gives null.
+    parse gives one row of nulls, never none.
     """
     clash = set(keep) & set(TICK_PAYLOAD.fieldNames())
     if clash:
         raise ValueError(f"columns {sorted(clash)} clash with the payload's field names")
-    parsed = messages.select(*[F.col(c) for c in keep], F.inline(F.array(tick_struct(value))))
+    text = F.col(value).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
+    ticks = F.from_json(framed, T.ArrayType(TICK_PAYLOAD_FRAMED), STRICT_JSON)
+    parsed = messages.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(ticks.alias("_ticks")))))
+    whole = (F.size("_ticks") == 2) & F.get("_ticks", F.lit(1))["_end"]
+    tick = F.when(whole, F.get("_ticks", F.lit(0)))
+
+    def number(field: str) -> Column:
+        # The reader also takes NaN and infinities in quotes, which are text.
+        x = tick[field]
+        return F.when(F.isnan(x - x) & is_json_string("_text", field), F.lit(None)).otherwise(x).alias(field)
+
     return parsed.select(
-        *keep, "timestamp", json_text("coin_id").alias("coin_id"), "price", "volume_24h"
+        *keep, number("timestamp"), tick["coin_id"].alias("coin_id"), number("price"), number("volume_24h")
     )
 
 
 def parse_ticks(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The ``keep`` columns plus ``coin_id``, ``price``, ``epoch_s`` and ``volume_24h`` of each message."""
+    """The ``keep`` columns plus ``coin_id``, ``price``, ``epoch_s`` and ``volume_24h`` of each message.
+
+    The message must be one well-formed JSON object; any other text gives null in all four. A number
+    field of another type (a quoted number) is null while the others keep their values; integers
+    widen to doubles and a bare ``NaN`` stays NaN. ``coin_id`` keeps text as sent, and any other JSON
+    value there becomes its JSON text.
+    """
     return _parsed(messages, value, keep).select(
         *keep, "coin_id", "price", F.col("timestamp").alias("epoch_s"), "volume_24h"
     )
@@ -112,7 +125,7 @@ def dedupe_ticks(silver: DataFrame) -> DataFrame:
 def judge_ticks(records: DataFrame) -> DataFrame:
     """Each message with its text, its Silver fields and ``valid``.
 
-    A message is valid when it parses as a JSON object with a coin id, an event time and
+    A message is valid when it parses as a JSON object with a text as coin id, an event time and
     a price that is a number other than NaN; ``volume_24h`` may be missing.
     """
     staged = records.select("partition", "offset", F.col("value").cast("string").alias("value"))
@@ -128,6 +141,7 @@ def judge_ticks(records: DataFrame) -> DataFrame:
     )
     valid = (
         F.col("coin_id").isNotNull()
+        & (~F.col("coin_id").rlike(NOT_A_STRING) | is_json_string("value", "coin_id"))
         & F.col("api_timestamp").isNotNull()
         & F.col("price").isNotNull()
         & ~F.isnan("price")
@@ -150,15 +164,21 @@ def split_valid_ticks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where("valid"), judged.where(~F.col("valid"))
 
 
-def write_split_ticks(judged: DataFrame, path: str) -> DataFrame:
-    """Write judged messages once, as ``valid=true`` ticks and ``valid=false`` quarantine.
+def write_split_ticks(
+    records: DataFrame, path: str, ingested_at: _dt.datetime | Column | None = None
+) -> DataFrame:
+    """Write valid messages as a Silver table and rejected ones, with their raw text, as a quarantine table.
 
-    Returns the table read back; its two partitions are the Silver and quarantine tables.
+    The tables are ``<path>/silver`` and ``<path>/quarantine``. Both are filled from
+    ``<path>/judged``, which holds every message with its verdict, so that messages are parsed once;
+    returns that table.
     """
-    judged.write.mode("errorifexists").partitionBy("valid").parquet(path)
-    spark = judged.sparkSession
-    back = spark.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
-    return back.select(*judged.columns)
+    judge_ticks(records).write.parquet(f"{path}/judged")
+    judged = records.sparkSession.read.parquet(f"{path}/judged")
+    silver = judged.where("valid").withColumn("ingestion_timestamp", _instant(ingested_at))
+    silver.select(*SILVER_COLUMNS).write.parquet(f"{path}/silver")
+    judged.where("not valid").select("partition", "offset", "value").write.parquet(f"{path}/quarantine")
+    return judged
 
 
 def with_calendar(silver: DataFrame) -> DataFrame:

@@ -80,11 +80,9 @@ def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message judged valid or rejected, with its raw text.
 
-    The judged messages are written once to a new table whose ``valid=true`` part holds
-    the valid ticks and whose ``valid=false`` part is the quarantine; returns the table.
+    Valid messages also become a new Silver table, and rejected ones a quarantine table.
     """
-    path = join_path(run_dir(spark, "split_valid_ticks"), "ticks")
-    return ingest.write_split_ticks(ingest.judge_ticks(tick_records(spark, data_dir)), path)
+    return ingest.write_split_ticks(tick_records(spark, data_dir), run_dir(spark, "split_valid_ticks"))
 
 
 def with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +319,8 @@ def utc_timestamp_sql(us: str) -> str:
 PARSED_MESSAGES_CTE = f"""
 parsed_messages AS (
   SELECT "partition", "offset", v,
-    CASE WHEN json_type(j, '$.coin_id') = 'VARCHAR' THEN json_extract_string(j, '$.coin_id') END AS coin_id,
+    json_extract_string(j, '$.coin_id') AS coin_id,
+    json_type(j, '$.coin_id') = 'VARCHAR' AS coin_is_text,
     {_num('price')} AS price,
     {_num('timestamp')} AS epoch_s,
     {_num('volume_24h')} AS volume_24h
@@ -335,7 +334,7 @@ parsed_messages AS (
 # Silver fields with the event time in microseconds (truncated), null when not a time.
 SILVER_FIELDS_CTE = f"""{PARSED_MESSAGES_CTE},
 silver_fields AS (
-  SELECT "partition", "offset", v, coin_id, price, volume_24h, epoch_s,
+  SELECT "partition", "offset", v, coin_id, coin_is_text, price, volume_24h, epoch_s,
     CASE WHEN epoch_s IS NULL OR isnan(epoch_s) OR isinf(epoch_s) OR abs(epoch_s) > 9.2e12 THEN NULL
          ELSE CAST(trunc(epoch_s * 1000000) AS BIGINT) END AS ts_us
   FROM parsed_messages
@@ -565,7 +564,7 @@ FROM silver"""
 
 SPLIT_VALID_TICKS_SQL = f"""WITH {SILVER_FIELDS_CTE}
 SELECT "partition", "offset", v AS value,
-  coalesce(coin_id IS NOT NULL AND ts_us IS NOT NULL AND price IS NOT NULL AND NOT isnan(price), false) AS valid,
+  coalesce(coin_is_text AND ts_us IS NOT NULL AND price IS NOT NULL AND NOT isnan(price), false) AS valid,
   coin_id, price, volume_24h,
   CASE WHEN ts_us IS NOT NULL THEN {utc_timestamp_sql('ts_us')} END AS api_timestamp
 FROM silver_fields"""

@@ -2,62 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickhouse.functions.expressions import epoch_seconds, json_text
-from tickhouse.functions.schemas import SNAPSHOT_COIN_PARSED, SNAPSHOT_COIN_WIDE_PARSED
+from tickhouse.functions.expressions import STRICT_JSON, epoch_seconds, json_number, json_text
 
 TICK_COLUMNS = ("snapshot_id", "fetched_at", "coin_id", "price", "volume_24h", "timestamp")
 EXTRA_FIELDS = ("market_cap", "price_change_percentage_24h")
 
 
 def snapshot_to_ticks(snapshots: DataFrame, extra_fields: bool = False) -> DataFrame:
-    """One tick per coin object of each successful response, stamped with the fetch time.
-
-    Only status 200 with a body that is a well-formed JSON array gives rows; a failed
-    request, an error object, an empty array or a truncated body gives none. A field of
-    the wrong type (a quoted number) is null in that tick only. Copies of one response
-    (equal ``snapshot_id``) count once. The coin id is kept only when it is JSON text. The body is parsed and exploded where it is read,
-    and copies are removed afterwards on the small tick rows, so the large bodies are
-    never shuffled. ``extra_fields`` adds market cap and 24-hour price change.
-    """
-    element = SNAPSHOT_COIN_WIDE_PARSED if extra_fields else SNAPSHOT_COIN_PARSED
-    is_array = F.col("body").rlike(r"^\s*\[")
-    ok = (F.col("http_status") == 200) & F.col("body").isNotNull() & is_array
-    coins = F.from_json(F.col("body"), T.ArrayType(element))
-    exploded = snapshots.where(ok).select(
-        "snapshot_id", "fetched_at", F.posexplode(coins).alias("pos", "coin")
-    )
-    unique = exploded.dropDuplicates(["snapshot_id", "pos"])
-    extra = [F.col(f"coin.{f}").alias(f) for f in EXTRA_FIELDS] if extra_fields else []
-    return unique.select(
-        "snapshot_id",
-        "fetched_at",
-        json_text(F.col("coin.id")).alias("coin_id"),
-        F.col("coin.current_price").alias("price"),
-        F.col("coin.total_volume").alias("volume_24h"),
-        epoch_seconds("fetched_at").alias("timestamp"),
-        *extra,
-    )
-
+    """One tick per element of each successful response, stamped with the fetch time.
 
-def snapshot_to_ticks_stream(snapshots: DataFrame) -> DataFrame:
-    """The streaming form: copies of a response are dropped across micro-batches by a state store.
+    Only status 200 with a body that is one well-formed JSON array gives rows; a failed
+    request, an error object, an empty array, a truncated body or text behind the array gives none.
+    A field that is missing or of the wrong type (a quoted number) is null in that tick only, and an
+    element that is no object gives a tick of nulls. Rows with equal ``snapshot_id`` are one response
+    and count once. ``extra_fields`` adds market cap and 24-hour price change.
 
-    The state holds one id per response seen; use the RocksDB state store for long runs.
+    Each body is reduced to its few fields where it is read, so the large texts are never
+    shuffled to remove copies. On a stream, copies are dropped across micro-batches by a state store
+    that holds one id per response seen; use the RocksDB state store for long runs.
     """
-    is_array = F.col("body").rlike(r"^\s*\[")
-    ok = (F.col("http_status") == 200) & F.col("body").isNotNull() & is_array
-    first = snapshots.where(ok).dropDuplicates(["snapshot_id"])
-    coins = F.from_json(F.col("body"), T.ArrayType(SNAPSHOT_COIN_PARSED))
-    exploded = first.select("snapshot_id", "fetched_at", F.explode(coins).alias("coin"))
-    return exploded.select(
-        "snapshot_id",
-        "fetched_at",
-        json_text(F.col("coin.id")).alias("coin_id"),
-        F.col("coin.current_price").alias("price"),
-        F.col("coin.total_volume").alias("volume_24h"),
-        epoch_seconds("fetched_at").alias("timestamp"),
+    fields = {"price": "current_price", "volume_24h": "total_volume"} | ({f: f for f in EXTRA_FIELDS} if extra_fields else {})
+
+    def tick(element: Column) -> Column:
+        value = lambda name: F.try_variant_get(element, f"$.{name}", "variant")
+        return F.struct(json_text(value("id")).alias("coin_id"), *[json_number(value(f)).alias(n) for n, f in fields.items()])
+
+    # The reader stops at the end of the first value, so a marker behind the body shows that it is whole.
+    framed = F.concat(F.lit("["), "body", F.lit(',["end"]]'))
+    parts = F.from_json(framed, "array<array<variant>>", STRICT_JSON)
+    landed = snapshots.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    bodies = landed.select("snapshot_id", "fetched_at", F.inline(F.array(F.struct(parts.alias("parts")))))
+    whole = bodies.where((F.size("parts") == 2) & (F.size(F.get("parts", F.lit(0))) > 0))
+    small = whole.select("snapshot_id", "fetched_at", F.transform(F.get("parts", F.lit(0)), tick).alias("ticks"))
+    ticks = small.dropDuplicates(["snapshot_id"]).select("snapshot_id", "fetched_at", F.inline("ticks"))
+    return ticks.select(
+        "snapshot_id", "fetched_at", "coin_id", "price", "volume_24h", epoch_seconds("fetched_at").alias("timestamp"),
+        *(EXTRA_FIELDS if extra_fields else ()),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,18 +87,20 @@ def _file_schema(spark: SparkSession, topic: Topic):
 def tick_messages(ticks: DataFrame) -> DataFrame:
     """Ticks encoded as topic messages: no key, and a UTF-8 JSON value with four fields.
 
-    Nulls are written as JSON null rather than left out.
+    Nulls are written as JSON null rather than left out, and NaN and infinities as bare words, so
+    that every number field holds a number.
     """
-    payload = F.struct(
-        F.col("timestamp").cast("double").alias("timestamp"),
-        F.col("coin_id").cast("string").alias("coin_id"),
-        F.col("price").cast("double").alias("price"),
-        F.col("volume_24h").cast("double").alias("volume_24h"),
-    )
-    return ticks.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+
+    def number(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("double").cast("string"), F.lit("null"))
+
+    # to_json writes the text's quotes and escapes; its array brackets are cut off.
+    coin = F.coalesce(F.regexp_extract(F.to_json(F.array(F.col("coin_id").cast("string"))), r"(?s)^\[(.*)\]$", 1), F.lit("null"))
+    value = F.concat(
+        F.lit('{"timestamp":'), number("timestamp"), F.lit(',"coin_id":'), coin,
+        F.lit(',"price":'), number("price"), F.lit(',"volume_24h":'), number("volume_24h"), F.lit("}"),
     )
+    return ticks.select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
 def publish_messages(messages: DataFrame, topic: Topic) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickhouse.functions.schemas import SNAPSHOT
-from tickhouse.sources.snapshots import snapshot_to_ticks_stream
+from tickhouse.sources.snapshots import snapshot_to_ticks
 from tickhouse.sources.tables import read_table_stream
 from tickhouse.sources.topic import Topic, publish_stream, tick_messages
 
@@ -28,5 +28,5 @@ def snapshot_publisher(
     landed = read_table_stream(
         spark, landed_path, SNAPSHOT, max_files_per_trigger=max_files_per_trigger, path_glob=glob
     )
-    messages = tick_messages(snapshot_to_ticks_stream(landed))
+    messages = tick_messages(snapshot_to_ticks(landed))
     return publish_stream(messages, topic, checkpoint, trigger)
