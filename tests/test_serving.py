@@ -3,9 +3,11 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickhouse.functions.schemas import SILVER
 from tickhouse.operators import serving
 from tickhouse.operators.series import with_neighbour
-from tests.util import T0, gold_rows
+from tickhouse.plans import queries
+from tests.util import T0, gold_rows, silver_rows
 
 BITCOIN = [("bitcoin", 0, 60, 101.0, 100.0, 102.0), ("bitcoin", 60, 120, 104.0, 104.0, 104.0),
            ("bitcoin", 180, 240, 90.0, 90.0, 90.0)]
@@ -62,6 +64,13 @@ def test_gold_report_and_silver_sample_orders(spark):
     assert [r.coin_id for r in rows] == [None, "bitcoin"]
 
 
+def test_silver_sample_is_ordered_with_nulls_last_and_reports_silvers_schema(spark, data_root):
+    rows = silver_rows(spark, [("b", 1.0, None), ("b", 1.0, 5), ("a", None, 5), ("a", 2.0, 5), (None, 1.0, 5), ("z", 9.0, 1)])
+    got = [(r.coin_id, r.price) for r in serving.silver_sample(rows, 5).collect()]
+    assert got == [("z", 9.0), ("a", 2.0), ("a", None), ("b", 1.0), (None, 1.0)]
+    assert queries.silver_sample(spark, f"{data_root}/sf0.001").schema == SILVER
+
+
 def test_neighbour_matches_plain_window_functions(spark):
     rng = random.Random(11)
     rows = []

@@ -66,9 +66,11 @@ def _parsed(messages: DataFrame, value: str, keep: tuple[str, ...]) -> DataFrame
     tick = F.when(whole, F.get("_ticks", F.lit(0)))
 
     def number(field: str) -> Column:
-        # The reader also takes NaN and infinities in quotes, which are text.
+        # The reader also takes NaN and infinities in quotes, which are text. Only for such values is the
+        # message's text searched for the quotes.
         x = tick[field]
-        return F.when(F.isnan(x - x) & is_json_string("_text", field), F.lit(None)).otherwise(x).alias(field)
+        quoted = F.col("_text").rlike(rf'"{field}"\s*:\s*"')
+        return F.when(F.isnan(x - x) & quoted, F.lit(None)).otherwise(x).alias(field)
 
     return parsed.select(
         *keep, number("timestamp"), tick["coin_id"].alias("coin_id"), number("price"), number("volume_24h")
