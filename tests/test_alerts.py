@@ -122,3 +122,13 @@ def test_feed_labels(spark):
     assert (got["c"].vol_label, got["c"].avg_label, got["c"].max_label) == ("0.5% Vol", "$0.0801", "$0.0802")
     assert (got["d"].vol_label, got["d"].max_label) == (None, None)
     assert got["a"].time_label == "21:01:00"
+
+
+def test_backtest_of_every_watchlist_holds_the_default_ones_rows(spark):
+    gold = gold_rows(spark, [("bitcoin", 0, 60, 100.0, 99.0, 101.0), ("tron", 0, 60, 1.0, 1.0, 1.0), ("cardano", 0, 60, 2.0, 1.0, 3.0)])
+    lists = spark.createDataFrame(
+        [(1, "bitcoin"), (1, "bitcoin"), (1, "tron"), (2, "bitcoin"), (2, "cardano"), (3, " cardano")], "watchlist_id long, coin_id string"
+    )
+    rows = alerts.watchlist_alert_backtest(gold, lists).collect()
+    assert sorted((r.watchlist_id, r.coin_id) for r in rows) == [(1, "bitcoin"), (2, "bitcoin"), (2, "cardano")]
+    assert [tuple(r[1:]) for r in rows if r.watchlist_id == 1] == [tuple(r) for r in alerts.alert_backtest(gold, lists).collect()]

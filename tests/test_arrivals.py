@@ -54,3 +54,14 @@ def test_gold_coverage_counts_windows_and_the_longest_gap(spark):
     assert got[("a", second)].max_gap_s == day + 120 - 660
     assert got[("a", first)].covered_share == 3 / 1440
     assert got[("b", first)].max_gap_s is None
+
+
+def test_lag_percentiles_are_lags_that_occur(spark):
+    rows = [(tick("a", i), i + (i + 1) / 4) for i in range(20)] + [(tick("a", 3600), 3599.5), ("{}", 5)]
+    rows += [(f'{{"timestamp": {T0 + 1}}}', 2)] * 3  # made-up messages without a coin
+    got = {(r.coin_id, r.hour.hour): r[2:] for r in arrivals.ingest_lag_metrics(_records(spark, rows)).collect()}
+    assert got == {
+        ("a", 0): (20, 0.25, 2.5, 4.75, 5.0, 5.0),
+        ("a", 1): (1, -0.5, -0.5, -0.5, -0.5, -0.5),
+        (None, 0): (3, 1.0, 1.0, 1.0, 1.0, 1.0),
+    }

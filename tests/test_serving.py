@@ -88,3 +88,11 @@ def test_neighbour_matches_plain_window_functions(spark):
 
     assert rows(got.select("k", "t", "pv", "has_previous")) == rows(want)
     assert rows(nxt.select("k", "t", "nv", "nt")) == rows(want_n)
+
+
+def test_daily_candles_open_at_their_own_first_window(spark):
+    day = 86400
+    rows = [("a", 0, 60, None, None, None), ("a", 60, 120, 5.0, 4.0, 6.0), ("a", 120, 180, 7.0, 3.0, 8.0),
+            ("a", day, day + 60, 9.0, 9.0, 9.0), ("b", 0, 60, None, None, None), (None, 0, 60, 1.0, 1.0, 1.0)]
+    got = {(r.coin_id, r.day.day): tuple(r[2:]) for r in serving.daily_candles(gold_rows(spark, rows)).collect()}
+    assert got == {("a", 1): (5.0, 8.0, 3.0, 7.0), ("a", 2): (9.0, 9.0, 9.0, 9.0), ("b", 1): (None,) * 4}

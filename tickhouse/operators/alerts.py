@@ -146,6 +146,17 @@ def alert_backtest(
     return alert_messages(judged).select(*ALERT_COLUMNS)
 
 
+def watchlist_alert_backtest(
+    metrics: DataFrame, watchlists: DataFrame, threshold: float = WORKER_THRESHOLD
+) -> DataFrame:
+    """The alerts of :func:`alert_backtest` for every watchlist, each window under each list with its coin.
+
+    Windows are judged and worded once, before they meet the watchlists.
+    """
+    fired = alert_messages(volatile_only(with_volatility(metrics), threshold))
+    return watchlist_pairs(watchlists).join(fired, "coin_id").select("watchlist_id", *ALERT_COLUMNS)
+
+
 def alert_poll_history(
     metrics: DataFrame,
     watchlists: DataFrame,

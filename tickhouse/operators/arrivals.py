@@ -6,11 +6,11 @@ The reports aggregate per coin and UTC day, with partial aggregation before the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickhouse.functions.expressions import utc_day_number
-from tickhouse.operators.ingest import parse_ticks
+from tickhouse.operators.ingest import event_time, parse_ticks
 from tickhouse.operators.series import with_neighbour
 
 REPORT_KEYS = ("coin_id", "day")
@@ -63,6 +63,37 @@ def late_tick_report(records: DataFrame, window_s: int = 60, delay_s: float = 30
     )
 
 
+def ingest_lag_metrics(records: DataFrame) -> DataFrame:
+    """Per coin and UTC hour of event time: messages and the spread of their lag to the broker.
+
+    The lag is negative where the producer's clock runs ahead. A percentile is the smallest lag
+    that at least that share of the messages does not exceed. Equal lags are counted before they
+    are ranked, and shares are compared in whole numbers.
+    """
+    staged = records.select(F.col("timestamp").alias("broker_time"), "value")
+    ticks = parse_ticks(staged, keep=("broker_time",)).withColumn("event_us", F.unix_micros(event_time("epoch_s")))
+    hour_us = 3_600_000_000
+    lags = (
+        ticks.where(F.col("event_us").isNotNull())
+        .groupBy(
+            "coin_id",
+            F.timestamp_micros(F.col("event_us") - F.pmod("event_us", F.lit(hour_us))).alias("hour"),
+            (F.unix_micros("broker_time") - F.col("event_us")).alias("lag_us"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    group = Window.partitionBy("coin_id", "hour")
+    ranked = lags.withColumn("total", F.sum("n").over(group)).withColumn("below", F.sum("n").over(group.orderBy("lag_us")))
+    seconds = lambda us: us / F.lit(1e6)
+    reached = lambda p: F.min(F.when(100 * F.col("below") >= p * F.col("total"), F.col("lag_us")))
+    return ranked.groupBy("coin_id", "hour").agg(
+        F.sum("n").alias("ticks"),
+        seconds(F.min("lag_us")).alias("min_lag_s"),
+        *[seconds(reached(p)).alias(f"p{p}_lag_s") for p in (50, 95, 99)],
+        seconds(F.max("lag_us")).alias("max_lag_s"),
+    )
+
+
 def duplicate_message_report(records: DataFrame) -> DataFrame:
     """Per coin and UTC day: distinct messages, extra copies, and the longest gap between copies.
 

@@ -158,6 +158,11 @@ def candles_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.candles_full_history(stored_gold_flat(spark, data_dir))
 
 
+def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One candle per coin and UTC day, for long-range charts."""
+    return serving.daily_candles(stored_gold_flat(spark, data_dir))
+
+
 def candle_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: the ten newest candles of each coin, in the viewer's zone, with labels."""
     return serving.candle_chart_series(serving.candles(stored_gold_flat(spark, data_dir)))
@@ -227,6 +232,13 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_backtest(gold_flat(spark, data_dir), load_table(spark, data_dir, "watchlists"))
 
 
+def watchlist_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every volatile window of every watchlist's coins over all history, with its message."""
+    return alerts.watchlist_alert_backtest(
+        gold_flat(spark, data_dir), load_table(spark, data_dir, "watchlists")
+    )
+
+
 def alert_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts a worker polling every minute would have fired over stored Gold."""
     return alerts.alert_poll_history(
@@ -270,6 +282,11 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.late_tick_report(tick_records(spark, data_dir))
 
 
+def ingest_lag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and hour: how long ticks took to reach the broker, to choose the watermark delay."""
+    return arrivals.ingest_lag_metrics(tick_records(spark, data_dir))
+
+
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coin and day: messages repeated by producer retries, and the gap between copies."""
     return arrivals.duplicate_message_report(tick_records(spark, data_dir))
@@ -458,6 +475,24 @@ SELECT window_start, window_end, coin_id, avg_price, min_price, max_price, volat
        {message_sql()} AS content
 FROM watched WHERE NOT isnan(volatility) AND abs(volatility) > 0.02"""
 
+WATCHLIST_ALERT_BACKTEST_SQL = f"""WITH {GOLD_CTE}
+SELECT watchlist_id, window_start, window_end, coin_id, avg_price, min_price, max_price, volatility,
+       {message_sql()} AS content
+FROM gold_vol JOIN (SELECT DISTINCT watchlist_id, coin_id FROM watchlists) USING (coin_id)
+WHERE NOT isnan(volatility) AND abs(volatility) > 0.02"""
+
+DAILY_CANDLES_SQL = f"""WITH {GOLD_CTE},
+days AS (
+  SELECT *, CAST(DATE '1970-01-01' + CAST(floor(window_start / 86400) AS INTEGER) AS DATE) AS day
+  FROM gold_flat WHERE coin_id IS NOT NULL
+)
+SELECT coin_id, day,
+       first(avg_price ORDER BY window_start) FILTER (WHERE avg_price IS NOT NULL) AS open,
+       max(max_price) FILTER (WHERE avg_price IS NOT NULL) AS high,
+       min(min_price) FILTER (WHERE avg_price IS NOT NULL) AS low,
+       last(avg_price ORDER BY window_start) FILTER (WHERE avg_price IS NOT NULL) AS close
+FROM days GROUP BY coin_id, day"""
+
 # Brute force: every poll instant of the span, each coin's newest visible window found by an
 # as-of join, then the freshness and threshold tests.
 ALERT_POLL_HISTORY_SQL = f"""WITH {GOLD_CTE},
@@ -647,6 +682,19 @@ SELECT coin_id, CAST(DATE '1970-01-01' + day_number AS DATE) AS day, count(*) AS
        max(broker_us - ts_us) / 1e6 AS max_lag_s
 FROM arrivals GROUP BY coin_id, day_number"""
 
+INGEST_LAG_METRICS_SQL = f"""WITH {SILVER_FIELDS_CTE},
+lags AS (
+  SELECT s.coin_id, s.ts_us - (((s.ts_us % 3600000000) + 3600000000) % 3600000000) AS hour_us,
+         epoch_us(m.timestamp) - s.ts_us AS lag_us
+  FROM silver_fields s JOIN tick_records m ON s."partition" = m."partition" AND s."offset" = m."offset"
+  WHERE s.ts_us IS NOT NULL
+),
+sorted AS (SELECT coin_id, hour_us, list_sort(list(lag_us)) AS l FROM lags GROUP BY coin_id, hour_us)
+SELECT coin_id, {utc_timestamp_sql("hour_us")} AS hour, len(l) AS ticks, l[1] / 1e6 AS min_lag_s,
+       l[(len(l) * 50 + 99) // 100] / 1e6 AS p50_lag_s, l[(len(l) * 95 + 99) // 100] / 1e6 AS p95_lag_s,
+       l[(len(l) * 99 + 99) // 100] / 1e6 AS p99_lag_s, l[-1] / 1e6 AS max_lag_s
+FROM sorted"""
+
 DUPLICATE_MESSAGE_REPORT_SQL = f"""WITH {ARRIVALS_CTE},
 copies AS (
   SELECT digest, coin_id, epoch_s, any_value(day_number) AS day_number, count(*) AS copies,
