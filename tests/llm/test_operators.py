@@ -139,11 +139,14 @@ def test_language_scores_equal_a_plain_sum(docs, texts):
     all_words = {i: words(t) for i, t in texts.items()}
     one = collections.Counter(w for x in all_words.values() for w in x)
     two = collections.Counter(p for x in all_words.values() for p in zip(x, x[1:]))
+    three = collections.Counter(p for x in all_words.values() for p in zip(x, x[1:], x[2:]))
     total = sum(one.values())
     for r in ngrams.score(docs).collect():
         w = all_words[r.doc_id]
         back = lambda a, b: 0.4 * one[b] / total if two[a, b] < 2 else two[a, b] / one[a]
-        want = sum(math.log(back(*p)) for p in zip(w, w[1:])) + (math.log(one[w[0]] / total) if w else 0)
+        longer = lambda a, b, c: 0.4 * back(b, c) if three[a, b, c] < 2 else three[a, b, c] / two[a, b]
+        want = sum(math.log(longer(*p)) for p in zip(w, w[1:], w[2:])) + sum(math.log(back(*p)) for p in zip(w[:2], w[1:2]))
+        want += math.log(one[w[0]] / total) if w else 0
         assert math.isclose(r.log_score, want, abs_tol=1e-9) and (r.mean_score is None) == (not w)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickhouse.llm import packed
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 LEAST = 2  # an n-gram counted less often is treated as unseen; single words always count
 GROUP = 16 << 20  # characters of text in a group
@@ -49,6 +49,15 @@ def _distinct(grams: list[np.ndarray], blocks: int) -> tuple[np.ndarray, np.ndar
     return distinct, counts, np.r_[0, np.searchsorted(distinct, np.array(limits, np.uint64)), len(distinct)].astype(int)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as bytes, all lowest bytes first, so that the zeros of small ones compress away."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).reshape(-1).view(kind)
+
+
 def score(docs: DataFrame, order: int = ORDER, least: int = LEAST, backoff: float = BACKOFF, text: str = "text") -> DataFrame:
     """(doc_id, n_words, log_score, mean_score) of every document.
 
@@ -64,25 +73,25 @@ def score(docs: DataFrame, order: int = ORDER, least: int = LEAST, backoff: floa
 
     def listed(table: pa.Table) -> pa.Table:
         distinct, counts, cuts = _distinct(_grams(table, order)[1], blocks)
-        parts = [(distinct[a:b].tobytes(), counts[a:b].astype(np.int64).tobytes()) for a, b in zip(cuts, cuts[1:])]
+        parts = [(_pack(np.diff(distinct[a:b], prepend=np.uint64(0))), _pack(counts[a:b].astype(np.int64))) for a, b in zip(cuts, cuts[1:])]
         group = pa.array([table["group"][0].as_py()] * blocks, pa.int64())
         grams, sums = (pa.array(x, pa.binary()) for x in zip(*parts))
         return pa.table({"group": group, "block": pa.array(range(blocks), pa.int32()), "grams": grams, "counts": sums})
 
     def added(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]]
+        lists = [np.cumsum(_unpack(x.as_py(), np.uint64)) for x in table["grams"]]
         distinct, place = np.unique(np.concatenate(lists), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["counts"]])
+        counts = np.concatenate([_unpack(x.as_py(), np.int64) for x in table["counts"]])
         totals = np.zeros(len(distinct), np.int64)
         np.add.at(totals, place, counts)
         cuts = np.cumsum([0, *map(len, lists)])
-        back = pa.array([totals[place[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+        back = pa.array([_pack(totals[place[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary())
         return pa.table({"group": table["group"], "block": table["block"], "totals": back})
 
     def scored(documents: pa.Table, totals: pa.Table) -> pa.Table:
         rows, grams = _grams(documents, order)
         distinct = _distinct(grams, blocks)[0]
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in totals.sort_by("block")["totals"]])
+        counts = np.concatenate([_unpack(x.as_py(), np.int64) for x in totals.sort_by("block")["totals"]])
         count = [np.where(g != 0, counts[np.searchsorted(distinct, g)], 0) for g in grams]
         value = np.log(count[0] / words)
         for n in range(1, order):

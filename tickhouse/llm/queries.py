@@ -83,7 +83,7 @@ def without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's bigram score against the counts of all documents."""
+    """Every document's trigram score against the counts of all documents."""
     return ngrams.score(_table(spark, data_dir, "documents"))
 
 
