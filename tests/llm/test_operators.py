@@ -135,6 +135,23 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_documents_without_an_id_are_treated_like_others(spark):
+    rng = random.Random(8)
+    one, two, three = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(3))
+    near = two.rsplit(" ", 1)[0] + " end"
+    rows = [(1, one), (None, two), (None, near), (None, three), (2, None), (None, one), (2**53 + 1, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = neardup.keep_one(docs, size=2).collect()
+    assert len(kept) == 5 and {(1, one), (None, three), (2, None), (2**53 + 1, "short")} < set(map(tuple, kept))
+    found = neardup.near_duplicates(docs, size=2).collect()
+    assert sorted(map(str, (r.doc_id for r in found))) == sorted(str(i) for i, _ in rows)
+    left = [(r.doc_id, bytes(r.kept).decode()) for r in passages.remove_passages(docs, Units(12, 4, True)).collect()]
+    want = [(1, ""), (None, ""), (None, two.split()[-1]), (None, "end"), (None, three), (2, ""), (2**53 + 1, "short")]
+    assert sorted(left, key=str) == sorted(want, key=str)
+    left = [(r.doc_id, bytes(r.kept).decode()) for r in suffixes.remove_earlier(docs, Units(30, 8, False)).collect()]
+    assert {(1, one), (None, three), (None, ""), (2**53 + 1, "short")} <= set(left) and len(left) == len(rows)
+
+
 def test_language_scores_equal_a_plain_sum(docs, texts):
     all_words = {i: words(t) for i, t in texts.items()}
     one = collections.Counter(w for x in all_words.values() for w in x)

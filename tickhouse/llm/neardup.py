@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickhouse.llm import packed
+from tickhouse.llm.ids import with_keys
 from tickhouse.session import run_dir
 
 BANDS = 28
@@ -95,8 +96,8 @@ def _sign(size: int):
                 parity[full] = parities(hashes, filled)
                 sums = [np.diff(np.r_[np.uint64(0), np.cumsum(h)][bounds]).view(np.int64) for h in (hashes, packed.mix(hashes))]
                 yield pa.record_batch(
-                    [part.column("doc_id"), pa.array(count, pa.int64()), *map(pa.array, sums), *map(longs, (keys, sketch, parity))],
-                    names=["doc_id", "n_shingles", "a", "b", "keys", "sketch", "parity"],
+                    [part.column("doc_id"), part.column("known"), pa.array(count, pa.int64()), *map(pa.array, sums), *map(longs, (keys, sketch, parity))],
+                    names=["doc_id", "known", "n_shingles", "a", "b", "keys", "sketch", "parity"],
                 )
 
     return run
@@ -208,12 +209,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     """(doc_id, n_shingles, component_id): every document's group of near duplicates.
 
     Documents are linked when their sets of ``size``-word shingles share ``percent`` of their
-    union. A group is named by its smallest id. A null text or one without words is alone. Rows
-    that repeat an id are kept, in the same group.
+    union. A group is named by its smallest id, or by a made-up number if no member has an id. A
+    null text or one without words is alone. Rows that repeat an id are kept, in the same group.
     """
-    store = _Store(docs)
-    rows = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t"))
-    kinds = "doc_id long, n_shingles long, a long, b long, keys array<long>, sketch array<long>, parity array<long>"
+    groups = _groups(with_keys(docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t"))), size, percent)
+    return groups.select(F.when(F.col("known"), F.col("doc_id")).alias("doc_id"), "n_shingles", "component_id")
+
+
+def _groups(rows: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, known, n_shingles, component_id) of rows (doc_id, known, t) whose ids are not null."""
+    store = _Store(rows)
+    kinds = "doc_id long, known boolean, n_shingles long, a long, b long, keys array<long>, sketch array<long>, parity array<long>"
     signed = store(rows.mapInArrow(_sign(size), kinds))
     full = signed.where("n_shingles > 0")
     same = ["n_shingles", "a", "b"]
@@ -241,11 +247,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
 
     groups = heads.select(*same, "head").join(labels.withColumnRenamed("doc_id", "head"), "head", "left")
     groups = groups.select(*same, F.coalesce("label", "head").alias("component_id"))
-    return signed.join(groups, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return signed.join(groups, same, "left").select("doc_id", "known", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def keep_one(docs: DataFrame, **options) -> DataFrame:
-    """One document of each group, the one with the smallest id, with its columns."""
-    found = near_duplicates(docs, **options).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(found, F.col("row.doc_id") == F.col("kept_id"), "left_semi").select("row.*")
+def keep_one(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """One document of each group, the one with the smallest id, with its columns.
+
+    A document without an id stays when no document with one, and no other chosen before it, is like it.
+    """
+    rows = with_keys(docs.select("doc_id", F.struct("*").alias("row")))
+    texts = rows.select("doc_id", "known", F.coalesce(f"row.{text}", F.lit("")).alias("t"))
+    found = _groups(texts, **options).where("doc_id = component_id").select("doc_id").distinct()
+    return rows.join(found, "doc_id", "left_semi").select("row.*")

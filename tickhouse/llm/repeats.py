@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickhouse.llm import packed
+from tickhouse.llm.ids import with_keys
 
 ENTRY = "anchor long, run long, count long, doc_id long, place long"
 # ``count`` is 0 for a run whose windows are settled and stay.
@@ -165,9 +166,10 @@ def remove_repeats(docs: DataFrame, units: Units, stays: Column, index: Callable
 
     ``stays`` decides from ``count``, the occurrences of a window, whether its first one stays;
     the others never do. ``kept`` holds the remaining UTF-8 bytes, with words joined by a space.
-    A null text counts as empty. Document ids are expected to be unique.
+    A null text counts as empty. Document ids are expected to be unique, but any number may be null.
     """
-    rows = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t"))
+    keyed = with_keys(docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t")))
+    rows = keyed.select("doc_id", "t")
 
     def settled(entries: DataFrame) -> DataFrame:
         """For each document, its runs that stay, and its open ones, whose anchor has other runs too."""
@@ -182,10 +184,11 @@ def remove_repeats(docs: DataFrame, units: Units, stays: Column, index: Callable
         undecided = rows.join(levels[-1], "doc_id", "left")
         undecided = undecided.withColumn("t", F.when(F.exists("runs", lambda r: r["count"] > 0), F.col("t")))
         levels.append(settled(undecided.mapInArrow(_short_runs(units, width), ENTRY)))
-    kept = rows
+    kept = keyed
     for i, level in enumerate(levels):
         kept = kept.join(level.withColumnRenamed("runs", f"runs{i}"), "doc_id", "left")
     found = F.concat(*[F.coalesce(f"runs{i}", F.array().cast(LISTED)) for i in range(len(levels))])
-    return kept.select("doc_id", "t", F.filter(found, lambda r: r["count"] == 0).alias("kept")).mapInArrow(
+    doc_id = F.when(F.col("known"), F.col("doc_id")).alias("doc_id")
+    return kept.select(doc_id, "t", F.filter(found, lambda r: r["count"] == 0).alias("kept")).mapInArrow(
         _cut_batches(units), "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
     )
