@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickhouse.llm import html, mixing, neardup, ngrams, passages, pieces, quality, secrets, suffixes, topk
 from tickhouse.llm.queries import read_model
 from tickhouse.llm.repeats import Units
@@ -178,6 +179,17 @@ def test_pieces_equal_the_tokenizer_with_any_chunk(docs, texts):
     assert {r.doc_id: r.text for r in pieces.decode(encoded, model).collect()} == {i: t or "" for i, t in texts.items()}
 
 
+def test_piece_ids_keep_the_training_order(spark, scratch):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["sea", "wind", "rain"], k=20_000 if i % 7 == 3 else 5)) for i in range(40)]
+    ids = [None if i in (3, 4) else i % 20 for i in range(40)]
+    docs = spark.createDataFrame([(n, i, t) for n, (i, t) in enumerate(zip(ids, texts))], "n long, doc_id long, text string")
+    docs.repartitionByRange(6, "n").sortWithinPartitions("n").drop("n").write.option("maxRecordsPerFile", 4).parquet(f"{scratch}/mix")
+    got = corpus_pipeline.encode_pieces(spark, spark.read.parquet(f"{scratch}/mix"), "").orderBy("place").collect()
+    encoder = pieces.encoder(read_model())
+    assert [(r.doc_id, r.ids) for r in got] == [(i, encoder.processor.encode(t)) for i, t in zip(ids, texts)]
+
+
 def test_main_text_leaves_page_furniture_out():
     page = (
         "<head><title>T</title></head><body><header>Site</header><nav><a>Home</a></nav><div class='cookie-notice'>We use</div>"

@@ -18,7 +18,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
@@ -175,26 +175,30 @@ def _run(one: Callable, keys: list[str], names: list[str], kinds: list[pa.DataTy
     return run
 
 
-def encode(docs: DataFrame, model: bytes, text: str = "text", chunk: int = CHUNK) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, text: str = "text", chunk: int = CHUNK, place: Column | None = None) -> DataFrame:
     """(doc_id, ids): the piece ids of every document; a null or empty text has none.
 
-    Repeated rows give repeated results. Texts longer than ``chunk`` characters take the scan.
+    Repeated rows give repeated results. Texts longer than ``chunk`` characters take the scan, so
+    the rows' order is lost; a number ``place`` given for each row is returned as a third column.
     """
-    rows = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t"))
+    number = (F.lit(0) if place is None else place).cast("long").alias("place")
+    rows = docs.select("doc_id", number, F.coalesce(F.col(text), F.lit("")).alias("t"))
     ids = pa.list_(pa.int32())
     numbers = lambda data: np.frombuffer(data, np.int32)
-    whole = _run(lambda r: (numbers(encoder(model).encode(_mark(r["t"]))),), ["doc_id"], ["ids"], [ids])
-    short = rows.where(F.char_length("t") <= chunk).mapInArrow(whole, "doc_id long, ids array<int>")
+    whole = _run(lambda r: (numbers(encoder(model).encode(_mark(r["t"]))),), ["doc_id", "place"], ["ids"], [ids])
+    short = rows.where(F.char_length("t") <= chunk).mapInArrow(whole, "doc_id long, place long, ids array<int>")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side = encoder(model).longest
+        longs = [(x, pa.int64()) for x in ("doc_id", "content", "k", "base", "start", "end", "size")]
+        schema = pa.schema([*longs, ("t", pa.string())])
         for batch in batches:
             for row in batch.to_pylist():
                 s = _mark(row["t"])
                 for k, a in enumerate(range(0, len(s), chunk)):
                     before = max(0, a - side)
                     piece = {"base": before, "start": a, "end": min(len(s), a + chunk), "size": len(s), "t": s[before : a + chunk + side]}
-                    yield pa.RecordBatch.from_pylist([{x: row[x] for x in ("doc_id", "content", "members")} | {"k": k} | piece])
+                    yield pa.RecordBatch.from_pylist([{x: row[x] for x in ("doc_id", "content")} | {"k": k} | piece], schema)
 
     def transfer(r: dict) -> tuple:
         b = r["base"]
@@ -215,21 +219,24 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", chunk: int = CHUNK
     def write(r: dict) -> tuple:
         return (numbers(encoder(model).encode(r["t"][r["first"] - r["base"] : r["last"] - r["base"]])),)
 
-    giants = rows.where(F.char_length("t") > chunk).groupBy("doc_id", F.xxhash64("t").alias("content"))
-    giants = giants.agg(F.first("t").alias("t"), F.count(F.lit(1)).alias("members"))
+    giants = rows.where(F.char_length("t") > chunk).withColumn("content", F.xxhash64("t"))
+    places = giants.select(F.col("doc_id").alias("id"), F.col("content").alias("hash"), "place")
+    giants = giants.groupBy("doc_id", "content").agg(F.first("t").alias("t"))
     chunks = giants.mapInArrow(
-        cut, "doc_id long, content long, members long, k long, base long, start long, end long, size long, t string"
+        cut, "doc_id long, content long, k long, base long, start long, end long, size long, t string"
     ).repartition("doc_id", "content", "k")
     key = ["doc_id", "content", "k"]
     matrices = chunks.mapInArrow(_run(transfer, key, ["links"], [pa.list_(pa.int64())]), "doc_id long, content long, k long, links array<long>")
     states = matrices.groupBy("doc_id", "content").applyInPandas(scan, "doc_id long, content long, k long, first long, last long")
-    written = chunks.join(states, key).mapInArrow(
-        _run(write, [*key, "members"], ["ids"], [ids]), "doc_id long, content long, k long, members long, ids array<int>"
+    states = states.select(F.struct(*key).alias("at"), "first", "last")
+    written = chunks.join(states, F.struct(*key).eqNullSafe(F.col("at"))).drop("at").mapInArrow(
+        _run(write, key, ["ids"], [ids]), "doc_id long, content long, k long, ids array<int>"
     )
     parts = F.array_sort(F.collect_list(F.struct("k", "ids")))
-    long = written.groupBy("doc_id", "content", "members").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("members")))
-    return short.unionByName(long.select("doc_id", "ids", copies.alias("copy")).drop("copy"))
+    long = written.groupBy("doc_id", "content").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
+    long = long.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("hash")))
+    every = short.select("doc_id", "ids", "place").unionByName(long.select("doc_id", "ids", "place"))
+    return every.drop("place") if place is None else every
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
