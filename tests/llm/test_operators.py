@@ -196,8 +196,8 @@ def test_main_text_leaves_page_furniture_out():
         "<div id=content><h1>A  title &amp; more</h1><p>First <b>part</b><br>of the text, long enough to be the main text of a page.</p>"
         "<script>var a='<p>no</p>'</script><p>Second part.</p></div><div class=comments><p>Nice!</p></div><aside>Side</aside><footer>End</footer>"
     )
-    want = "A title & more\n\nFirst part of the text, long enough to be the main text of a page."
-    assert html.main_text(page).startswith(want) and "Nice" not in html.main_text(page) and "Site" not in html.main_text(page)
+    want = "A title & more\n\nFirst part of the text, long enough to be the main text of a page.\n\nSecond part."
+    assert html.main_text(page) == want
     assert html.main_text(None) == html.main_text("") == html.main_text("<nav>only</nav>") == ""
 
 

@@ -2,7 +2,8 @@
 
 Markup is stripped into lines, one for each block element. Text lengths are summed over sliding
 windows of lines. Where the sums surge, the main text starts; where they dive to nothing, it
-ends. Menus, adverts and other furniture leave empty lines, so that they end a stretch of text.
+ends. The parts around an article (menus, headers, footers) leave empty lines, so that they end a
+stretch of text. Adverts, scripts and forms leave none, since they also stand inside articles.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ BLOCKS = set(
 FURNITURE = set(
     "head script style nav footer aside form noscript iframe select button template svg object canvas menu dialog textarea title".split()
 )
+AROUND = {"nav", "header", "footer", "aside"}  # furniture that ends a stretch of text outside article elements
 # Words in a class, id or role that mark an element as furniture.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adverts?|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|"
@@ -52,7 +54,7 @@ def _end(html: str, name: str, start: int) -> int:
 
 
 def lines_of(html: str) -> tuple[list[str], bool]:
-    """The page's text by block, with empty lines for furniture; whether an article element gave it."""
+    """The page's text by block, with empty lines for what stands around an article; whether an article element gave it."""
     lines: list[str] = []
     inside: list[str] = []
     parts: list[str] = []
@@ -85,7 +87,8 @@ def lines_of(html: str) -> tuple[list[str], bool]:
         if opens and furniture and name not in VOID:
             if (after := _end(html, name, place)) > place:
                 place = after
-                (inside if articles else lines).extend([""] * WINDOW)
+                if name in AROUND and not articles:
+                    lines.extend([""] * WINDOW)
         elif name in ("article", "main"):
             articles = max(0, articles + (1 if opens else -1))
             marked = True
@@ -97,7 +100,8 @@ def lines_of(html: str) -> tuple[list[str], bool]:
 def main_text(html: str | None) -> str:
     """The main text: its blocks in page order, two line ends between them; empty if there is none.
 
-    Stretches of lines without a dive count when a window in them surges. On a page whose
+    It reaches from the first stretch of lines in which a window surges to the last one, with all
+    that lies between. On a page whose
     author marks the article, every stretch in it counts; on a page where nothing surges, the
     longest one does.
     """
@@ -113,7 +117,8 @@ def main_text(html: str | None) -> str:
     peak = lambda s: max((sum(map(len, s[i : i + WINDOW])) for i in range(len(s))), default=0)
     peaks = [peak(s) for s in stretches]
     least = 0 if marked else min(SURGE, max(peaks))
-    return "\n\n".join(line for s, p in zip(stretches, peaks) if p >= least for line in s)
+    main = [i for i, p in enumerate(peaks) if p >= least]
+    return "\n\n".join(line for s in stretches[main[0] : main[-1] + 1] for line in s)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
