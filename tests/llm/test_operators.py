@@ -201,6 +201,16 @@ def test_main_text_leaves_page_furniture_out():
     assert html.main_text(None) == html.main_text("") == html.main_text("<nav>only</nav>") == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='layout has-sidebar'", "div class='post tag-economy'", "div id='content' class='no-comments'", "div class='widget'", "form id=f",
+])
+def test_layout_with_a_furniture_name_keeps_its_text(wrapper):
+    story = "A story that is long enough to be the main text of a page, told in one plain sentence."
+    for tag in ("article", "p"):
+        page = f"<body><{wrapper}><{tag}>{story}</{tag}><div class='comments'><p>Nice!</p></div></{wrapper.split()[0]}><p>Site</p></body>"
+        assert html.main_text(page).startswith(story) and "Nice" not in html.main_text(page)
+
+
 @pytest.mark.parametrize("run", [
     quality.quality_report, neardup.near_duplicates, passages.remove_passages, suffixes.remove_earlier, mixing.plan_mix, ngrams.score,
     lambda d: pieces.encode(d, read_model()), lambda d: secrets.find_secrets(d, secrets.train(secrets.labelled_samples(d))),

@@ -9,6 +9,7 @@ stretch of text. Adverts, scripts and forms leave none, since they also stand in
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,16 +24,17 @@ BLOCKS = set(
     "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table td th tr ul".split()
 )
 FURNITURE = set(
-    "head script style nav footer aside form noscript iframe select button template svg object canvas menu dialog textarea title".split()
+    "head script style nav footer aside noscript iframe select button template svg object canvas menu dialog textarea title".split()
 )
 AROUND = {"nav", "header", "footer", "aside"}  # furniture that ends a stretch of text outside article elements
-# Words in a class, id or role that mark an element as furniture.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adverts?|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|"
+# Names (classes, ids or roles) that mark an element as furniture: such words, with words for a place or part.
+_MARK = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|"
     r"footer|comments?|disqus|replies|respond|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|"
-    r"related|recommended|complementary|contentinfo|search|login|signup|widget|pagination|pager|toolbar|masthead|tags?)(?:$|[\s_-])",
-    re.I,
+    r"related|recommended|complementary|contentinfo|search|login|signup|widget|pagination|pager|toolbar|masthead|tags?)"
 )
+_PART = r"(?:site|page|main|top|bottom|left|right|primary|secondary|box|bar|list|links?|items?|section|block|area|container|wrapper|body|buttons?|form|posts?|\d+)"
+MARKS = re.compile(rf"(?:^|\s)(?:{_PART}[_-]+)*{_MARK}(?:[_-]+(?:{_MARK}|{_PART}))*(?:$|\s)", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -53,10 +55,25 @@ def _end(html: str, name: str, start: int) -> int:
     return start
 
 
+def _without_marked(lines: list[tuple[str, int]]) -> list[str]:
+    """The lines outside marked elements, and those of a marked one that holds most of the text.
+
+    Each line comes with the number of the innermost marked element around it, 0 for none. A page's
+    layout can carry a furniture name, but furniture is seldom the larger part of a page. Where
+    nothing would be left, all lines stay.
+    """
+    sizes: Counter[int] = Counter()
+    for text, mark in lines:
+        sizes[mark] += len(text)
+    kept = [text for text, mark in lines if not mark or 2 * sizes[mark] > sizes.total()]
+    return kept if any(kept) else [text for text, _ in lines]
+
+
 def lines_of(html: str) -> tuple[list[str], bool]:
     """The page's text by block, with empty lines for what stands around an article; whether an article element gave it."""
-    lines: list[str] = []
-    inside: list[str] = []
+    lines: list[tuple[str, int]] = []
+    inside: list[tuple[str, int]] = []
+    around = [(len(html) + 1, 0)]  # where each open element that sets a mark ends, and the mark
     parts: list[str] = []
     articles = 0
     marked = False
@@ -65,11 +82,14 @@ def lines_of(html: str) -> tuple[list[str], bool]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            (inside if articles else lines).append(text)
+            (inside if articles else lines).append((text, around[-1][1]))
 
     place = 0
     while m := TAG.search(html, place):
         parts.append(html[place : m.start()])
+        while m.end() >= around[-1][0]:
+            flush()
+            around.pop()
         place = m.end()
         name = (m[2] or "").lower()
         if not name:
@@ -79,22 +99,26 @@ def lines_of(html: str) -> tuple[list[str], bool]:
             continue
         opens = not m[1]
         names = " ".join(x.strip("\"'") for x in NAMES.findall(m[3])) if opens and m[3] else ""
-        furniture = name in FURNITURE or (name == "header" and not articles) or (
-            name not in ("body", "html", "article", "main") and names and MARKS.search(names)
-        )
-        if name in BLOCKS or (opens and furniture):
+        furniture = name in FURNITURE or (name == "header" and not articles)
+        marked_name = opens and name not in ("body", "html") and (name == "form" or (names and MARKS.search(names)))
+        if name in BLOCKS or (opens and furniture) or marked_name:
             flush()
         if opens and furniture and name not in VOID:
             if (after := _end(html, name, place)) > place:
                 place = after
                 if name in AROUND and not articles:
-                    lines.extend([""] * WINDOW)
-        elif name in ("article", "main"):
+                    lines.extend([("", 0)] * WINDOW)
+            continue
+        if opens and name not in VOID and (marked_name or (name in ("article", "main") and around[-1][1])):
+            if (after := _end(html, name, place)) > place:
+                around.append((after, m.start() + 1 if marked_name else 0))
+        if name in ("article", "main"):
             articles = max(0, articles + (1 if opens else -1))
             marked = True
     parts.append(html[place:])
     flush()
-    return (inside, True) if marked and any(inside) else (lines, False)
+    kept = _without_marked(inside)
+    return (kept, True) if marked and any(kept) else (_without_marked(lines), False)
 
 
 def main_text(html: str | None) -> str:
