@@ -201,6 +201,13 @@ def test_main_text_leaves_page_furniture_out():
     assert html.main_text(None) == html.main_text("") == html.main_text("<nav>only</nav>") == ""
 
 
+def test_article_elements_do_not_replace_a_longer_story():
+    story = "A story that is long enough to be the main text of a page, told in one plain sentence."
+    cards = "<article><h3>Another story</h3></article><article><h3>A third one</h3></article>"
+    assert html.main_text(f"<body><div><h1>Title</h1><p>{story}</p><p>The end.</p></div>{cards}</body>") == f"Title\n\n{story}\n\nThe end."
+    assert html.main_text(f"<body><p>Site</p><article><p>{story}</p></article><p>Imprint</p></body>") == story
+
+
 @pytest.mark.parametrize("wrapper", [
     "div class='layout has-sidebar'", "div class='post tag-economy'", "div id='content' class='no-comments'", "div class='widget'", "form id=f",
 ])

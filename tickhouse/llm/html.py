@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,34 +56,37 @@ def _end(html: str, name: str, start: int) -> int:
     return start
 
 
-def _without_marked(lines: list[tuple[str, int]]) -> list[str]:
-    """The lines outside marked elements, and those of a marked one that holds most of the text.
+class Line(NamedTuple):
+    text: str
+    mark: int = 0  # the innermost marked element around it, 0 for none
+    article: bool = False
 
-    Each line comes with the number of the innermost marked element around it, 0 for none. A page's
-    layout can carry a furniture name, but furniture is seldom the larger part of a page. Where
-    nothing would be left, all lines stay.
+
+def _without_marked(lines: list[Line]) -> list[Line]:
+    """The lines outside marked elements, and those of a marked one that surges and holds most of the text.
+
+    A page's layout can carry a furniture name, but furniture is seldom the larger part of a page.
+    Where nothing would be left, all lines stay.
     """
     sizes: Counter[int] = Counter()
-    for text, mark in lines:
-        sizes[mark] += len(text)
-    kept = [text for text, mark in lines if not mark or 2 * sizes[mark] > sizes.total()]
-    return kept if any(kept) else [text for text, _ in lines]
+    for line in lines:
+        sizes[line.mark] += len(line.text)
+    kept = [x for x in lines if not x.mark or sizes[x.mark] >= max(SURGE, sizes.total() / 2)]
+    return kept if any(x.text for x in kept) else lines
 
 
-def lines_of(html: str) -> tuple[list[str], bool]:
-    """The page's text by block, with empty lines for what stands around an article; whether an article element gave it."""
-    lines: list[tuple[str, int]] = []
-    inside: list[tuple[str, int]] = []
+def lines_of(html: str) -> list[Line]:
+    """The page's text by block, with empty lines for what stands around an article and at its ends."""
+    lines: list[Line] = []
     around = [(len(html) + 1, 0)]  # where each open element that sets a mark ends, and the mark
     parts: list[str] = []
     articles = 0
-    marked = False
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            (inside if articles else lines).append((text, around[-1][1]))
+            lines.append(Line(text, around[-1][1], articles > 0))
 
     place = 0
     while m := TAG.search(html, place):
@@ -100,49 +104,51 @@ def lines_of(html: str) -> tuple[list[str], bool]:
         opens = not m[1]
         names = " ".join(x.strip("\"'") for x in NAMES.findall(m[3])) if opens and m[3] else ""
         furniture = name in FURNITURE or (name == "header" and not articles)
-        marked_name = opens and name not in ("body", "html") and (name == "form" or (names and MARKS.search(names)))
-        if name in BLOCKS or (opens and furniture) or marked_name:
+        marked = opens and name not in ("body", "html") and (name == "form" or (names and MARKS.search(names)))
+        if name in BLOCKS or (opens and furniture) or marked:
             flush()
         if opens and furniture and name not in VOID:
             if (after := _end(html, name, place)) > place:
                 place = after
                 if name in AROUND and not articles:
-                    lines.extend([("", 0)] * WINDOW)
+                    lines.extend([Line("")] * WINDOW)
             continue
-        if opens and name not in VOID and (marked_name or (name in ("article", "main") and around[-1][1])):
+        if opens and name not in VOID and (marked or (name in ("article", "main") and around[-1][1])):
             if (after := _end(html, name, place)) > place:
-                around.append((after, m.start() + 1 if marked_name else 0))
+                around.append((after, m.start() + 1 if marked else 0))
         if name in ("article", "main"):
-            articles = max(0, articles + (1 if opens else -1))
-            marked = True
+            before, articles = articles, max(0, articles + (1 if opens else -1))
+            if not before or not articles:
+                lines.extend([Line("")] * WINDOW)
     parts.append(html[place:])
     flush()
-    kept = _without_marked(inside)
-    return (kept, True) if marked and any(kept) else (_without_marked(lines), False)
+    return _without_marked(lines)
 
 
 def main_text(html: str | None) -> str:
     """The main text: its blocks in page order, two line ends between them; empty if there is none.
 
     It reaches from the first stretch of lines in which a window surges to the last one, with all
-    that lies between. On a page whose
-    author marks the article, every stretch in it counts; on a page where nothing surges, the
-    longest one does.
+    that lies between; on a page where nothing surges, it is the longest stretch. Where the
+    page's strongest stretch is in an article element, the article elements set the ends instead.
     """
-    lines, marked = lines_of(html or "")
-    stretches: list[list[str]] = [[]]
+    stretches: list[list[Line]] = [[]]
     empty = 0
-    for line in lines:
-        empty = 0 if line else empty + 1
-        if line:
+    for line in lines_of(html or ""):
+        empty = 0 if line.text else empty + 1
+        if line.text:
             stretches[-1].append(line)
         elif empty == WINDOW and stretches[-1]:
             stretches.append([])
-    peak = lambda s: max((sum(map(len, s[i : i + WINDOW])) for i in range(len(s))), default=0)
-    peaks = [peak(s) for s in stretches]
-    least = 0 if marked else min(SURGE, max(peaks))
-    main = [i for i, p in enumerate(peaks) if p >= least]
-    return "\n\n".join(line for s in stretches[main[0] : main[-1] + 1] for line in s)
+    stretches = [s for s in stretches if s]
+    if not stretches:
+        return ""
+    peaks = [max(sum(len(x.text) for x in s[i : i + WINDOW]) for i in range(len(s))) for s in stretches]
+    if stretches[peaks.index(max(peaks))][0].article:
+        main = [i for i, s in enumerate(stretches) if s[0].article]
+    else:
+        main = [i for i, p in enumerate(peaks) if p >= min(SURGE, max(peaks))]
+    return "\n\n".join(x.text for s in stretches[main[0] : main[-1] + 1] for x in s)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
