@@ -56,6 +56,16 @@ def test_quality_counts_match_a_plain_count(docs, texts):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
 
 
+def test_the_stop_word_rule_only_judges_languages_with_a_list(spark):
+    russian = "Вечером старый рыбак вернулся в деревню и рассказал детям что море было тихим а ветер с юга принёс тепло"
+    hungarian = "Este az öreg halász visszatért faluba, gyerekeknek mesélte tenger csendes volt, déli szél meleget hozott"
+    junk = "lorem ipsum dolor amet elit sed tempor magna aliqua enim minim veniam quis nostrud"
+    rows = [("ru", russian), ("hu", hungarian), (None, hungarian), ("en-GB", junk)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    failed = {(r.row.lang, "no_stop_words" in r.failed) for r in quality.quality_report(docs).collect()}
+    assert failed == {("ru", False), ("hu", False), (None, False), ("en-GB", True)}
+
+
 def test_secrets_are_found_and_masked(spark):
     # Made-up credentials for this test.
     token = "q7Zr2xLw9Kp4Vt8Ny3Bd6Hs1"
