@@ -7,11 +7,14 @@ Each function takes the session and a folder with one Parquet table per name (``
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import html, mixing, neardup, ngrams, passages, pieces, quality, secrets, suffixes, topk
+from tickhouse.llm import classifier, html, merkle, mixing, neardup, ngrams, passages, pieces, quality, search, secrets, suffixes, topk
+from tickhouse.session import run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +94,43 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate group on two-word shingles, and whether it stays."""
     groups = neardup.near_duplicates(_table(spark, data_dir, "documents"), size=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of all ids, whose labels are kept for testing."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score from a classifier trained on the labels that aren't held out."""
+    path = run_dir(spark, "statistics")
+    classifier.measure_texts(_table(spark, data_dir, "documents")).write.parquet(path)
+    measured = spark.read.parquet(path)
+    labels = _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
+    scored = classifier.score_texts(measured, classifier.train(measured.join(labels, "doc_id"), "quality"))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verify_documents(docs: DataFrame, found: dict[str, str]) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether a later copy of it still fits.
+
+    ``docs`` holds the documents as the manifest covers them. ``found`` names, for fields that the copy may
+    have changed, the column with the copy's value. Documents of one language form a tree.
+    """
+    leaf = lambda names: merkle.leaf_digest(*[F.col(c) for c in names])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(now)) for c, now in found.items()], F.lit(True))
+    copy = F.when(~same, leaf([found.get(c, c) for c in DOCUMENT_FIELDS])).alias("copy")
+    manifest = merkle.build_manifest(docs, leaf(DOCUMENT_FIELDS), F.col("lang"), F.col("doc_id"), [F.col("doc_id"), copy])
+    folded = manifest.withColumn("folded_root", merkle.fold(F.coalesce("row.copy", "leaf"), F.col("steps")))
+    return folded.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return search.rank(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
