@@ -2,13 +2,14 @@
 
 import pytest
 
-from tickhouse.plans import queries, streams
+from tickhouse.plans import analysis, queries, streams
 from tests.frames import diff, duck, duck_rows, spark_rows
 
 BATCH = sorted(
     n for n in dir(queries)
     if n.endswith("_SQL") and not n.startswith("_") and callable(getattr(queries, n[:-4].lower(), None))
 )
+ANALYSIS = sorted(n for n in dir(analysis) if n.endswith("_SQL"))
 STREAMS = sorted(
     n for n in dir(streams)
     if n.endswith("_SQL") and callable(getattr(streams, n[:-4].lower(), None))
@@ -28,6 +29,13 @@ def test_batch_job_matches_sql(spark, tables, name):
     assert diff(spark_rows(job(spark, folder)), duck_rows(con, getattr(queries, name))) == ""
 
 
+@pytest.mark.parametrize("name", ANALYSIS)
+def test_analysis_job_matches_sql(spark, tables, name):
+    folder, con = tables
+    job = getattr(analysis, name[:-4].lower())
+    assert diff(spark_rows(job(spark, folder)), duck_rows(con, getattr(analysis, name))) == ""
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_job_matches_sql(spark, tables, name):
     folder, con = tables

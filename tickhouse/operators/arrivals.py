@@ -145,3 +145,36 @@ def gold_coverage(metrics: DataFrame, window_s: int = 60) -> DataFrame:
         (F.col("windows") / F.lit(86400 // window_s)).alias("covered_share"),
         "max_gap_s",
     )
+
+
+def _with_ticks_so_far(times: DataFrame, bucket_us: int = 60_000_000) -> DataFrame:
+    """Add to rows of (us, n) how many ticks of all coins came ``before`` the time and ``upto`` it.
+
+    Counts run within a minute, and a table of one total a minute adds what lies before it, so that no
+    task holds more than a minute's ticks or that table.
+    """
+    staged = times.withColumn("bucket", F.floor(F.col("us") / bucket_us))
+    minute = Window.partitionBy("bucket").orderBy("us")
+    upto = F.sum("n").over(minute.rangeBetween(Window.unboundedPreceding, 0))
+    before = F.coalesce(F.sum("n").over(minute.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = staged.groupBy("bucket").agg(F.sum("n").alias("total"))
+    earlier = (F.sum("total").over(Window.orderBy("bucket")) - F.col("total")).alias("earlier")
+    rows = staged.select("*", upto.alias("upto"), before.alias("before")).join(totals.select("bucket", earlier), "bucket")
+    return rows.withColumn("upto", F.col("upto") + F.col("earlier")).withColumn("before", F.col("before") + F.col("earlier")).drop("bucket", "earlier")
+
+
+def feed_outages(silver: DataFrame, max_gap_s: float = 300) -> DataFrame:
+    """Every stretch of more than ``max_gap_s`` seconds in which a coin sent no tick.
+
+    ``other_ticks`` counts the ticks of any coin strictly within it; 0 means that the whole feed was
+    silent. The time before a coin's first tick and after its last is no outage.
+    """
+    us = F.unix_micros("api_timestamp").alias("us")
+    times = silver.where(F.col("api_timestamp").isNotNull()).groupBy("coin_id", us).agg(F.count("*").alias("n"))
+    counted = _with_ticks_so_far(times).where(F.col("coin_id").isNotNull())
+    series = with_neighbour(counted, "coin_id", "us", {"from_us": "us", "from_upto": "upto"}, "previous", 86_400_000_000)
+    gap = F.col("us") - F.col("from_us")
+    return series.where(gap > int(max_gap_s * 1_000_000)).select(
+        "coin_id", F.timestamp_micros("from_us").alias("silent_from"), F.timestamp_micros("us").alias("silent_until"),
+        (gap / 1e6).alias("silence_s"), (F.col("before") - F.col("from_upto")).alias("other_ticks"),
+    )

@@ -124,15 +124,16 @@ def dedupe_ticks(silver: DataFrame) -> DataFrame:
     return silver.dropDuplicates(["coin_id", "api_timestamp"])
 
 
-def judge_ticks(records: DataFrame) -> DataFrame:
-    """Each message with its text, its Silver fields and ``valid``.
+def judge_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each message with its text, its Silver fields, ``valid`` and the ``keep`` columns.
 
     A message is valid when it parses as a JSON object with a text as coin id, an event time and
     a price that is a number other than NaN; ``volume_24h`` may be missing.
     """
-    staged = records.select("partition", "offset", F.col("value").cast("string").alias("value"))
-    parsed = _parsed(staged, "value", ("partition", "offset", "value"))
+    staged = records.select("partition", "offset", F.col("value").cast("string").alias("value"), *keep)
+    parsed = _parsed(staged, "value", ("partition", "offset", "value", *keep))
     judged = parsed.select(
+        *keep,
         "partition",
         "offset",
         "value",
@@ -157,6 +158,7 @@ def judge_ticks(records: DataFrame) -> DataFrame:
         "price",
         "volume_24h",
         "api_timestamp",
+        *keep,
     )
 
 
@@ -183,14 +185,40 @@ def write_split_ticks(
     return judged
 
 
-def with_calendar(silver: DataFrame) -> DataFrame:
-    """Silver rows with the UTC year, month, day of month and hour of the event time."""
+def first_copies(valid: DataFrame) -> DataFrame:
+    """Of the valid ticks with equal coin and event time, the one that reached the broker first.
+
+    Ties go to the lowest partition, then the lowest offset. A burst of copies is reduced where it is
+    read, before the shuffle.
+    """
+    first = F.min(F.struct("arrived_at", "partition", "offset", "price", "volume_24h")).alias("first")
+    return valid.groupBy("coin_id", "api_timestamp").agg(first).select("coin_id", "first.price", "first.volume_24h", "api_timestamp")
+
+
+def write_clean_ticks(records: DataFrame, path: str, ingested_at: _dt.datetime | Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write clean Silver and a quarantine table; returns both.
+
+    ``<path>/silver`` holds the first copy of every valid tick, with the calendar columns of its event time.
+    ``<path>/quarantine`` holds every rejected message once, with its raw text. Messages are parsed once, into
+    ``<path>/judged``.
+    """
+    spark = records.sparkSession
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{path}/{name}")
+
+    judged = stored(judge_ticks(records.withColumnRenamed("timestamp", "arrived_at"), ("arrived_at",)), "judged")
+    silver = first_copies(judged.where("valid")).withColumn("ingestion_timestamp", _instant(ingested_at))
+    rejected = judged.where("not valid").select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
+    return stored(with_calendar(silver, SILVER_COLUMNS), "silver"), stored(rejected, "quarantine")
+
+
+def with_calendar(silver: DataFrame, keep: tuple[str, ...] = SILVER_COLUMNS[:4]) -> DataFrame:
+    """The ``keep`` columns of Silver rows, and the UTC year, month, day of month and hour of the event time."""
     day = F.date_from_unix_date(utc_day_number("api_timestamp"))
     return silver.select(
-        "coin_id",
-        "price",
-        "volume_24h",
-        "api_timestamp",
+        *keep,
         F.year(day).alias("year"),
         F.month(day).alias("month"),
         F.dayofmonth(day).alias("day"),

@@ -15,23 +15,31 @@ FLAT_COLUMNS = ("window_start", "window_end", "coin_id", "avg_price", "min_price
 EXACT_PRICE = "decimal(38,18)"
 
 
+def _exact_quotient(total: Column, count: Column) -> Column:
+    """``total / count`` rounded once to a double; null beyond 14 digits before the point.
+
+    The digits of the total, as a whole number, are divided with at least 25 significant digits. Only the
+    text of that quotient becomes a double.
+    """
+    digits = F.regexp_replace(F.format_number(total, 18), "[,.]", "")
+    small = F.abs(total) < 100
+    whole = F.concat(digits, F.when(small, F.lit("0" * 12)).otherwise(F.lit(""))).try_cast("decimal(38,0)")
+    quotient = F.try_divide(whole, count.cast("decimal(20,0)")).cast("string")
+    return F.concat(quotient, F.when(small, F.lit("E-30")).otherwise(F.lit("E-18"))).try_cast("double")
+
+
 def mean_price(price: Column) -> Column:
-    """The mean of the non-null prices, independent of the order in which they are added.
+    """The exact mean of the non-null prices, rounded once, in whatever order they are added.
 
-    The prices are summed exactly as decimals (each price's shortest decimal form), the
-    sum is rounded once to a double and divided by the count, so the result is the same
-    however the rows are partitioned, batched or merged. With a NaN or infinite price, or
-    one with digits that the decimal would lose, it is the plain double mean. Rounding never
-    takes the mean below the lowest price or above the highest.
+    Each price counts with its shortest decimal form. With a NaN or infinite price, or one that has more
+    than 18 decimals or 20 digits before the point, it is the plain double mean, whose last digit can
+    depend on the order.
     """
     decimal = price.try_cast(EXACT_PRICE)
     exact = F.when(decimal.cast("double") == price, decimal)
-    exact_mean = F.try_divide(F.try_sum(exact).cast("double"), F.count(exact))
-    mean = F.when(
-        (F.count(exact) == F.count(price)) & exact_mean.isNotNull(), exact_mean
-    ).otherwise(F.avg(price))
-    inside = F.greatest(F.least(mean, F.max(price)), F.min(price))
-    return F.when(F.isnan(mean), mean).otherwise(inside)
+    total, count = F.try_sum(exact), F.count(exact)
+    mean = F.coalesce(_exact_quotient(total, count), F.try_divide(total.cast("double"), count))
+    return F.when(count == F.count(price), mean).otherwise(F.avg(price))
 
 
 def window_metrics(

@@ -324,6 +324,13 @@ def _volatility(avg: str = "avg_price", lo: str = "min_price", hi: str = "max_pr
     return f"(CASE WHEN {avg} = 0 THEN 0.0 ELSE {_round2(f'(({hi} - {lo}) / {avg}) * 100')} END)"
 
 
+def _exact_mean() -> str:
+    """The mean of the column ``exact``: whole-number division of the sum's digits, rounded once."""
+    digits = "CAST(replace(CAST(sum(exact) AS VARCHAR), '.', '') AS HUGEINT)"
+    scaled = lambda zeros: f"CAST(({digits} * 1{'0' * zeros}::HUGEINT) // count(exact) AS VARCHAR) || 'e-{18 + zeros}'"
+    return f"CAST(CASE WHEN abs(sum(exact)) < 100 THEN {scaled(17)} ELSE {scaled(6)} END AS DOUBLE)"
+
+
 def _fixed(x: str, places: int) -> str:
     return f"printf('%.{places}f', {x})"
 
@@ -357,19 +364,26 @@ silver_fields AS (
   FROM parsed_messages
 )"""
 
-# Gold with epoch-second bounds: one-minute windows per coin.
-GOLD_CTE = f"""{SILVER_FIELDS_CTE},
-gold_us AS (
+
+
+def windows_sql(ticks: str) -> str:
+    """One-minute windows per coin over a relation with ``ts_us``, ``coin_id`` and ``price``."""
+    return f"""
   SELECT ws_us, coin_id,
     CASE WHEN count(exact) = count(price) AND count(exact) > 0
-         THEN greatest(least(CAST(CAST(sum(exact) AS VARCHAR) AS DOUBLE) / count(exact), max(price)), min(price))
+         THEN {_exact_mean()}
          ELSE avg(price) END AS avg_price,
     min(price) AS min_price, max(price) AS max_price
   FROM (SELECT *, ts_us - (((ts_us % 60000000) + 60000000) % 60000000) AS ws_us,
                TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,18)) AS exact
-        FROM silver_fields WHERE ts_us IS NOT NULL)
+        FROM {ticks} WHERE ts_us IS NOT NULL)
   GROUP BY ws_us, coin_id
-),
+"""
+
+
+# Gold with epoch-second bounds: one-minute windows per coin.
+GOLD_CTE = f"""{SILVER_FIELDS_CTE},
+gold_us AS ({windows_sql("silver_fields")}),
 gold_flat AS (
   SELECT ws_us / 1e6 AS window_start, (ws_us + 60000000) / 1e6 AS window_end,
          coin_id, avg_price, min_price, max_price
