@@ -7,6 +7,7 @@ import collections
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -228,6 +229,25 @@ def test_layout_with_a_furniture_name_keeps_its_text(wrapper):
         assert html.main_text(page).startswith(story) and "Nice" not in html.main_text(page)
 
 
+@pytest.mark.parametrize("element", [
+    "div class=comments", "section id='disqus'", "div class='cookie-notice'", "div class='advert top'", "form action=x", "div class=newsletter",
+])
+def test_furniture_stays_out_whatever_its_length(element):
+    name = element.split()[0]
+    long = "<p>Made-up text of a reader, a notice or a form that goes on and on, longer than any story.</p>" * 30
+    assert html.main_text(f"<body><{element}>{long}</{name}></body>") == ""
+    story = "A story that is long enough to be the main text of a page, told in one plain sentence."
+    assert html.main_text(f"<body><article><p>{story}</p><{element}>{long}</{name}></article></body>") == story
+    assert html.main_text(f"<body><div><p>{story}</p></div><{element}>{long}</{name}></body>") == story
+
+
+@pytest.mark.parametrize("part", ["<nav>", "<nav", "<div class=ad>", "<script>", "<form>", "<div class=widget>", "</div>", "<!--", "<a b='"])
+def test_malformed_pages_take_time_in_line_with_their_length(part):
+    began = time.process_time()
+    html.main_text("<p>Text</p>" + part * 100_000)
+    assert time.process_time() - began < 20
+
+
 @pytest.mark.parametrize("run", [
     quality.quality_report, neardup.near_duplicates, passages.remove_passages, suffixes.remove_earlier, mixing.plan_mix, ngrams.score,
     lambda d: pieces.encode(d, read_model()), lambda d: secrets.find_secrets(d, secrets.train(secrets.labelled_samples(d))),

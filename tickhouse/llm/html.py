@@ -9,7 +9,6 @@ stretch of text. Adverts, scripts and forms leave none, since they also stand in
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -30,99 +29,139 @@ FURNITURE = set(
 AROUND = {"nav", "header", "footer", "aside"}  # furniture that ends a stretch of text outside article elements
 # Names (classes, ids or roles) that mark an element as furniture: such words, with words for a place or part.
 _MARK = (
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|"
-    r"footer|comments?|disqus|replies|respond|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|"
-    r"related|recommended|complementary|contentinfo|search|login|signup|widget|pagination|pager|toolbar|masthead|tags?)"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|replies|respond|"
+    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|complementary|contentinfo|"
+    r"login|signup|pagination|pager|toolbar|masthead)"
 )
+# Names that some pages also give to the element around their whole layout.
+_MAYBE = r"(?:widget|banner|sidebar|side|search|tags?)"
 _PART = r"(?:site|page|main|top|bottom|left|right|primary|secondary|box|bar|list|links?|items?|section|block|area|container|wrapper|body|buttons?|form|posts?|\d+)"
-MARKS = re.compile(rf"(?:^|\s)(?:{_PART}[_-]+)*{_MARK}(?:[_-]+(?:{_MARK}|{_PART}))*(?:$|\s)", re.I)
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/][^>]*>""", re.S)
+_named = lambda mark: re.compile(rf"(?:^|\s)(?:{_PART}[_-]+)*{mark}(?:[_-]+(?:{mark}|{_PART}))*(?:$|\s)", re.I)
+MARKS, MAYBE_MARKS = _named(_MARK), _named(rf"(?:{_MARK}|{_MAYBE})")
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>|<[!?/][^<>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "textarea", "title"}
 
 
-def _end(html: str, name: str, start: int) -> int:
-    """Where the element that opened before ``start`` is closed; ``start`` if it never is."""
-    if name in RAW:
-        closing = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(html, start)
-        return closing.end() if closing else start
-    depth = 1
-    for m in TAG.finditer(html, start):
-        if m[2] and m[2].lower() == name:
-            depth += -1 if m[1] else 1
-            if not depth:
-                return m.end()
-    return start
+class Tag(NamedTuple):
+    start: int
+    stop: int
+    name: str  # empty for comments and declarations
+    opens: bool
+    attributes: str
+
+
+def _tags(html: str) -> tuple[list[Tag], dict[int, int]]:
+    """The page's tags, and for each one that opens an element, by its place in the list, where the element ends.
+
+    Each closing tag ends the last open element of its name, in one pass. Elements that are never
+    closed have no end, and scripts, styles and the like hold no tags.
+    """
+    tags: list[Tag] = []
+    ends: dict[int, int] = {}
+    open_tags: dict[str, list[int]] = {}
+    never_closed: set[str] = set()
+    place = 0
+    while m := TAG.search(html, place):
+        place = m.end()
+        name = (m[2] or "").lower()
+        tags.append(Tag(m.start(), place, name, bool(name) and not m[1], m[3] or ""))
+        if name in RAW and not m[1] and name not in never_closed:
+            if closing := re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(html, place):
+                ends[len(tags) - 1] = place = closing.end()
+            else:
+                never_closed.add(name)
+        elif name and not m[1]:
+            open_tags.setdefault(name, []).append(len(tags) - 1)
+        elif name and open_tags.get(name):
+            ends[open_tags[name].pop()] = place
+    return tags, ends
 
 
 class Line(NamedTuple):
     text: str
-    mark: int = 0  # the innermost marked element around it, 0 for none
+    wrapper: int = 0  # the innermost wrapper around it
     article: bool = False
 
 
-def _without_marked(lines: list[Line]) -> list[Line]:
-    """The lines outside marked elements, and those of a marked one that surges and holds most of the text.
+class Wrapper:
+    """An element that is either furniture or lies around the page's layout. The first stands for the page."""
 
-    A page's layout can carry a furniture name, but furniture is seldom the larger part of a page.
-    Where nothing would be left, all lines stay.
-    """
-    sizes: Counter[int] = Counter()
+    def __init__(self, end: int, outer: int):
+        self.end, self.outer = end, outer
+        self.size = 0  # characters of text in it
+        self.has_layout = False  # whether it holds an article, or other furniture
+
+
+def _without_wrapped(lines: list[Line], wrappers: list[Wrapper]) -> list[Line]:
+    """The lines outside wrappers, and those in wrappers that hold a layout and half of the text or more."""
     for line in lines:
-        sizes[line.mark] += len(line.text)
-    kept = [x for x in lines if not x.mark or sizes[x.mark] >= max(SURGE, sizes.total() / 2)]
-    return kept if any(x.text for x in kept) else lines
+        wrappers[line.wrapper].size += len(line.text)
+    for w in reversed(wrappers[1:]):
+        wrappers[w.outer].size += w.size
+        wrappers[w.outer].has_layout |= w.has_layout
+    stays = [True]
+    for w in wrappers[1:]:
+        stays.append(stays[w.outer] and w.has_layout and 2 * w.size >= wrappers[0].size)
+    return [x for x in lines if stays[x.wrapper]]
 
 
 def lines_of(html: str) -> list[Line]:
-    """The page's text by block, with empty lines for what stands around an article and at its ends."""
+    """The page's text by block, with empty lines for what stands around an article and at its ends.
+
+    Elements named as comments, notices, adverts and the like are left out, whatever their size. Forms, and
+    elements with less certain names, only stay if the page's layout lies in them.
+    """
+    tags, ends = _tags(html)
     lines: list[Line] = []
-    around = [(len(html) + 1, 0)]  # where each open element that sets a mark ends, and the mark
+    wrappers = [Wrapper(len(html) + 1, 0)]
+    inside = [0]  # the open wrappers
     parts: list[str] = []
-    articles = 0
+    articles = place = 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append(Line(text, around[-1][1], articles > 0))
+            lines.append(Line(text, inside[-1], articles > 0))
 
-    place = 0
-    while m := TAG.search(html, place):
-        parts.append(html[place : m.start()])
-        while m.end() >= around[-1][0]:
+    for i, tag in enumerate(tags):
+        if tag.start < place:  # in an element that was left out
+            continue
+        parts.append(html[place : tag.start])
+        while tag.stop >= wrappers[inside[-1]].end:
             flush()
-            around.pop()
-        place = m.end()
-        name = (m[2] or "").lower()
+            inside.pop()
+        place, name, opens, end = tag.stop, tag.name, tag.opens, ends.get(i, 0)
         if not name:
             continue
         if name == "br":
             parts.append(" ")
             continue
-        opens = not m[1]
-        names = " ".join(x.strip("\"'") for x in NAMES.findall(m[3])) if opens and m[3] else ""
-        furniture = name in FURNITURE or (name == "header" and not articles)
-        marked = opens and name not in ("body", "html") and (name == "form" or (names and MARKS.search(names)))
-        if name in BLOCKS or (opens and furniture) or marked:
+        names = " ".join(x.strip("\"'") for x in NAMES.findall(tag.attributes)) if opens and tag.attributes and name not in ("body", "html") else ""
+        furniture = opens and (name in FURNITURE or (name == "header" and not articles) or bool(names and MARKS.search(names)))
+        maybe = opens and (name == "form" or bool(names and MAYBE_MARKS.search(names)))
+        if name in BLOCKS or furniture or maybe:
             flush()
-        if opens and furniture and name not in VOID:
-            if (after := _end(html, name, place)) > place:
-                place = after
+        if furniture:
+            if end:
+                place = end
+                wrappers[inside[-1]].has_layout |= name in AROUND or bool(names and MARKS.search(names))
                 if name in AROUND and not articles:
                     lines.extend([Line("")] * WINDOW)
             continue
-        if opens and name not in VOID and (marked or (name in ("article", "main") and around[-1][1])):
-            if (after := _end(html, name, place)) > place:
-                around.append((after, m.start() + 1 if marked else 0))
+        if maybe and end:
+            wrappers.append(Wrapper(end, inside[-1]))
+            inside.append(len(wrappers) - 1)
         if name in ("article", "main"):
+            wrappers[inside[-1]].has_layout = True
             before, articles = articles, max(0, articles + (1 if opens else -1))
             if not before or not articles:
                 lines.extend([Line("")] * WINDOW)
     parts.append(html[place:])
     flush()
-    return _without_marked(lines)
+    return _without_wrapped(lines, wrappers)
 
 
 def main_text(html: str | None) -> str:
