@@ -168,8 +168,8 @@ def remove_repeats(docs: DataFrame, units: Units, stays: Column, index: Callable
     the others never do. ``kept`` holds the remaining UTF-8 bytes, with words joined by a space.
     A null text counts as empty. Document ids are expected to be unique, but any number may be null.
     """
-    keyed = with_keys(docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t")))
-    rows = keyed.select("doc_id", "t")
+    # All joins below read the same columns of the texts, so that these are shuffled once.
+    rows = with_keys(docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t")))
 
     def settled(entries: DataFrame) -> DataFrame:
         """For each document, its runs that stay, and its open ones, whose anchor has other runs too."""
@@ -184,7 +184,7 @@ def remove_repeats(docs: DataFrame, units: Units, stays: Column, index: Callable
         undecided = rows.join(levels[-1], "doc_id", "left")
         undecided = undecided.withColumn("t", F.when(F.exists("runs", lambda r: r["count"] > 0), F.col("t")))
         levels.append(settled(undecided.mapInArrow(_short_runs(units, width), ENTRY)))
-    kept = keyed
+    kept = rows
     for i, level in enumerate(levels):
         kept = kept.join(level.withColumnRenamed("runs", f"runs{i}"), "doc_id", "left")
     found = F.concat(*[F.coalesce(f"runs{i}", F.array().cast(LISTED)) for i in range(len(levels))])
