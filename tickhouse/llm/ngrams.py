@@ -20,12 +20,13 @@ from tickhouse.llm import packed
 ORDER = 3
 BACKOFF = 0.4
 LEAST = 2  # an n-gram counted less often is treated as unseen; single words always count
-GROUP = 16 << 20  # characters of text in a group
+GROUP = 8 << 20  # characters of text in a group
+SPARE_BITS = 20  # by which hashes are longer than it takes to number all n-grams: one in 2^20 shares its hash
 TOTAL = "group long, block int, totals binary"
 
 
-def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each document's first word, and per order the n-gram hash that ends at each word (0: none)."""
+def _grams(table: pa.Table, order: int, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each document's first word, and per order the n-gram hash of ``bits`` that ends at each word (0: none)."""
     rows, codes = [0], []
     for batch in table.combine_chunks().to_batches():
         for _, data, offsets in packed.slices(batch, "t"):
@@ -34,18 +35,19 @@ def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
             rows.extend((first[1:] + rows[-1]).tolist())
     words, rows = np.concatenate(codes), np.array(rows)
     place = np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))
-    grams, whole = [words], words
+    short = lambda hashes: np.maximum(hashes >> np.uint64(64 - bits), np.uint64(1))
+    grams, whole = [short(words)], words
     for n in range(1, order):
         before = np.concatenate([np.zeros(1, np.uint64), whole[:-1]])[: len(words)]
         whole = packed.mix(before * np.uint64(packed.FACTOR) + words + np.uint64(n))
-        grams.append(np.where(place >= n, whole, np.uint64(0)))
+        grams.append(np.where(place >= n, short(whole), np.uint64(0)))
     return rows, grams
 
 
-def _distinct(grams: list[np.ndarray], blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct(grams: list[np.ndarray], blocks: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams of all orders in order, their counts, and where each block's part begins."""
     distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
-    limits = [(i << 64) // blocks for i in range(1, blocks)]
+    limits = [(i << bits) // blocks for i in range(1, blocks)]
     return distinct, counts, np.r_[0, np.searchsorted(distinct, np.array(limits, np.uint64)), len(distinct)].astype(int)
 
 
@@ -72,7 +74,7 @@ def score(docs: DataFrame, order: int = ORDER, least: int = LEAST, backoff: floa
     dealt = rows.select(F.pmod(F.xxhash64("doc_id", F.char_length("t")), F.lit(groups)).alias("group"), "doc_id", "t")
 
     def listed(table: pa.Table) -> pa.Table:
-        distinct, counts, cuts = _distinct(_grams(table, order)[1], blocks)
+        distinct, counts, cuts = _distinct(_grams(table, order, bits)[1], blocks, bits)
         parts = [(_pack(np.diff(distinct[a:b], prepend=np.uint64(0))), _pack(counts[a:b].astype(np.int64))) for a, b in zip(cuts, cuts[1:])]
         group = pa.array([table["group"][0].as_py()] * blocks, pa.int64())
         grams, sums = (pa.array(x, pa.binary()) for x in zip(*parts))
@@ -89,8 +91,8 @@ def score(docs: DataFrame, order: int = ORDER, least: int = LEAST, backoff: floa
         return pa.table({"group": table["group"], "block": table["block"], "totals": back})
 
     def scored(documents: pa.Table, totals: pa.Table) -> pa.Table:
-        rows, grams = _grams(documents, order)
-        distinct = _distinct(grams, blocks)[0]
+        rows, grams = _grams(documents, order, bits)
+        distinct = _distinct(grams, blocks, bits)[0]
         counts = np.concatenate([_unpack(x.as_py(), np.int64) for x in totals.sort_by("block")["totals"]])
         count = [np.where(g != 0, counts[np.searchsorted(distinct, g)], 0) for g in grams]
         value = np.log(count[0] / words)
@@ -107,6 +109,7 @@ def score(docs: DataFrame, order: int = ORDER, least: int = LEAST, backoff: floa
         return pa.table({"doc_id": documents["doc_id"], "n_words": pa.array(n_words, pa.int64()), "log_score": total, "mean_score": mean})
 
     words = rows.agg(F.sum(F.size(F.array_remove(F.split("t", r"[\x20\x09-\x0D]+"), ""))).cast("long")).first()[0] or 1
+    bits = min(64, (order * words).bit_length() + SPARE_BITS)
     lists = dealt.groupBy("group").applyInArrow(listed, "group long, block int, grams binary, counts binary")
     totals = lists.groupBy("block").applyInArrow(added, TOTAL)
     return dealt.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(
