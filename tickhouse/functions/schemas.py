@@ -3,6 +3,8 @@
 All fields are nullable: bad input is kept as nulls rather than dropped.
 """
 
+import uuid
+
 from pyspark.sql import types as T
 
 # The JSON payload of one tick message, as the producer writes it.
@@ -15,8 +17,11 @@ TICK_PAYLOAD = T.StructType(
     ]
 )
 
+# Ends a whole text when it is parsed. It is new in every process, so no text can hold it.
+END_MARK = uuid.uuid4().hex
+
 # The payload as parsed, beside the marker that ends a whole message.
-TICK_PAYLOAD_FRAMED = T.StructType(TICK_PAYLOAD.fields + [T.StructField("_end", T.BooleanType())])
+TICK_PAYLOAD_FRAMED = T.StructType(TICK_PAYLOAD.fields + [T.StructField(END_MARK, T.BooleanType())])
 
 # A topic message as a broker source delivers it.
 TOPIC_RECORD = T.StructType(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickhouse.functions.expressions import STRICT_JSON, event_time, is_json_string, utc_day_number, utc_hour
-from tickhouse.functions.schemas import TICK_PAYLOAD, TICK_PAYLOAD_FRAMED
+from tickhouse.functions.schemas import END_MARK, TICK_PAYLOAD, TICK_PAYLOAD_FRAMED
 
 # How the text of a JSON value other than a string can begin.
 NOT_A_STRING = r"^([-0-9\[{]|(true|false|NaN|\+?Infinity)$)"
@@ -59,18 +59,17 @@ def _parsed(messages: DataFrame, value: str, keep: tuple[str, ...]) -> DataFrame
     if clash:
         raise ValueError(f"columns {sorted(clash)} clash with the payload's field names")
     text = F.col(value).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
     ticks = F.from_json(framed, T.ArrayType(TICK_PAYLOAD_FRAMED), STRICT_JSON)
     parsed = messages.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(ticks.alias("_ticks")))))
-    whole = (F.size("_ticks") == 2) & F.get("_ticks", F.lit(1))["_end"]
+    whole = (F.size("_ticks") == 2) & F.get("_ticks", F.lit(1))[END_MARK]
     tick = F.when(whole, F.get("_ticks", F.lit(0)))
 
     def number(field: str) -> Column:
-        # The reader also takes NaN and infinities in quotes, which are text. Only for such values is the
-        # message's text searched for the quotes.
+        # The reader also takes NaN and infinities in quotes, which are text. Only messages with such values
+        # are parsed again, to see the field's type.
         x = tick[field]
-        quoted = F.col("_text").rlike(rf'"{field}"\s*:\s*"')
-        return F.when(F.isnan(x - x) & quoted, F.lit(None)).otherwise(x).alias(field)
+        return F.when(F.isnan(x - x) & is_json_string("_text", field), F.lit(None)).otherwise(x).alias(field)
 
     return parsed.select(
         *keep, number("timestamp"), tick["coin_id"].alias("coin_id"), number("price"), number("volume_24h")

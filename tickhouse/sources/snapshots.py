@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.functions.expressions import STRICT_JSON, epoch_seconds, json_number, json_text
+from tickhouse.functions.schemas import END_MARK
 
 TICK_COLUMNS = ("snapshot_id", "fetched_at", "coin_id", "price", "volume_24h", "timestamp")
 EXTRA_FIELDS = ("market_cap", "price_change_percentage_24h")
@@ -17,7 +18,7 @@ def snapshot_to_ticks(snapshots: DataFrame, extra_fields: bool = False) -> DataF
     Only status 200 with a body that is one well-formed JSON array gives rows; a failed
     request, an error object, an empty array, a truncated body or text behind the array gives none.
     A field that is missing or of the wrong type (a quoted number) is null in that tick only, and an
-    element that is no object gives a tick of nulls. Rows with equal ``snapshot_id`` are one response
+    element that is no object, or that repeats a key, gives a tick of nulls. Rows with equal ``snapshot_id`` are one response
     and count once. ``extra_fields`` adds market cap and 24-hour price change.
 
     Each body is reduced to its few fields where it is read, so the large texts are never
@@ -31,12 +32,14 @@ def snapshot_to_ticks(snapshots: DataFrame, extra_fields: bool = False) -> DataF
         return F.struct(json_text(value("id")).alias("coin_id"), *[json_number(value(f)).alias(n) for n, f in fields.items()])
 
     # The reader stops at the end of the first value, so a marker behind the body shows that it is whole.
-    framed = F.concat(F.lit("["), "body", F.lit(',["end"]]'))
-    parts = F.from_json(framed, "array<array<variant>>", STRICT_JSON)
+    # Elements are parsed one by one, so that one with a repeated key costs no other.
+    framed = F.concat(F.lit("["), "body", F.lit(f',["{END_MARK}"]]'))
+    parts = F.from_json(framed, "array<array<string>>", STRICT_JSON)
     landed = snapshots.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     bodies = landed.select("snapshot_id", "fetched_at", F.inline(F.array(F.struct(parts.alias("parts")))))
-    whole = bodies.where((F.size("parts") == 2) & (F.size(F.get("parts", F.lit(0))) > 0))
-    small = whole.select("snapshot_id", "fetched_at", F.transform(F.get("parts", F.lit(0)), tick).alias("ticks"))
+    ended = F.get(F.get("parts", F.lit(1)), F.lit(0)) == END_MARK
+    whole = bodies.where((F.size("parts") == 2) & ended & (F.size(F.get("parts", F.lit(0))) > 0))
+    small = whole.select("snapshot_id", "fetched_at", F.transform(F.transform(F.get("parts", F.lit(0)), F.try_parse_json), tick).alias("ticks"))
     ticks = small.dropDuplicates(["snapshot_id"]).select("snapshot_id", "fetched_at", F.inline("ticks"))
     return ticks.select(
         "snapshot_id", "fetched_at", "coin_id", "price", "volume_24h", epoch_seconds("fetched_at").alias("timestamp"),
