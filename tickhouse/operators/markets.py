@@ -97,3 +97,41 @@ def watchlist_correlations(metrics: DataFrame, watchlists: DataFrame) -> DataFra
     varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     measured = both.groupBy("coin_a", "coin_b").agg(F.count("*").alias("hours"), F.when(varied, correlation).alias("correlation"))
     return pairs.join(measured, ["coin_a", "coin_b"], "left").select("coin_a", "coin_b", F.coalesce("hours", F.lit(0)).alias("hours"), "correlation")
+
+
+def alert_thresholds(judged: DataFrame, alerts_per_day: float, current: float) -> DataFrame:
+    """For each coin, the lowest volatility threshold at which it fires no more than ``alerts_per_day``.
+
+    ``judged`` is flat Gold with volatility. Windows are counted by volatility first, which has two decimals, so
+    that a coin's long history becomes a short list. ``alerts`` and ``alerts_now`` count the windows that fire
+    at the new threshold and at the ``current`` one. A coin that fires rarely enough anyway gets 0.
+    """
+    days = (F.max("window_end") - F.min("window_start")) / DAY_S
+    budget = judged.select(F.floor(days * alerts_per_day)).scalar()
+    rows = judged.where(F.col("coin_id").isNotNull() & _is_number("volatility"))
+    levels = rows.groupBy("coin_id", F.abs("volatility").alias("level")).agg(F.count("*").alias("n")).withColumn("budget", budget)
+    reached = F.sum("n").over(Window.partitionBy("coin_id").orderBy(F.desc("level")))
+    levels = levels.withColumn("reached", reached).withColumn("above", F.col("reached") - F.col("n"))
+    # At the highest level that more windows reach than may fire, only those above it do.
+    over = F.col("reached") > F.col("budget")
+    return levels.groupBy("coin_id").agg(
+        F.sum("n").alias("windows"),
+        F.coalesce(F.max(F.when(over, F.col("level"))), F.lit(0.0)).alias("threshold"),
+        F.coalesce(F.min(F.when(over, F.col("above"))), F.sum(F.when(F.col("level") > 0, F.col("n"))), F.lit(0)).alias("alerts"),
+        F.coalesce(F.sum(F.when(F.col("level") > current, F.col("n"))), F.lit(0)).alias("alerts_now"),
+    )
+
+
+def price_outliers(silver: DataFrame, limit_pct: float = 2, min_ticks: int = 5) -> DataFrame:
+    """Ticks more than ``limit_pct`` percent off their coin's median price in the same UTC hour.
+
+    A tick sent again counts once. Hours with fewer than ``min_ticks`` ticks, or a median of 0 or less, are not
+    judged. The longest history spreads over its hours.
+    """
+    ticks = silver.where(F.col("coin_id").isNotNull() & F.col("api_timestamp").isNotNull() & _is_number("price"))
+    ticks = ticks.select("coin_id", "api_timestamp", "price").distinct()
+    ticks = ticks.withColumn("hour", F.floor(F.unix_micros("api_timestamp") / (HOUR_S * 1_000_000)))
+    usual = ticks.groupBy("coin_id", "hour").agg(F.median("price").alias("usual_price"), F.count("*").alias("n"))
+    judged = ticks.join(usual.where((F.col("n") >= min_ticks) & (F.col("usual_price") > 0)), ["coin_id", "hour"])
+    deviation = (F.col("price") - F.col("usual_price")) / F.col("usual_price") * 100
+    return judged.select("coin_id", "api_timestamp", "price", "usual_price", deviation.alias("deviation_pct")).where(F.abs("deviation_pct") > limit_pct)

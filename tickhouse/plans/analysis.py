@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickhouse.functions.coins import WORKER_THRESHOLD
 from tickhouse.operators import arrivals, ingest, markets, metrics, repair
 from tickhouse.plans.queries import GOLD_CTE, _volatility, silver, stored_gold_flat, tick_records, windows_sql
 from tickhouse.session import run_dir
@@ -74,6 +75,17 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.feed_outages(silver(spark, data_dir))
 
 
+def alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each coin, the threshold at which it would have sent at most five alerts a day."""
+    judged = metrics.with_volatility(stored_gold_flat(spark, data_dir))
+    return markets.alert_thresholds(judged, alerts_per_day=5, current=WORKER_THRESHOLD)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks whose price is more than 2 percent off the coin's median of the hour."""
+    return markets.price_outliers(silver(spark, data_dir))
+
+
 # Expected results in DuckDB SQL ----------------------------------------------------------
 
 _VALID = "coin_is_text AND coin_id IS NOT NULL AND ts_us IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)"
@@ -183,3 +195,23 @@ SELECT window_start, window_end, coin_id, avg_price, min_price, max_price, 'topi
 UNION ALL
 SELECT ws_us / 1e6, ws_us / 1e6 + 60, coin_id, avg_price, min_price, max_price, 'snapshot' FROM windows
 WHERE NOT EXISTS (SELECT 1 FROM gold_us g WHERE g.ws_us = windows.ws_us AND g.coin_id = windows.coin_id)"""
+
+ALERT_THRESHOLDS_SQL = f"""WITH {GOLD_CTE},
+budget AS (SELECT floor(5 * (max(window_end) - min(window_start)) / 86400) AS b FROM gold_flat),
+judged AS (
+  SELECT coin_id, abs(volatility) AS v, row_number() OVER (PARTITION BY coin_id ORDER BY abs(volatility) DESC) AS place
+  FROM gold_vol WHERE coin_id IS NOT NULL AND volatility IS NOT NULL AND NOT isnan(volatility)
+),
+chosen AS (SELECT coin_id, coalesce(max(v) FILTER (place = b + 1), 0) AS threshold FROM judged, budget GROUP BY coin_id)
+SELECT coin_id, count(*) AS windows, threshold, count(*) FILTER (v > threshold) AS alerts, count(*) FILTER (v > {WORKER_THRESHOLD}) AS alerts_now
+FROM judged JOIN chosen USING (coin_id) GROUP BY coin_id, threshold"""
+
+PRICE_OUTLIERS_SQL = f"""WITH {GOLD_CTE},
+ticks AS (
+  SELECT DISTINCT coin_id, ts_us, price, ts_us // 3600000000 AS hour FROM silver_fields
+  WHERE coin_id IS NOT NULL AND ts_us IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+),
+usual AS (SELECT coin_id, hour, quantile_cont(price, 0.5) AS usual_price FROM ticks GROUP BY ALL HAVING count(*) >= 5)
+SELECT coin_id, timezone('UTC', make_timestamp(ts_us)) AS api_timestamp, price, usual_price,
+       (price - usual_price) / usual_price * 100 AS deviation_pct
+FROM ticks JOIN usual USING (coin_id, hour) WHERE usual_price > 0 AND abs((price - usual_price) / usual_price * 100) > 2"""
