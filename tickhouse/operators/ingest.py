@@ -8,6 +8,7 @@ payload fields.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from tickhouse.functions.schemas import END_MARK, TICK_PAYLOAD, TICK_PAYLOAD_FRA
 # How the text of a JSON value other than a string can begin.
 NOT_A_STRING = r"^([-0-9\[{]|(true|false|NaN|\+?Infinity)$)"
 
+# An object within another one that holds no further object, and how many levels of them are looked through.
+NESTED_OBJECT = r"[:\[,]\s*\{[^{}]*\}"
+NESTED_LEVELS = 3
+
 SILVER_COLUMNS = ("coin_id", "price", "volume_24h", "api_timestamp", "ingestion_timestamp")
 
 
@@ -66,10 +71,11 @@ def _parsed(messages: DataFrame, value: str, keep: tuple[str, ...]) -> DataFrame
     tick = F.when(whole, F.get("_ticks", F.lit(0)))
 
     def number(field: str) -> Column:
-        # The reader also takes NaN and infinities in quotes, which are text. Only messages with such values
-        # are parsed again, to see the field's type.
+        # The reader also takes NaN and infinities in quotes, which are text. Only for such values is the
+        # message's text searched for the quotes, without the objects inside it.
         x = tick[field]
-        return F.when(F.isnan(x - x) & is_json_string("_text", field), F.lit(None)).otherwise(x).alias(field)
+        quoted = reduce(lambda t, _: F.regexp_replace(t, NESTED_OBJECT, ":0"), range(NESTED_LEVELS), F.col("_text"))
+        return F.when(F.isnan(x - x) & quoted.rlike(rf'"{field}"\s*:\s*"'), F.lit(None)).otherwise(x).alias(field)
 
     return parsed.select(
         *keep, number("timestamp"), tick["coin_id"].alias("coin_id"), number("price"), number("volume_24h")
