@@ -1,10 +1,8 @@
-"""Removal of repeated passages by relative factoring.
+"""Removal of passages that occur more than once, found by anchor hashes.
 
-Every document is parsed into factors that also occur in the reference, which is the whole
-collection cut into blocks by anchor. A run of windows is looked up in its anchor's block: a
-run that is there again is one long factor, taken whole. Where it differs from the block's other
-runs, a factor ends inside it, and its windows are checked one by one. Factors of at least
-``size`` words are duplicate passages.
+Windows of 35 words that share an anchor, their word group with the lowest hash, form runs. Runs with equal
+anchors meet in one group and are compared by the hashes of their texts, whole first and in parts where
+they differ. See ``repeats`` for the steps.
 """
 
 from __future__ import annotations

@@ -1,9 +1,8 @@
-"""Removal of byte strings that occurred earlier, with a logarithmic family of suffix arrays.
+"""Removal of byte strings that occurred earlier, found by anchor hashes.
 
-Each batch of documents gets a sparse suffix array: its sampled suffixes (one for each anchor),
-sorted. A new array is scanned against the levels that a task holds, and what they know already
-is added to them. Then levels of about equal size are merged, so that a task with n batches
-holds about log n levels. The levels of all tasks are merged by Spark.
+It works as the removal of passages does, on windows of 100 bytes. Before the shuffle, each task adds up
+equal entries in levels: lists sorted by hash, of which two of about equal size are merged, so that a task with n
+batches holds about log n of them.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ MOST = 2_000_000  # entries that a task holds before it hands its levels on
 
 
 class Levels:
-    """Sorted suffix entries in levels, each at least twice as long as the next."""
+    """Entries sorted by hash in levels, each at least twice as long as the next."""
 
     def __init__(self) -> None:
         self.levels: list[Entries] = []
