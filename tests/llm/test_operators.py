@@ -80,6 +80,34 @@ def test_secrets_are_found_and_masked(spark):
     assert clean[1] == 'say é [secret]" and [secret].' and clean[2] is None and clean[3] == rows[2][1]
 
 
+def test_pattern_spans_equal_a_plain_search(spark):
+    # Made-up fragments of credentials and prose for this test.
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", "=", ": ", '"', "'", "AKIA", "ABCD1234" * 2, "0123456789abcdef" * 2, "é", " ", "\n", "abcdef", "G", "-"]
+    rng = random.Random(4)
+    texts = {i: "".join(rng.choices(parts, k=rng.randint(0, 60))) for i in range(300)}
+    rules = [
+        ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24),
+    ]
+    found = secrets.find_secrets(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), secrets.train(secrets.labelled_samples(spark.createDataFrame([], "doc_id long, text string"))))
+    for r in found.select("row.doc_id", secrets.spans_text("base").alias("spans")).collect():
+        want = [(m.start(), n, m.end(), k) for n, (k, p, g, least) in enumerate(rules) for m in re.finditer(p, texts[r.doc_id]) if len(m[g]) >= least]
+        assert r.spans == ",".join(f"{k}:{start}:{end}" for start, _, end, k in sorted(want))
+
+
+def test_random_strings_are_told_from_names_never_seen(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = secrets.train(secrets.labelled_samples(docs))
+    names = ["getHttpServletRequestXmlConverterFactory", "maximum_number_of_open_connections", "AbstractSingletonProxyFactoryBean", "DEFAULT_REQUEST_TIMEOUT_SECONDS"]
+    names += ["the-weather-report-of-last-summer", "InternalFrameInternalFrameTitlePaneMaximizeButton", "shuffle_partition_size_in_bytes", "createTemporaryTableFromQuery"]
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    tokens = ["".join(rng.choices(letters, k=rng.randint(20, 60))) for _ in range(400)]
+    found = secrets.find_secrets(spark.createDataFrame([(t, f"see {t} here") for t in names + tokens], "doc_id string, text string"), model)
+    hit = {r.doc_id for r in found.where("size(spans) > 0").select("row.doc_id").collect()}
+    assert not hit & set(names) and len(hit) >= 0.98 * len(tokens)
+
+
 def test_mix_meets_its_targets_and_repeats(docs, texts):
     plan = mixing.plan_mix(docs).collect()
     again = mixing.plan_mix(docs.repartition(5)).collect()
@@ -164,6 +192,13 @@ def test_documents_without_an_id_are_treated_like_others(spark):
     assert {(1, one), (None, three), (None, ""), (2**53 + 1, "short")} <= set(left) and len(left) == len(rows)
 
 
+def test_one_of_repeated_rows_stays(spark):
+    text = "one row that was delivered twice under the same id by a loader that tried again"
+    rows = [(1, text), (1, text), (2, text), (3, None), (3, None), (4, "another text altogether"), (5, None)]
+    kept = neardup.keep_one(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect())) == [(1, text), (3, None), (4, rows[5][1]), (5, None)]
+
+
 def test_language_scores_equal_a_plain_sum(docs, texts):
     all_words = {i: words(t) for i, t in texts.items()}
     one = collections.Counter(w for x in all_words.values() for w in x)

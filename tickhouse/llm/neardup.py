@@ -254,8 +254,10 @@ def keep_one(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """One document of each group, the one with the smallest id, with its columns.
 
     A document without an id stays when no document with one, and no other chosen before it, is like it.
+    Of rows that repeat an id with the same text, one stays.
     """
-    rows = with_keys(docs.select("doc_id", F.struct("*").alias("row")))
-    texts = rows.select("doc_id", "known", F.coalesce(f"row.{text}", F.lit("")).alias("t"))
-    found = _groups(texts, **options).where("doc_id = component_id").select("doc_id").distinct()
-    return rows.join(found, "doc_id", "left_semi").select("row.*")
+    rows = with_keys(docs.select("doc_id", F.struct("*").alias("row"))).withColumn("t", F.coalesce(f"row.{text}", F.lit("")))
+    found = _groups(rows.select("doc_id", "known", "t"), **options).where("doc_id = component_id")
+    found = _Store(docs)(found.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")))
+    once, again = (rows.join(found.where(F.col("repeated") == r), "doc_id", "left_semi") for r in (False, True))
+    return once.unionByName(again.dropDuplicates(["doc_id", "t"])).select("row.*")

@@ -2,7 +2,7 @@
 
 Two character-transition models, one of random strings and one of ordinary identifiers, are
 fitted on labelled samples by a Spark aggregation. A long token is a secret when its
-log-likelihood ratio under the two models exceeds a threshold. All of it is built-in Spark
+mean log-likelihood ratio under the two models exceeds a threshold. All of it is built-in Spark
 expressions; the fitted model is a table of fixed size (alphabet squared).
 """
 
@@ -72,54 +72,68 @@ def _spans(text: str, pattern: Pattern, order: int) -> Column:
 
 
 def labelled_samples(docs: DataFrame, size: int = 1000, text: str = "text") -> DataFrame:
-    """Strings labelled random (true) or ordinary (false), from at most ``size`` documents.
+    """Strings labelled random (true) or ordinary (false).
 
-    Ordinary samples are the words of the documents with the lowest id hashes, without texts in
-    which a fixed pattern matches. Random samples are digests of the same ids, written in
-    base 64 and in hexadecimal.
+    Random samples are the digests of the numbers below ``size``, written in base 64 and in hexadecimal.
+    Ordinary samples are the words of at most ``size`` documents in which no fixed pattern matches, alone and
+    joined with the next word as identifiers are: in camel case, snake case and capitals in turn. The
+    documents are those with the lowest hashes; only the hashes are compared, and the chosen texts stay
+    spread over the tasks.
     """
-    chosen = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("t")).orderBy(F.xxhash64("doc_id"), "t").limit(size)
-    digest = lambda salt: F.sha2(F.concat(F.col("doc_id").cast("string"), F.lit(salt)), 256)
+    rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("t"), F.xxhash64("doc_id", text).alias("h"))
+    lowest = rows.select("h").distinct().orderBy("h").limit(size)
+    chosen = rows.join(lowest, "h").dropDuplicates(["h"])
+    digest = lambda salt: F.sha2(F.concat(F.col("id").cast("string"), F.lit(salt)), 256)
     random = F.array(F.base64(F.unhex(digest("a"))), F.base64(F.unhex(digest("b"))), F.substring(digest("c"), 1, 40))
     clean = ~reduce(lambda a, b: a | b, [F.rlike(F.col("t"), F.lit(p.regex)) for p in PATTERNS])
     words = F.when(clean, F.regexp_extract_all("t", F.lit("[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).otherwise(F.array())
-    return chosen.select(
-        F.explode(
-            F.concat(
-                F.transform(random, lambda s: F.struct(s.alias("sample"), F.lit(True).alias("random"))),
-                F.transform(words, lambda s: F.struct(s.alias("sample"), F.lit(False).alias("random"))),
-            )
-        ).alias("x")
-    ).select("x.*")
+
+    def joined(word: Column, i: Column) -> Column:
+        following = F.coalesce(F.get("words", i + 1), F.lit(""))
+        snake = F.concat(word, F.lit("_"), following)
+        return F.when(i % 3 == 0, F.concat(F.initcap(word), F.initcap(following))).when(i % 3 == 1, snake).otherwise(F.upper(snake))
+
+    found = chosen.select(words.alias("words"))
+    ordinary = found.select(F.explode(F.concat("words", F.transform("words", joined))).alias("sample"), F.lit(False).alias("random"))
+    return ordinary.union(docs.sparkSession.range(size).select(F.explode(random), F.lit(True)))
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios (random over ordinary) of each character given the one before it.
 
-    Transitions are counted by Spark with one added to each count. The result has
-    ``len(ALPHABET)`` squared entries whatever the number of samples; without samples all are 0.
+    Transitions are counted by Spark. To each character's counts, ``len(ALPHABET)`` more are added in
+    proportion to how often every character follows any other, so that those after a character never seen
+    are judged by themselves. The result has ``len(ALPHABET)`` squared entries whatever the number of
+    samples; without samples all are 0.
     """
     n = len(ALPHABET)
     pairs = samples.select("random", F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.char_length("sample") - 1, F.lit(1))), lambda i: F.substring("sample", i, F.lit(2)))).alias("pair"))
-    counts = {True: [1.0] * (n * n), False: [1.0] * (n * n)}
+    counts = {label: [[0] * n for _ in range(n)] for label in (True, False)}
     for label, pair, count in pairs.where("length(pair) = 2").groupBy("random", "pair").count().collect():
         if pair[0] in ALPHABET and pair[1] in ALPHABET:
-            counts[label][ALPHABET.index(pair[0]) * n + ALPHABET.index(pair[1])] += count
-    totals = {label: [sum(c[i * n : i * n + n]) for i in range(n)] for label, c in counts.items()}
-    log = lambda label, k: math.log(counts[label][k] / totals[label][k // n])
-    return [log(True, k) - log(False, k) for k in range(n * n)]
+            counts[label][ALPHABET.index(pair[0])][ALPHABET.index(pair[1])] += count
+
+    def logs(table: list[list[int]]) -> list[float]:
+        total = sum(map(sum, table)) + n
+        usual = [n * (sum(column) + 1) / total for column in zip(*table)]
+        return [math.log((count + more) / (sum(row) + n)) for row in table for count, more in zip(row, usual)]
+
+    return [a - b for a, b in zip(logs(counts[True]), logs(counts[False]))]
 
 
 def likelihood_ratio(token: Column, model: list[float]) -> Column:
-    """How much likelier the token is as a random string: the log ratio summed over its characters."""
+    """How much likelier the token is as a random string: the mean log ratio of its characters.
+
+    A sum would grow with the token, so that long names would pass any threshold.
+    """
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")
     place = lambda c: F.locate(c, F.lit(ALPHABET)) if isinstance(c, str) else F.instr(F.lit(ALPHABET), c)
     codes = F.transform(F.split(token, ""), lambda c: place(c) - 1)
     steps = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes)), lambda a, b: F.get(table, a * len(ALPHABET) + b))
-    return F.aggregate(steps, F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0)))
+    return F.try_divide(F.aggregate(steps, F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0))), F.size(steps))
 
 
-def find_secrets(docs: DataFrame, model: list[float], threshold: float = 10.0, text: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, model: list[float], threshold: float = 2.0, text: str = "text") -> DataFrame:
     """Each input row as ``row`` with ``spans``: start, kind (place in ``KINDS``), end, value.
 
     Spans count code points, end exclusive, and are sorted by start, then kind. A token judged
