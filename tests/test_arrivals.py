@@ -65,3 +65,16 @@ def test_lag_percentiles_are_lags_that_occur(spark):
         ("a", 1): (1, -0.5, -0.5, -0.5, -0.5, -0.5),
         (None, 0): (3, 1.0, 1.0, 1.0, 1.0, 1.0),
     }
+
+
+def test_message_fields_count_names_and_types(spark):
+    # Made-up messages, some of them broken.
+    rows = ['{"price": 1, "x": {"y": 2}}', '{"price": 1.5, "x": [1]}', '{"price": "1", "x": null}', '{"price": NaN, "Price": true}', '{"é ": "", "é ": "again"}']
+    broken = ["", "[1]", "5", "null", '{"a": 1', '{"a": 1} junk', '{"a": 1},{"b": 2}', '{"a": {"b": 1}', "{'a': 1}", '{"a": "b', '{"a": [1']
+    records = _records(spark, [(v, 5) for v in [*rows, "{}", *broken]] + [(rows[0], 86400)])
+    got = {(r.day.day, r.field, r.type): r.messages for r in arrivals.message_fields(records).collect()}
+    assert got == {
+        (1, "price", "number"): 3, (1, "price", "string"): 1, (1, "Price", "boolean"): 1, (1, "é ", "string"): 1,
+        (1, "x", "object"): 1, (1, "x", "array"): 1, (1, "x", "null"): 1, (1, None, "invalid"): len(broken),
+        (2, "price", "number"): 1, (2, "x", "object"): 1,
+    }

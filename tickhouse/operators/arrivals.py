@@ -1,15 +1,16 @@
 """How ticks arrive: late arrivals the watermark drops, messages repeated by producer retries,
-and how much of each day a coin's Gold windows cover.
+how much of each day a coin's Gold windows cover, and which fields the messages carry.
 
 The reports aggregate per coin and UTC day, with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickhouse.functions.expressions import utc_day_number
+from tickhouse.functions.expressions import STRICT_JSON, utc_day_number
+from tickhouse.functions.schemas import END_MARK
 from tickhouse.operators.ingest import event_time, parse_ticks
 from tickhouse.operators.series import with_neighbour
 
@@ -178,3 +179,33 @@ def feed_outages(silver: DataFrame, max_gap_s: float = 300) -> DataFrame:
         "coin_id", F.timestamp_micros("from_us").alias("silent_from"), F.timestamp_micros("us").alias("silent_until"),
         (gap / 1e6).alias("silence_s"), (F.col("before") - F.col("from_upto")).alias("other_ticks"),
     )
+
+
+def _json_type(value: Column) -> Column:
+    """The JSON name of a variant's type."""
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+    named = F.lit(None).cast("string")
+    for spark_name, name in names.items():
+        named = F.when(kind == spark_name, name).otherwise(named)
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(named, F.lit("number")))
+
+
+def message_fields(records: DataFrame) -> DataFrame:
+    """Per UTC day of the broker time: each top-level field of the messages, its JSON type and how many carry it.
+
+    A producer that renames a field or quotes a number shows up here as a new row, while Silver only has
+    nulls. A message that is not one well-formed JSON object counts under a null field as ``invalid``. A
+    field named twice in a message counts once, with its first value's type.
+    """
+    framed = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f',{{"{END_MARK}":true}}]'))
+    parsed = F.from_json(framed, "array<map<string,variant>>", STRICT_JSON)
+    read = records.select("timestamp", F.inline(F.array(F.struct(parsed.alias("parts")))))
+    whole = (F.size("parts") == 2) & F.array_contains(F.map_keys(F.get("parts", F.lit(1))), END_MARK)
+    message = F.when(whole, F.get("parts", F.lit(0)))
+    named = read.select(_day("timestamp"), message.alias("m")).select("day", "m", F.map_keys("m").alias("keys"), F.map_values("m").alias("found"))
+    typed = F.transform("keys", lambda k, i: F.struct(k.alias("field"), _json_type(F.get("found", i)).alias("type"), i.alias("i")))
+    first = F.filter(typed, lambda x: F.array_position("keys", x["field"]) == x["i"] + 1)
+    invalid = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("invalid").alias("type"), F.lit(0).alias("i")))
+    fields = named.select("day", F.inline(F.when(F.col("m").isNull(), invalid).otherwise(first)))
+    return fields.groupBy("day", "field", "type").agg(F.count(F.lit(1)).alias("messages"))

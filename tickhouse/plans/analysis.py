@@ -86,6 +86,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.price_outliers(silver(spark, data_dir))
 
 
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields, of which types, the messages of each day carry."""
+    return arrivals.message_fields(tick_records(spark, data_dir))
+
+
 # Expected results in DuckDB SQL ----------------------------------------------------------
 
 _VALID = "coin_is_text AND coin_id IS NOT NULL AND ts_us IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)"
@@ -215,3 +220,17 @@ usual AS (SELECT coin_id, hour, quantile_cont(price, 0.5) AS usual_price FROM ti
 SELECT coin_id, timezone('UTC', make_timestamp(ts_us)) AS api_timestamp, price, usual_price,
        (price - usual_price) / usual_price * 100 AS deviation_pct
 FROM ticks JOIN usual USING (coin_id, hour) WHERE usual_price > 0 AND abs((price - usual_price) / usual_price * 100) > 2"""
+
+
+MESSAGE_FIELDS_SQL = """WITH messages AS (
+  SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
+    CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN CAST(v AS JSON) END END AS j
+  FROM (SELECT timestamp, decode(value) AS v FROM tick_records)
+),
+fields AS (SELECT day, unnest(map_entries(CAST(j AS MAP(VARCHAR, JSON)))) AS e FROM messages WHERE j IS NOT NULL)
+SELECT day, e.key AS field, CASE coalesce(json_type(e.value), 'NULL')
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type, count(*) AS messages
+FROM fields GROUP BY ALL
+UNION ALL
+SELECT day, NULL, 'invalid', count(*) FROM messages WHERE j IS NULL GROUP BY day"""
