@@ -66,18 +66,14 @@ def volatile_only(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
     return metrics.where(fires(F.col("volatility"), threshold))
 
 
-def watchlist_status(
+def judge_watchlists(
     latest: DataFrame,
     watchlists: DataFrame,
     as_of: AsOf = None,
     threshold: float = WORKER_THRESHOLD,
     max_lag_s: float = MAX_LAG_S,
 ) -> DataFrame:
-    """One evaluation pass: every (watchlist, coin) listed, judged on the coin's newest window.
-
-    ``latest`` holds one newest window per coin (:func:`latest_metrics`). Coin ids match
-    exactly. ``window_end``, ``lag_s`` and ``volatility`` are null for ``no_data``.
-    """
+    """:func:`watchlist_status` with the judged window's start and prices beside each status."""
     pairs = watchlist_pairs(watchlists)
     joined = pairs.join(latest, "coin_id", "left")
     vol = volatility(F.col("avg_price"), F.col("min_price"), F.col("max_price"))
@@ -96,9 +92,29 @@ def watchlist_status(
         "window_end",
         F.when(has_row, lag).alias("lag_s"),
         F.when(has_row, vol).alias("volatility"),
+        "window_start",
+        "avg_price",
+        "min_price",
+        "max_price",
     )
 
 
+def watchlist_status(
+    latest: DataFrame,
+    watchlists: DataFrame,
+    as_of: AsOf = None,
+    threshold: float = WORKER_THRESHOLD,
+    max_lag_s: float = MAX_LAG_S,
+) -> DataFrame:
+    """One evaluation pass: every (watchlist, coin) listed, judged on the coin's newest window.
+
+    ``latest`` holds one newest window per coin (:func:`latest_metrics`). Coin ids match
+    exactly. ``window_end``, ``lag_s`` and ``volatility`` are null for ``no_data``.
+    """
+    judged = judge_watchlists(latest, watchlists, as_of, threshold, max_lag_s)
+    return judged.select("watchlist_id", "coin_id", "status", "window_end", "lag_s", "volatility")
+
+
 def message_content(
     coin_id: Column, avg: Column, low: Column, high: Column, vol: Column,
     four_decimal_coins=FOUR_DECIMAL_COINS,

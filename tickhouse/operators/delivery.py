@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions.coins import DEFAULT_WATCHLIST_ID, MAX_LAG_S, WORKER_THRESHOLD
 from tickhouse.functions.schemas import ALERT_LOG, RECEIPT
-from tickhouse.operators.alerts import AsOf, alert_messages, watchlist_status
+from tickhouse.operators.alerts import AsOf, alert_messages, judge_watchlists
 from tickhouse.operators.serving import latest_metrics
 from tickhouse.session import join_path
 from tickhouse.sources.commits import write_once
@@ -162,15 +162,10 @@ def alert_worker_cycle(
     """
     latest = latest_metrics(metrics)
     listed = watchlists.where(F.col("watchlist_id") == F.lit(watchlist_id))
-    status = watchlist_status(latest, listed, as_of, threshold, max_lag_s).drop("watchlist_id")
-    judged = status.join(
-        latest.select("coin_id", "window_start", "avg_price", "min_price", "max_price"),
-        "coin_id",
-        "left",
-    )
-    alerts = alert_messages(judged.where(F.col("status") == "alert"))
-    out = judged.join(alerts.select("coin_id", "content", "payload"), "coin_id", "left")
-    out = out.withColumn("_id", F.when(F.col("status") == "alert", alert_id()))
+    judged = judge_watchlists(latest, listed, as_of, threshold, max_lag_s).drop("watchlist_id")
+    fires = F.col("status") == "alert"
+    worded = alert_messages(judged).withColumn("_id", alert_id())
+    out = worded.withColumns({c: F.when(fires, F.col(c)) for c in ("content", "payload", "_id")})
     decided = write_once(out, join_path(work_path, "decisions"))
     fired = decided.where(F.col("status") == "alert")
     receipts = deliver_alerts(fired, send, join_path(work_path, "receipts"))

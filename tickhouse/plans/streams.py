@@ -15,6 +15,7 @@ from tickhouse.sources.snapshots import snapshot_to_ticks
 from tickhouse.sources.tables import load_table, read_table
 from tickhouse.sources.topic import Topic, publish_ticks as publish_tick_messages
 from tickhouse.sources.topic import read_topic
+from tickhouse.streaming.late import gold_of_punctual_ticks, keep_late_ticks
 from tickhouse.streaming.medallion import (
     BACKFILL,
     MedallionLayout,
@@ -89,6 +90,14 @@ def dedupe_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, out)
 
 
+def late_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks that came after their window closed, streamed into their own table; Gold takes the others."""
+    root = run_dir(spark, "late_ticks")
+    for run, name in ((keep_late_ticks, "late"), (gold_of_punctual_ticks, "gold")):
+        finish(run(spark, tick_topic(data_dir), join_path(root, name), join_path(root, "checkpoints", name), trigger=BACKFILL))
+    return read_table(spark, join_path(root, "late"))
+
+
 def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer: ticks of the landed responses published to a new folder-backed topic."""
     topic = Topic(kind="files", path=join_path(run_dir(spark, "publish_ticks"), "topic"))
@@ -123,3 +132,11 @@ SELECT struct_pack(start := {utc_timestamp_sql('ws_us')}, "end" := {utc_timestam
 FROM closed_us"""
 
 MEDALLION_REFRESH_STREAM_SQL = GOLD_AGGREGATE_STREAM_SQL
+
+LATE_TICKS_STREAM_SQL = f"""WITH {GOLD_CTE},
+placed AS (
+  SELECT s.*, t.timestamp AS arrived_at, ts_us - (((ts_us % 60000000) + 60000000) % 60000000) AS ws_us
+  FROM silver_fields s JOIN tick_records t USING ("partition", "offset")
+)
+SELECT "partition", "offset", coin_id, price, {utc_timestamp_sql('ts_us')} AS api_timestamp, arrived_at, ws_us / 1e6 AS window_start
+FROM placed WHERE epoch_us(arrived_at) > ws_us + 90000000"""
