@@ -17,6 +17,7 @@ from tickhouse.streaming.medallion import (
     bronze_ingest,
     gold_aggregate,
     run_medallion,
+    silver_transform,
 )
 from tests.util import T0
 
@@ -113,6 +114,22 @@ def test_bronze_resumes_without_loss_or_duplicates(spark, scratch):
     assert values == sorted(_messages(0, 20))
 
 
+def test_silver_restarts_alone_without_loss_or_duplicates(spark, scratch):
+    topic_dir = join_path(scratch, "topic")
+    layout = MedallionLayout(join_path(scratch, "run"))
+    counts = []
+    for n in (1, 2):
+        _write_batches(topic_dir, [_messages(5 * i, 5) for i in range(n)], _topic_table)
+        bronze_ingest(spark, Topic(kind="files", path=topic_dir), layout, BACKFILL).awaitTermination()
+        for _ in range(2):  # the second start finds nothing new
+            q = silver_transform(spark, layout, BACKFILL)
+            q.awaitTermination()
+            assert q.exception() is None
+        prices = sorted(r.price for r in read_table(spark, layout.table("silver")).collect())
+        counts.append(prices)
+    assert counts == [[100.0 + i for i in range(5)], [100.0 + i for i in range(10)]]
+
+
 def test_medallion_backfill_equals_batch_gold_on_closed_windows(spark, scratch):
     topic_dir = join_path(scratch, "topic")
     msgs = _messages(0, 200) + ["not json", ""]  # made-up broken messages
