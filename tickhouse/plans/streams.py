@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickhouse.operators.ingest import silver_from_records
 from tickhouse.session import join_path, run_dir
 from tickhouse.sources.snapshots import snapshot_to_ticks
-from tickhouse.sources.tables import load_table, read_table
+from tickhouse.sources.tables import load_table, read_table, table_pattern
 from tickhouse.sources.topic import Topic, publish_ticks as publish_tick_messages
 from tickhouse.sources.topic import read_topic
 from tickhouse.streaming.late import gold_of_punctual_ticks, keep_late_ticks
@@ -31,7 +31,7 @@ from tickhouse.plans.queries import GOLD_CTE, tick_records, utc_timestamp_sql
 
 def tick_topic(data_dir: str) -> Topic:
     """The tick records table of a data folder, used as a folder-backed topic."""
-    return Topic(kind="files", path=data_dir, glob="tick_records.parquet")
+    return Topic(kind="files", path=table_pattern(data_dir, "tick_records"))
 
 
 def finish(query) -> None:

@@ -20,7 +20,7 @@ from tickhouse.functions.schemas import TOPIC_RECORD
 class Topic:
     """Where the tick topic lives.
 
-    ``kind="files"``: ``path`` is a folder of Parquet files (``glob`` picks files in it).
+    ``kind="files"``: ``path`` is a folder of Parquet files, or a pattern (``glob`` picks files by name).
     ``kind="kafka"``: ``servers`` and ``name`` name the broker and the topic.
     """
 
