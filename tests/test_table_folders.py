@@ -21,3 +21,10 @@ def test_bronze_takes_every_record_of_a_folder(spark, folder):
     bronze = streams.bronze_ingest_stream(spark, folder).select("value")
     assert bronze.count() == expected.count() > 0
     assert bronze.exceptAll(expected).isEmpty()
+
+
+def test_late_ticks_of_a_folder(spark, data_root, folder):
+    expected = streams.late_ticks_stream(spark, os.path.join(data_root, "sf0.001"))
+    late = streams.late_ticks_stream(spark, folder)
+    assert late.count() == expected.count() > 0
+    assert late.exceptAll(expected).isEmpty()
