@@ -28,3 +28,10 @@ def test_late_ticks_of_a_folder(spark, data_root, folder):
     late = streams.late_ticks_stream(spark, folder)
     assert late.count() == expected.count() > 0
     assert late.exceptAll(expected).isEmpty()
+
+
+def test_gold_of_a_folder(spark, data_root, folder):
+    expected = streams.medallion_refresh_stream(spark, os.path.join(data_root, "sf0.001"))
+    gold = streams.medallion_refresh_stream(spark, folder)
+    assert gold.count() == expected.count() > 0
+    assert gold.exceptAll(expected).isEmpty()
