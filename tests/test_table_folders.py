@@ -35,3 +35,11 @@ def test_gold_of_a_folder(spark, data_root, folder):
     gold = streams.medallion_refresh_stream(spark, folder)
     assert gold.count() == expected.count() > 0
     assert gold.exceptAll(expected).isEmpty()
+
+
+def test_silver_takes_every_record_of_a_folder(spark, data_root, folder):
+    fields = ["coin_id", "price", "volume_24h", "api_timestamp"]
+    expected = streams.silver_transform_stream(spark, os.path.join(data_root, "sf0.001")).select(fields)
+    silver = streams.silver_transform_stream(spark, folder).select(fields)
+    assert silver.count() == expected.count() > 0
+    assert silver.exceptAll(expected).isEmpty()
