@@ -43,3 +43,10 @@ def test_silver_takes_every_record_of_a_folder(spark, data_root, folder):
     silver = streams.silver_transform_stream(spark, folder).select(fields)
     assert silver.count() == expected.count() > 0
     assert silver.exceptAll(expected).isEmpty()
+
+
+def test_messages_of_every_response_in_a_folder(spark, data_root, folder):
+    expected = streams.snapshot_ticks_stream(spark, os.path.join(data_root, "sf0.001"))
+    messages = streams.snapshot_ticks_stream(spark, folder)
+    assert messages.count() == expected.count() > 0
+    assert messages.exceptAll(expected).isEmpty()

@@ -111,8 +111,7 @@ def snapshot_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Topic(kind="files", path=join_path(root, "topic"))
     finish(
         snapshot_publisher(
-            spark, data_dir, topic, join_path(root, "checkpoint"), glob="snapshots.parquet",
-            trigger=BACKFILL,
+            spark, table_pattern(data_dir, "snapshots"), topic, join_path(root, "checkpoint"), trigger=BACKFILL
         )
     )
     return read_topic(spark, topic).select("key", "value")
