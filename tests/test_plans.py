@@ -1,7 +1,9 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
 from tickhouse.operators import metrics, serving
+from tickhouse.operators.alerts import watchlist_alert_backtest
 from tickhouse.plans import queries
+from tests.util import gold_rows
 
 
 def plan(df) -> str:
@@ -50,3 +52,13 @@ def test_no_job_plans_a_cross_join_or_python(spark, data_root):
     for name in _batch_jobs():
         text = plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
         assert not [b for b in banned if b in text], name
+
+
+def test_alerts_are_worded_before_they_meet_the_watchlists(spark):
+    """A shuffle lies between the two; without one, Spark words a window again for every list."""
+    gold = gold_rows(spark, [("bitcoin", 0, 60, 100.0, 90.0, 110.0)])
+    lists = spark.createDataFrame([(n, "bitcoin") for n in range(3)], "watchlist_id long, coin_id string")
+    alerts = watchlist_alert_backtest(gold, lists)
+    assert alerts.count() == 3
+    plan = alerts._jdf.queryExecution().sparkPlan().toString()
+    assert "Volatility Alert" in plan.split("REPARTITION_BY_COL")[1]

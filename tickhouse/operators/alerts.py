@@ -167,10 +167,14 @@ def watchlist_alert_backtest(
 ) -> DataFrame:
     """The alerts of :func:`alert_backtest` for every watchlist, each window under each list with its coin.
 
-    Windows are judged and worded once, before they meet the watchlists.
+    Windows are judged and worded once, before they meet the watchlists. The shuffle sees to that: without it
+    Spark would word each window anew for every list. It also spreads a coin that many lists follow.
     """
-    fired = alert_messages(volatile_only(with_volatility(metrics), threshold))
-    return watchlist_pairs(watchlists).join(fired, "coin_id").select("watchlist_id", *ALERT_COLUMNS)
+    pairs = watchlist_pairs(watchlists)
+    watched = filter_coins(metrics, pairs, None)
+    fired = alert_messages(volatile_only(with_volatility(watched), threshold)).select(*ALERT_COLUMNS)
+    fired = fired.repartition("coin_id", "window_start")
+    return pairs.join(fired, "coin_id").select("watchlist_id", *ALERT_COLUMNS)
 
 
 def alert_poll_history(
