@@ -298,3 +298,16 @@ def test_whole_set_sketches_never_differ_in_more_bits_than_the_sets():
     for x, a in zip(sets, sketches):
         for y, b in zip(sets, sketches):
             assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))
+
+
+def test_keep_one_shuffles_no_texts_when_few_go(spark):
+    """The ids that stay are too many to send to every task here; those that go are few."""
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat_ws(' ', sha1(string(id div 2 * 2 + if(id < 20, 0, id % 2))), 'a', 'b') AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        kept = neardup.keep_one(docs)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().sparkPlan().toString()
+        assert kept.count() == 4990
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

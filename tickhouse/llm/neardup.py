@@ -257,7 +257,10 @@ def keep_one(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     Of rows that repeat an id with the same text, one stays.
     """
     rows = with_keys(docs.select("doc_id", F.struct("*").alias("row"))).withColumn("t", F.coalesce(f"row.{text}", F.lit("")))
-    found = _groups(rows.select("doc_id", "known", "t"), **options).where("doc_id = component_id")
-    found = _Store(docs)(found.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")))
-    once, again = (rows.join(found.where(F.col("repeated") == r), "doc_id", "left_semi") for r in (False, True))
-    return once.unionByName(again.dropDuplicates(["doc_id", "t"])).select("row.*")
+    groups, store = _groups(rows.select("doc_id", "known", "t"), **options), _Store(docs)
+    # Only ids that need something done are listed, so the texts are seldom shuffled to meet them, and at most once.
+    listed = store(groups.groupBy("doc_id").agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("heads")).where("heads != 1"))
+    repeated = store(listed.where("heads > 1"))
+    once = rows.join(listed, "doc_id", "left_anti")
+    again = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "t"])
+    return once.unionByName(again).select("row.*")
