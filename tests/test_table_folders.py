@@ -50,3 +50,18 @@ def test_messages_of_every_response_in_a_folder(spark, data_root, folder):
     messages = streams.snapshot_ticks_stream(spark, folder)
     assert messages.count() == expected.count() > 0
     assert messages.exceptAll(expected).isEmpty()
+
+
+@pytest.fixture
+def by_day(spark, data_root, scratch):
+    """The small topic table, split into a folder for each day."""
+    records = load_table(spark, os.path.join(data_root, "sf0.001"), "tick_records")
+    records.selectExpr("*", "date(timestamp) AS day").write.partitionBy("day").parquet(f"{scratch}/tick_records.parquet")
+    return scratch
+
+
+def test_late_ticks_of_a_table_split_by_day(spark, data_root, by_day):
+    expected = streams.late_ticks_stream(spark, os.path.join(data_root, "sf0.001"))
+    late = streams.late_ticks_stream(spark, by_day)
+    assert late.count() == expected.count() > 0
+    assert late.exceptAll(expected).isEmpty()

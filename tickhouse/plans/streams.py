@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickhouse.operators.ingest import silver_from_records
 from tickhouse.session import join_path, run_dir
 from tickhouse.sources.snapshots import snapshot_to_ticks
-from tickhouse.sources.tables import load_table, read_table, table_pattern
+from tickhouse.sources.tables import load_table, read_table, table_stream_path
 from tickhouse.sources.topic import Topic, publish_ticks as publish_tick_messages
 from tickhouse.sources.topic import read_topic
 from tickhouse.streaming.late import gold_of_punctual_ticks, keep_late_ticks
@@ -29,9 +29,9 @@ from tickhouse.streaming.snapshots import snapshot_publisher
 from tickhouse.plans.queries import GOLD_CTE, tick_records, utc_timestamp_sql
 
 
-def tick_topic(data_dir: str) -> Topic:
+def tick_topic(spark: SparkSession, data_dir: str) -> Topic:
     """The tick records table of a data folder, used as a folder-backed topic."""
-    return Topic(kind="files", path=table_pattern(data_dir, "tick_records"))
+    return Topic(kind="files", path=table_stream_path(spark, data_dir, "tick_records"))
 
 
 def finish(query) -> None:
@@ -44,14 +44,14 @@ def finish(query) -> None:
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic streamed into a new Bronze table; returns the table."""
     layout = MedallionLayout(run_dir(spark, "bronze_ingest"))
-    finish(bronze_ingest(spark, tick_topic(data_dir), layout, BACKFILL))
+    finish(bronze_ingest(spark, tick_topic(spark, data_dir), layout, BACKFILL))
     return read_table(spark, layout.table("bronze"))
 
 
 def silver_transform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze streamed into a new Silver table; returns the table."""
     layout = MedallionLayout(run_dir(spark, "silver_transform"))
-    finish(bronze_ingest(spark, tick_topic(data_dir), layout, BACKFILL))
+    finish(bronze_ingest(spark, tick_topic(spark, data_dir), layout, BACKFILL))
     finish(silver_transform(spark, layout, BACKFILL))
     return read_table(spark, layout.table("silver"))
 
@@ -74,7 +74,7 @@ def gold_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic to Bronze to Silver to Gold as three backfill streams; returns Gold."""
     layout = MedallionLayout(run_dir(spark, "medallion"))
-    for query in run_medallion(spark, tick_topic(data_dir), layout, "backfill"):
+    for query in run_medallion(spark, tick_topic(spark, data_dir), layout, "backfill"):
         if query.exception() is not None:
             raise query.exception()
     return read_table(spark, layout.table("gold"))
@@ -94,7 +94,7 @@ def late_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks that came after their window closed, streamed into their own table; Gold takes the others."""
     root = run_dir(spark, "late_ticks")
     for run, name in ((keep_late_ticks, "late"), (gold_of_punctual_ticks, "gold")):
-        finish(run(spark, tick_topic(data_dir), join_path(root, name), join_path(root, "checkpoints", name), trigger=BACKFILL))
+        finish(run(spark, tick_topic(spark, data_dir), join_path(root, name), join_path(root, "checkpoints", name), trigger=BACKFILL))
     return read_table(spark, join_path(root, "late"))
 
 
@@ -111,7 +111,7 @@ def snapshot_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Topic(kind="files", path=join_path(root, "topic"))
     finish(
         snapshot_publisher(
-            spark, table_pattern(data_dir, "snapshots"), topic, join_path(root, "checkpoint"), trigger=BACKFILL
+            spark, table_stream_path(spark, data_dir, "snapshots"), topic, join_path(root, "checkpoint"), trigger=BACKFILL
         )
     )
     return read_topic(spark, topic).select("key", "value")
