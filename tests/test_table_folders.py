@@ -65,3 +65,10 @@ def test_late_ticks_of_a_table_split_by_day(spark, data_root, by_day):
     late = streams.late_ticks_stream(spark, by_day)
     assert late.count() == expected.count() > 0
     assert late.exceptAll(expected).isEmpty()
+
+
+def test_gold_of_a_table_split_by_day(spark, data_root, by_day):
+    expected = streams.medallion_refresh_stream(spark, os.path.join(data_root, "sf0.001"))
+    gold = streams.medallion_refresh_stream(spark, by_day)
+    assert gold.count() == expected.count() > 0
+    assert gold.exceptAll(expected).isEmpty()
