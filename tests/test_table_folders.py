@@ -72,3 +72,11 @@ def test_gold_of_a_table_split_by_day(spark, data_root, by_day):
     gold = streams.medallion_refresh_stream(spark, by_day)
     assert gold.count() == expected.count() > 0
     assert gold.exceptAll(expected).isEmpty()
+
+
+def test_silver_of_a_table_split_by_day(spark, data_root, by_day):
+    fields = ["coin_id", "price", "volume_24h", "api_timestamp"]
+    expected = streams.silver_transform_stream(spark, os.path.join(data_root, "sf0.001")).select(fields)
+    silver = streams.silver_transform_stream(spark, by_day).select(fields)
+    assert silver.count() == expected.count() > 0
+    assert silver.exceptAll(expected).isEmpty()
