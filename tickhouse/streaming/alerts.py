@@ -75,7 +75,7 @@ def alert_monitor(
         flat.writeStream.foreachBatch(handle)
         .option("checkpointLocation", join_path(work_path, "checkpoint"))
         .trigger(**(trigger or EVERY_MINUTE))
-        .queryName("alert_monitor")
+        .queryName(f"alert_monitor {work_path}")
         .start()
     )
 

@@ -110,7 +110,7 @@ def silent_coin_monitor(
         windows.union(wake).writeStream.foreachBatch(handle)
         .option("checkpointLocation", join_path(work_path, "checkpoint"))
         .trigger(**(trigger or EVERY_MINUTE))
-        .queryName("silent_coins")
+        .queryName(f"silent_coins {work_path}")
         .start()
     )
 
