@@ -6,8 +6,10 @@ from contextlib import contextmanager
 import pytest
 
 from tickhouse.functions.schemas import GOLD
+from tickhouse.operators.ingest import to_bronze, to_silver
 from tickhouse.plans import streams
 from tickhouse.session import join_path
+from tickhouse.sources.tables import load_table
 from tickhouse.sources.topic import Topic
 from tickhouse.streaming.alerts import alert_monitor
 from tickhouse.streaming.medallion import MedallionLayout, run_medallion
@@ -57,3 +59,12 @@ def test_two_monitors_run_at_once(spark, scratch, monitor):
     first = start("first")
     with running([first]), running([start("second")]):
         pass
+
+
+def test_silver_is_filled_beside_a_live_medallion(spark, data_root, live_medallion):
+    folder = os.path.join(data_root, "sf0.001")
+    fields = ["coin_id", "price", "volume_24h", "api_timestamp"]
+    silver = streams.silver_transform_stream(spark, folder).select(fields)
+    expected = to_silver(to_bronze(load_table(spark, folder, "tick_records"))).select(fields)
+    assert silver.count() == expected.count() > 0
+    assert silver.exceptAll(expected).isEmpty()
